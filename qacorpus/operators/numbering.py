@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 1024
 
 
-def dense_index(df: DataFrame, group: str, order_by: Sequence[str], out: str = "idx",
+def dense_index(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], out: str = "idx",
                 buckets: int = DEFAULT_BUCKETS, accuracy: int = 100_000) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... within each ``group`` in ascending ``order_by``.
 
@@ -31,18 +31,19 @@ def dense_index(df: DataFrame, group: str, order_by: Sequence[str], out: str = "
     in an unspecified order. Pick ``buckets`` so that a group's largest bucket fits
     in one task (rows of the group / buckets).
     """
+    group = [group] if isinstance(group, str) else list(group)
     first = order_by[0]
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(group).agg(
+    bounds = df.groupBy(*group).agg(
         F.array_distinct(F.percentile_approx(F.col(first), probs, accuracy)).alias("_bounds"))
     value = F.col(first)
     bucketed = (df.join(bounds, group, "left")
                 .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < value)))
                 .drop("_bounds"))
-    counts = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(group, "_bucket").orderBy(*order_by)
-    return (bucketed.join(offsets, [group, "_bucket"], "inner")
+    counts = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*group, "_bucket").orderBy(*order_by)
+    return (bucketed.join(offsets, [*group, "_bucket"], "inner")
             .withColumn(out, F.row_number().over(within) - 1 + F.col("_offset"))
             .drop("_bucket", "_offset"))

@@ -24,6 +24,8 @@ from qacorpus.operators.numbering import dense_index
 from qacorpus.operators.pairs import all_pairs, pair_documents
 from qacorpus.operators.tags import drop_failed, failed_tags, only_tags, resolve_tags
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS, clean_docs, clean_pairs
+from qacorpus.session import scratch_path
+from qacorpus.sinks.files import write_json_documents, write_summary
 from qacorpus.sources import tables
 
 DEFAULT_TAGS = "all"
@@ -152,6 +154,75 @@ def sample_documents_for_review(spark: SparkSession, root: str, fraction: float
     return docs.filter(u < F.lit(fraction))
 
 
+DOCUMENT_TABLE_SCHEMA = ("question_id BIGINT, title STRING, question_body STRING, answer_id BIGINT, "
+                         "answer_body STRING, tag STRING")
+
+
+def write_tag_partitions(docs: DataFrame, table_root: str) -> None:
+    """Write documents as a Parquet table partitioned by tag, replacing only the tags present.
+
+    Dynamic partition overwrite: partitions of tags absent from ``docs`` (not run,
+    or failed in this run) stay as they were.
+    """
+    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tag").parquet(table_root))
+
+
+def read_tag_partitions(spark: SparkSession, table_root: str) -> DataFrame:
+    """The document table, with ``tag`` read as a string whatever the tag names look like."""
+    t = spark.read.schema(DOCUMENT_TABLE_SCHEMA).parquet(table_root)
+    return t.select("tag", "question_id", "title", "question_body", "answer_id", "answer_body")
+
+
+def clean_tag_partition_table(spark: SparkSession, root: str, tags: Tags = DEFAULT_TAGS,
+                              user: str = DEFAULT_USER, table_root: str | None = None) -> DataFrame:
+    """The clean job's documents kept as a table partitioned by tag.
+
+    Runs the job over ``all`` and then over ``tags`` into the same table and
+    returns the table as read back. Each run replaces only the partitions of the
+    tags that succeeded in it. Without ``table_root`` a new table is made in the
+    session's work folder.
+    """
+    table_root = table_root or scratch_path(spark, "clean-tag-table")
+    for run_tags in (ALL_TAGS_WORD, tags):
+        write_tag_partitions(clean_tag_documents(spark, root, run_tags, user).drop("key"), table_root)
+    return read_tag_partitions(spark, table_root)
+
+
+ALL_TAGS_WORD = "all"
+
+# Document builders and the keys each writes, in file order.
+SHAPES = {
+    "keyed": (clean_tag_documents, KEYED_FIELDS),
+    "contract": (clean_contract_documents, CONTRACT_FIELDS),
+    "pairs": (clean_unique_pair_files, TEXT_FIELDS),
+    "numbered": (clean_numbered_pair_files, TEXT_FIELDS),
+}
+
+
+def run_clean_job(spark: SparkSession, input_root: str, output_root: str, tags: Tags = DEFAULT_TAGS,
+                  user: str = DEFAULT_USER, shape: str = "keyed") -> dict:
+    """The clean job: build the chosen tags' documents and write one JSON file per document.
+
+    Files go to ``{output_root}/{key}``, indent 4, non-ASCII escaped, nulls kept.
+    Existing files at the same keys are overwritten and nothing is deleted, so a
+    rerun on the same input writes the same files. A failed tag writes nothing;
+    the other tags still run. Returns the number of files and bytes written.
+    """
+    build, fields = SHAPES[shape]
+    return write_summary(write_json_documents(build(spark, input_root, tags, user), output_root, fields))
+
+
+def run_incremental_clean(spark: SparkSession, input_root: str, output_root: str, since: datetime | str,
+                          tags: Tags = DEFAULT_TAGS, user: str = DEFAULT_USER) -> dict:
+    """Rewrite only the documents touched after ``since``; other files are left alone.
+
+    A restart with the same ``since`` rewrites the same files and no others.
+    """
+    docs = incremental_clean_since(spark, input_root, since, tags, user)
+    return write_summary(write_json_documents(docs, output_root, KEYED_FIELDS))
+
+
 # Reference SQL (DuckDB) for the default parameters: tags 'all', the default user.
 CLEAN_TAG_DOCUMENTS_SQL = f"""
 SELECT tag, question_id, key, title, question_body, answer_id, answer_body FROM ({clean_docs(DEFAULT_USER)})

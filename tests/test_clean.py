@@ -63,3 +63,55 @@ def test_sample_is_reproducible_and_near_fraction(spark):
     k = len(ka)
     assert abs(k - 0.2 * n) <= 4 * (n * 0.2 * 0.8) ** 0.5 + 1
     assert a.exceptAll(full).count() == 0
+
+
+def _files(root):
+    import os
+    out = {}
+    for d, _, fs in os.walk(root):
+        for f in fs:
+            p = os.path.join(d, f)
+            out[os.path.relpath(p, root)] = open(p, encoding="utf-8").read()
+    return out
+
+
+def test_clean_job_writes_one_file_per_document(spark, sf0001):
+    import json
+    import tempfile
+    out = tempfile.mkdtemp(prefix="clean-")
+    summary = clean.run_clean_job(spark, sf0001, out, user="u1")
+    docs = {r.key: r for r in clean.clean_tag_documents(spark, sf0001, user="u1").collect()}
+    files = _files(out)
+    assert summary["files"] == len(docs) == len(files) and set(files) == set(docs)
+    for key, text in files.items():
+        d = docs[key]
+        assert text == json.dumps({"question_id": d.question_id, "title": d.title, "question_body": d.question_body,
+                                   "answer_body": d.answer_body}, indent=4)
+        assert list(json.loads(text)) == clean.KEYED_FIELDS
+    # A rerun writes the same files and adds none.
+    clean.run_clean_job(spark, sf0001, out, user="u1")
+    assert _files(out) == files
+
+
+@pytest.mark.parametrize("shape", ["contract", "pairs", "numbered"])
+def test_other_shapes_write_their_keys(spark, sf0001, shape):
+    import json
+    import tempfile
+    out = tempfile.mkdtemp(prefix=f"clean-{shape}-")
+    clean.run_clean_job(spark, sf0001, out, user="u2", shape=shape)
+    files = _files(out)
+    build, fields = clean.SHAPES[shape]
+    assert set(files) == {r.key for r in build(spark, sf0001, user="u2").select("key").collect()}
+    assert all(list(json.loads(t)) == fields for t in files.values())
+
+
+def test_partition_table_replaces_only_run_tags(spark, sf0001):
+    import tempfile
+    table = tempfile.mkdtemp(prefix="table-") + "/docs"
+    full = clean.clean_tag_partition_table(spark, sf0001, table_root=table)
+    columns, full = full.columns, sorted(full.collect())
+    some = sorted({r.tag for r in full})[:2]
+    again = clean.clean_tag_partition_table(spark, sf0001, tags=some, table_root=table)
+    assert sorted(again.collect()) == full
+    want = clean.clean_tag_documents(spark, sf0001).drop("key")
+    assert full == sorted(want.select(*columns).collect())

@@ -24,13 +24,15 @@ DEFAULT_BUCKETS = 1024
 
 
 def dense_index(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], out: str = "idx",
-                buckets: int = DEFAULT_BUCKETS, accuracy: int = 100_000) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, accuracy: int | None = None) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... within each ``group`` in ascending ``order_by``.
 
     ``order_by[0]`` must be numeric; ties on all ``order_by`` columns are numbered
     in an unspecified order. Pick ``buckets`` so that a group's largest bucket fits
-    in one task (rows of the group / buckets).
+    in one task (rows of the group / buckets). ``accuracy`` of the quantile sketch
+    defaults to ten times the bucket count, i.e. bucket sizes within about 10%.
     """
+    accuracy = accuracy or 10 * buckets
     group = [group] if isinstance(group, str) else list(group)
     first = order_by[0]
     probs = [i / buckets for i in range(1, buckets)]

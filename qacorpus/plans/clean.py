@@ -49,14 +49,39 @@ def clean_inputs(spark: SparkSession, root: str, tags: Tags = DEFAULT_TAGS,
     The tag filter and the item field selection reach the Parquet scans.
     """
     chosen = resolve_tags(tables.topic_tags(spark, root), tags)
-    q_env = only_tags(tables.question_pages(spark, root), chosen)
-    a_env = only_tags(tables.answer_pages(spark, root), chosen)
+    return items_of_good_tags(tables.question_pages(spark, root), tables.answer_pages(spark, root), chosen,
+                              question_fields, answer_fields)
+
+
+def items_of_good_tags(question_envelopes: DataFrame, answer_envelopes: DataFrame, chosen: list[str] | None,
+                       question_fields=("question_id", "title", "link", "body"),
+                       answer_fields=("answer_id", "question_id", "body")) -> tuple[DataFrame, DataFrame]:
+    """Question and answer items of the ``chosen`` tags (None: all) whose envelopes all succeeded."""
+    q_env = only_tags(question_envelopes, chosen)
+    a_env = only_tags(answer_envelopes, chosen)
     failed = failed_tags(q_env, a_env)
     q_items = drop_failed(flatten_items(q_env, "questions", question_fields), failed)
     a_items = drop_failed(flatten_items(a_env, "answers", answer_fields), failed)
     return q_items, a_items
 
 
+def documents_from_envelopes(question_envelopes: DataFrame, answer_envelopes: DataFrame,
+                             user: str = DEFAULT_USER, tags: list[str] | None = None) -> DataFrame:
+    """The clean job over envelope DataFrames (landed tables or ``scan_envelope_files``)."""
+    q_items, a_items = items_of_good_tags(question_envelopes, answer_envelopes, tags)
+    return pair_documents(q_items, a_items).select(
+        "tag", "question_id", document_key(user).alias("key"), "title", "question_body", "answer_id",
+        "answer_body")
+
+
+def pairs_from_envelopes(question_envelopes: DataFrame, answer_envelopes: DataFrame,
+                         tags: list[str] | None = None) -> DataFrame:
+    """Every distinct question-answer pair over envelope DataFrames."""
+    q_items, a_items = items_of_good_tags(question_envelopes, answer_envelopes, tags,
+                                          question_fields=("question_id", "title", "body"))
+    return all_pairs(q_items, a_items)
+
+
 def clean_tag_documents(spark: SparkSession, root: str, tags: Tags = DEFAULT_TAGS,
                         user: str = DEFAULT_USER) -> DataFrame:
     """One document per tag and answered question, with the highest-id answer.

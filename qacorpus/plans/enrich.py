@@ -21,6 +21,7 @@ from qacorpus.functions.json_values import changed_fields, json_info
 from qacorpus.functions.keys import DEFAULT_SUFFIX, is_source_key, output_key
 from qacorpus.operators.calls import final_calls, unique_calls, with_call_status
 from qacorpus.plans.store import pending_sources
+from qacorpus.sinks.files import write_json_values, write_summary
 from qacorpus.sources import tables
 
 DEFAULT_MODEL = "chat-model"
@@ -126,3 +127,40 @@ def enriched_document_pairs(spark: SparkSession, root: str, suffix: str = DEFAUL
     changed = changed_fields(F.col("source_json"), F.col("output_json"))
     return (pairs.select("key", "output_key", changed.alias("changed_fields"), "source_json", "output_json")
             .filter(F.col("changed_fields").isNotNull()))
+
+
+def write_enriched_outputs(outcomes: DataFrame, store_root: str) -> dict:
+    """Write each ok result as its own file at ``{store_root}/{output_key}``, indent 2.
+
+    Skipped and failed keys get no file, so the next run considers them again.
+    """
+    ok = outcomes.filter(F.col("status") == "ok").select(F.col("output_key").alias("key"), "result")
+    return write_summary(write_json_values(ok, store_root, "result", indent=2))
+
+
+def run_enrichment_replay(spark: SparkSession, root: str, store_root: str, run: int | None = None,
+                          suffix: str = DEFAULT_SUFFIX) -> dict:
+    """Apply one recorded run to a store folder: write the ok outputs of the pending documents.
+
+    Does nothing when nothing is pending.
+    """
+    return write_enriched_outputs(enrich_pending_documents(spark, root, run, suffix), store_root)
+
+
+def run_until_settled(spark: SparkSession, root: str, store_root: str, suffix: str = DEFAULT_SUFFIX) -> dict:
+    """Apply the recorded runs in order: each ok result is written at its output key, indent 2.
+
+    A key's output is written for the run that first gave ok; keys never ok get none.
+    """
+    settled = enrich_until_settled(spark, root, suffix).filter(F.col("status") == "ok")
+    written = {"files": 0, "bytes": 0}
+    store = tables.store_objects(spark, root).select("key", "body")
+    calls = unique_calls(tables.model_replies(spark, root))
+    runs = [r[0] for r in calls.select("run_id").distinct().orderBy("run_id").collect()]
+    for run in runs:
+        keys = settled.filter(F.col("ok_run") == run).select("key")
+        pending = pending_sources(store, suffix).join(keys, "key", "left_semi")
+        out = _outcomes(pending, calls.filter(F.col("run_id") == run))
+        w = write_enriched_outputs(out, store_root)
+        written = {k: written[k] + w[k] for k in written}
+    return written

@@ -20,32 +20,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+# Target rows per ordered bucket, and the most buckets a group is split into.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
+_BLOCK = 32
 
 
-def dense_index(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], out: str = "idx",
-                buckets: int = DEFAULT_BUCKETS, accuracy: int | None = None) -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... within each ``group`` in ascending ``order_by``.
+def buckets_for(df: DataFrame, group: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET,
+                max_buckets: int = MAX_BUCKETS) -> int:
+    """Buckets needed so that the largest group's buckets hold about ``rows_per_bucket`` rows.
 
-    ``order_by[0]`` must be numeric; ties on all ``order_by`` columns are numbered
-    in an unspecified order. Pick ``buckets`` so that a group's largest bucket fits
-    in one task (rows of the group / buckets). ``accuracy`` of the quantile sketch
-    defaults to ten times the bucket count, i.e. bucket sizes within about 10%.
+    One aggregation over the group keys only; its single-row result is read back.
+    """
+    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    return int(min(max_buckets, max(1, -(-largest // rows_per_bucket))))
+
+
+def prefix_sum(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], weight: str | None,
+               out: str, buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows before each row in its ``group``.
+
+    Rows are ordered by ``order_by`` (``order_by[0]`` numeric); ``weight=None``
+    counts rows, which gives a 0-based index. Exact, with the work split into
+    ordered buckets per group so that a group's largest bucket fits in one task;
+    by default the bucket count follows the largest group (``buckets_for``), and
+    one bucket is a plain window. ``accuracy`` of the quantile sketch defaults to
+    ten times the bucket count, i.e. bucket sizes within about 10%.
     """
-    accuracy = accuracy or 10 * buckets
     group = [group] if isinstance(group, str) else list(group)
+    buckets = buckets or buckets_for(df, group)
     first = order_by[0]
+    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    if buckets == 1:
+        upto = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(w).over(upto), F.lit(0)).cast("bigint"))
+    accuracy = accuracy or 10 * buckets
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group).agg(
-        F.array_distinct(F.percentile_approx(F.col(first), probs, accuracy)).alias("_bounds"))
+    bounds = (df.groupBy(*group)
+              .agg(F.array_distinct(F.percentile_approx(F.col(first), probs, accuracy)).alias("_pfx_bounds"))
+              .withColumn("_pfx_coarse", F.filter("_pfx_bounds", lambda b, i: i % _BLOCK == _BLOCK - 1)))
     value = F.col(first)
+    # The bucket is the number of (sorted) bounds below the value: count whole blocks by
+    # their last bound, then the bounds inside the one block the value falls in.
+    blocks = F.size(F.filter("_pfx_coarse", lambda b: b < value))
+    inside = F.size(F.filter(F.slice("_pfx_bounds", blocks * _BLOCK + 1, _BLOCK - 1), lambda b: b < value))
     bucketed = (df.join(bounds, group, "left")
-                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < value)))
-                .drop("_bounds"))
-    counts = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group, "_bucket").orderBy(*order_by)
-    return (bucketed.join(offsets, [*group, "_bucket"], "inner")
-            .withColumn(out, F.row_number().over(within) - 1 + F.col("_offset"))
-            .drop("_bucket", "_offset"))
+                .withColumn("_pfx_bucket", blocks * _BLOCK + inside)
+                .withColumn("_pfx_w", w)
+                .drop("_pfx_bounds", "_pfx_coarse"))
+    totals = bucketed.groupBy(*group, "_pfx_bucket").agg(F.sum("_pfx_w").alias("_pfx_n"))
+    before = Window.partitionBy(*group).orderBy("_pfx_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "_pfx_bucket", F.coalesce(F.sum("_pfx_n").over(before), F.lit(0)).alias("_pfx_offset"))
+    within = (Window.partitionBy(*group, "_pfx_bucket").orderBy(*order_by)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (bucketed.join(offsets, [*group, "_pfx_bucket"], "inner")
+            .withColumn(out, (F.coalesce(F.sum("_pfx_w").over(within), F.lit(0)) + F.col("_pfx_offset")).cast("bigint"))
+            .drop("_pfx_bucket", "_pfx_offset", "_pfx_w"))
+
+
+def dense_index(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], out: str = "idx",
+                buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
+    """Add ``out``: 0, 1, 2, ... within each ``group`` in ascending ``order_by``.
+
+    Ties on all ``order_by`` columns are numbered in an unspecified order.
+    """
+    return prefix_sum(df, group, order_by, None, out, buckets, accuracy)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from qacorpus.functions.time import utc_date, whole_seconds_between
 from qacorpus.operators.items import (ID_FIELD, crawl_name, flatten_items, is_error_envelope,
                                       items_missing, latest_copies)
-from qacorpus.operators.numbering import dense_index
+from qacorpus.operators.numbering import dense_index, prefix_sum
 from qacorpus.operators.tags import only_tags, resolve_tags
 from qacorpus.plans.clean import DEFAULT_TAGS, Tags
 from qacorpus.plans.sql_common import ALL_TAGS, ANSWER_ITEMS, QUESTION_ITEMS
@@ -234,15 +234,17 @@ def answer_request_batches(spark: SparkSession, root: str, tags: Tags = DEFAULT_
 
 
 def _numbered_items(env: DataFrame, entity: str, max_items: int) -> DataFrame:
-    """Items of error-free envelopes with a gap-free per-(tag) file number.
+    """Items of error-free envelopes with a gap-free per-tag file number.
 
-    Envelope-level running counts give each envelope its offset within the tag, so
-    an item's index is offset + position: the items themselves are never sorted.
+    Envelope-level prefix sums of item counts (one small row per envelope, split
+    into ordered buckets so a hot tag is not one task) give each envelope its
+    offset within the tag; an item's index is offset + position, so the items
+    themselves are never sorted.
     """
     ok = env.filter(F.col("error_id").isNull())
-    counts = ok.select("tag", "page_id", F.coalesce(F.size("items"), F.lit(0)).alias("_n"))
-    before = Window.partitionBy("tag").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("tag", "page_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    id_field = ID_FIELD[entity]
+    counts = ok.select("tag", "page_id", F.coalesce(F.size(F.col(f"items.{id_field}")), F.lit(0)).alias("_n"))
+    offsets = prefix_sum(counts, "tag", ["page_id"], "_n", "_offset").select("tag", "page_id", "_offset")
     items = flatten_items(env, entity, envelope_cols=("page_id", "tag"))
     return (items.join(offsets, ["tag", "page_id"])
             .withColumn("file_no", F.floor((F.col("_offset") + F.col("position")) / max_items).cast("int"))

@@ -72,7 +72,7 @@ FROM f GROUP BY run_id, attempts
 """
 
 CALL_OUTCOMES_BY_HOUR_SQL = f"""
-SELECT date_trunc('hour', timezone('UTC', called_at)) AS hour, model, outcome, count(*) AS n_calls,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', called_at))) AS hour, model, outcome, count(*) AS n_calls,
        count(DISTINCT key) AS n_keys, sum(coalesce(prompt_tokens, 0))::BIGINT AS prompt_tokens,
        sum(coalesce(completion_tokens, 0))::BIGINT AS completion_tokens
 FROM ({_UNIQUE_CALLS_SQL}) GROUP BY ALL

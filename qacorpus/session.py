@@ -71,3 +71,21 @@ def as_local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ship_library(spark: SparkSession) -> str:
+    """Make this package importable on executors: zip it into the work folder and add it.
+
+    The JSON helpers, the file writers and the model client run in Python workers,
+    which import them by module name; on a cluster where the package is not
+    installed on every node, call this once per session.
+    """
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "qacorpus-lib")
+    local = as_local_path(target)
+    base = local if local is not None else tempfile.mkdtemp(prefix="qacorpus-lib-")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir), base_dir="qacorpus")
+    spark.sparkContext.addPyFile(archive)
+    return archive

@@ -32,3 +32,12 @@ def whole_seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in whole seconds, rounded down."""
     diff = F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))
     return F.floor(diff / F.lit(1_000_000)).cast("bigint")
+
+
+def utc_timestamp(value) -> Column:
+    """A timestamp literal; a string without a zone is read as UTC, whatever the session zone."""
+    if isinstance(value, str):
+        text = value.strip()
+        has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
+        return F.lit(text if has_zone else text + "Z").cast("timestamp")
+    return F.lit(value).cast("timestamp")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.functions.keys import document_key
+from qacorpus.functions.time import utc_timestamp
 from qacorpus.operators.items import flatten_items
 from qacorpus.operators.numbering import dense_index
 from qacorpus.operators.pairs import all_pairs, pair_documents
@@ -146,7 +147,7 @@ def clean_numbered_pair_files(spark: SparkSession, root: str, tags: Tags = DEFAU
 def touched_questions(spark: SparkSession, root: str, since: datetime | str, tags: Tags = DEFAULT_TAGS) -> DataFrame:
     """``(tag, question_id)`` with an item in an envelope fetched strictly after ``since``."""
     chosen = resolve_tags(tables.topic_tags(spark, root), tags)
-    ts = F.lit(since).cast("timestamp")
+    ts = utc_timestamp(since)
     q = only_tags(tables.question_pages(spark, root), chosen).filter(F.col("fetched_at") > ts)
     a = only_tags(tables.answer_pages(spark, root), chosen).filter(F.col("fetched_at") > ts)
     qi = flatten_items(q, "questions", ["question_id"]).select("tag", "question_id")

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qacorpus.functions.time import utc_timestamp
 from qacorpus.operators.items import ANSWER_FIELDS, QUESTION_FIELDS, flatten_items
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS
 from qacorpus.sources import tables
@@ -116,6 +117,23 @@ def merge_history_batch(history: DataFrame, batch_copies: DataFrame) -> DataFram
     return keep.unionByName(closed).unionByName(rebuilt)
 
 
+def merge_history_into(spark: SparkSession, history_path: str, batch_copies: DataFrame, out_path: str) -> DataFrame:
+    """Merge a batch into the history table at ``history_path`` and write the result to ``out_path``.
+
+    Writing each merged version (instead of chaining merges in one plan) keeps the
+    plan of every merge the same size however many batches came before.
+    """
+    merge_history_batch(spark.read.parquet(history_path), batch_copies).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def upsert_current_into(spark: SparkSession, current_path: str, batch: DataFrame, id_field: str,
+                        out_path: str) -> DataFrame:
+    """Upsert a batch into the current-state table at ``current_path``, writing the result to ``out_path``."""
+    upsert_current(spark.read.parquet(current_path), batch, id_field).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def default_since(envelopes: list[DataFrame], days: int = DEFAULT_LOOKBACK_DAYS) -> datetime:
     """``days`` before the latest fetch: the default window of an incremental run."""
     latest = None
@@ -135,7 +153,7 @@ def changed_questions_since(spark: SparkSession, root: str, since: datetime | st
     if since is None:
         since = default_since([tables.question_pages(spark, root)])
     copies = question_copies(spark, root)
-    after = F.col("fetched_at") > F.lit(since).cast("timestamp")
+    after = F.col("fetched_at") > utc_timestamp(since)
     snap = F.struct(F.col("fetched_at").alias("_f"), F.col("page_id").alias("_p"), *VERSIONED_FIELDS)
     g = copies.groupBy("question_id").agg(F.max(F.when(after, snap)).alias("_a"),
                                           F.max(F.when(~after, snap)).alias("_b"))

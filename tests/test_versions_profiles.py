@@ -85,3 +85,14 @@ def test_approx_quantiles_rank_error(spark, root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_history_tables_merge_batch_by_batch(spark, sf0001):
+    import tempfile
+    copies = versions.question_copies(spark, sf0001)
+    cut = copies.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    base = tempfile.mkdtemp(prefix="history-")
+    versions.build_history(copies.filter(F.col("fetched_at") <= cut)).write.parquet(f"{base}/v1")
+    merged = versions.merge_history_into(spark, f"{base}/v1", copies.filter(F.col("fetched_at") > cut), f"{base}/v2")
+    full = versions.build_history(copies)
+    assert sorted(merged.collect()) == sorted(full.select(*merged.columns).collect())

@@ -60,6 +60,21 @@ def token_usage_by_run(spark: SparkSession, root: str) -> DataFrame:
         F.min("called_at").alias("first_call"), F.max("called_at").alias("last_call"))
 
 
+def enrich_cost_per_document(spark: SparkSession, root: str) -> DataFrame:
+    """Per document key: runs and calls spent on it, tokens used, and the first run with a successful call.
+
+    Sizes what each document cost to enrich, across every recorded run.
+    """
+    c = _calls(spark, root)
+    return c.groupBy("key").agg(
+        F.count_distinct("run_id").alias("n_runs"), F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(F.col("outcome") == "ok").alias("n_ok"),
+        F.sum(F.coalesce("prompt_tokens", F.lit(0))).cast("bigint").alias("prompt_tokens"),
+        F.sum(F.coalesce("completion_tokens", F.lit(0))).cast("bigint").alias("completion_tokens"),
+        F.min(F.when(F.col("outcome") == "ok", F.col("run_id"))).alias("first_ok_run"),
+        F.min("called_at").alias("first_call"), F.max("called_at").alias("last_call"))
+
+
 # Reference SQL (DuckDB) for the reports that do not parse replies.
 _UNIQUE_CALLS_SQL = "SELECT DISTINCT ON (call_id) * FROM model_replies"
 
@@ -85,3 +100,12 @@ SELECT run_id, model, count(*) AS n_calls, count(*) FILTER (WHERE outcome = 'ok'
        max(called_at) AS last_call
 FROM ({_UNIQUE_CALLS_SQL}) GROUP BY ALL
 """
+
+ENRICH_COST_PER_DOCUMENT_SQL = f"""
+SELECT key, count(DISTINCT run_id) AS n_runs, count(*) AS n_calls, count(*) FILTER (WHERE outcome = 'ok') AS n_ok,
+       sum(coalesce(prompt_tokens, 0))::BIGINT AS prompt_tokens,
+       sum(coalesce(completion_tokens, 0))::BIGINT AS completion_tokens,
+       min(run_id) FILTER (WHERE outcome = 'ok') AS first_ok_run, min(called_at) AS first_call,
+       max(called_at) AS last_call
+FROM ({_UNIQUE_CALLS_SQL}) GROUP BY key
+"""

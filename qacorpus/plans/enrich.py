@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qacorpus.functions.documents import build_messages
 from qacorpus.functions.json_values import changed_fields, json_info
 from qacorpus.functions.keys import DEFAULT_SUFFIX, is_source_key, output_key
 from qacorpus.operators.calls import final_calls, unique_calls, with_call_status
@@ -110,8 +111,7 @@ def enrich_request_batch(spark: SparkSession, root: str, prompt: str = DEFAULT_P
     """Chat requests for every pending source with a JSON body: system prompt, then the whole document."""
     store = tables.store_objects(spark, root).select("key", "body")
     p = pending_sources(store, suffix).withColumn("_i", json_info(F.col("body")))
-    messages = F.array(F.struct(F.lit("system").alias("role"), F.lit(prompt).alias("content")),
-                       F.struct(F.lit("user").alias("role"), F.col("_i.value").alias("content")))
+    messages = build_messages(F.col("_i.value"), prompt)
     return p.filter(F.coalesce(F.col("_i.valid"), F.lit(False))).select(
         "key", messages.alias("messages"), F.lit(model).alias("model"),
         F.lit(float(temperature)).cast(T.DoubleType()).alias("temperature"))

@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qacorpus.functions.documents import document_json
 from qacorpus.functions.json_values import json_equal, json_info
 from qacorpus.functions.keys import (DEFAULT_SUFFIX, is_json_key, is_output_key, is_source_key,
                                      key_segment, key_segments, output_key, source_key_of_output)
+from qacorpus.operators.listings import union_key_listings
 from qacorpus.plans import clean
 from qacorpus.plans.sql_common import FAILED_TAGS, clean_docs
 from qacorpus.sources import tables
@@ -191,7 +193,7 @@ def plan_document_upsert(spark: SparkSession, root: str, user: str | None = None
     """
     user = user if user is not None else (main_user(spark, root) or clean.DEFAULT_USER)
     docs = clean.clean_tag_documents(spark, root, tags, user)
-    new_doc = F.to_json(F.struct(*[F.col(c) for c in clean.KEYED_FIELDS]), {"ignoreNullFields": "false"})
+    new_doc = document_json(clean.KEYED_FIELDS)
     store = tables.store_objects(spark, root).select("key", F.col("body").alias("_stored"), F.lit(True).alias("_in"))
     d = docs.select("key", "tag", "question_id", new_doc.alias("_new")).join(store, "key", "left")
     action = (F.when(F.col("_in").isNull(), "create")
@@ -216,7 +218,7 @@ def store_progress_by_prefix(spark: SparkSession, root: str, suffix: str = DEFAU
 
 def store_log_key_union(spark: SparkSession, root: str) -> DataFrame:
     """Every key of the store or the call log: where it is seen and its call history."""
-    store = _keys(spark, root).distinct().withColumn("in_store", F.lit(True))
+    store = union_key_listings(_keys(spark, root)).withColumn("in_store", F.lit(True))
     log = (tables.model_replies(spark, root).groupBy("key")
            .agg(F.count_distinct("call_id").alias("n_calls"), F.max("called_at").alias("last_called"))
            .withColumn("in_log", F.lit(True)))

@@ -19,6 +19,7 @@ SQL_CASES = [
     (calls, "retry_attempt_histogram", calls.RETRY_ATTEMPT_HISTOGRAM_SQL),
     (calls, "call_outcomes_by_hour", calls.CALL_OUTCOMES_BY_HOUR_SQL),
     (calls, "token_usage_by_run", calls.TOKEN_USAGE_BY_RUN_SQL),
+    (calls, "enrich_cost_per_document", calls.ENRICH_COST_PER_DOCUMENT_SQL),
 ]
 
 

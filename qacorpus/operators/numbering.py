@@ -10,7 +10,9 @@ core. ``dense_index`` splits each group into ordered buckets first:
 3. a small table of row counts per (group, bucket) gives each bucket its offset;
 4. rows are numbered within their bucket and shifted by the offset.
 
-The index is exact and gap-free; only the bucket sizes are approximate.
+A single heavy value of the first order column is split further by the second.
+The bounds are checkpointed so that every use sees the same ones. The index is
+exact and gap-free; only the bucket sizes are approximate.
 """
 
 from __future__ import annotations
@@ -55,27 +57,68 @@ def prefix_sum(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str
         upto = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.coalesce(F.sum(w).over(upto), F.lit(0)).cast("bigint"))
     accuracy = accuracy or 10 * buckets
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = (df.groupBy(*group)
-              .agg(F.array_distinct(F.percentile_approx(F.col(first), probs, accuracy)).alias("_pfx_bounds"))
-              .withColumn("_pfx_coarse", F.filter("_pfx_bounds", lambda b, i: i % _BLOCK == _BLOCK - 1)))
-    value = F.col(first)
-    # The bucket is the number of (sorted) bounds below the value: count whole blocks by
-    # their last bound, then the bounds inside the one block the value falls in.
-    blocks = F.size(F.filter("_pfx_coarse", lambda b: b < value))
-    inside = F.size(F.filter(F.slice("_pfx_bounds", blocks * _BLOCK + 1, _BLOCK - 1), lambda b: b < value))
-    bucketed = (df.join(bounds, group, "left")
-                .withColumn("_pfx_bucket", blocks * _BLOCK + inside)
-                .withColumn("_pfx_w", w)
-                .drop("_pfx_bounds", "_pfx_coarse"))
-    totals = bucketed.groupBy(*group, "_pfx_bucket").agg(F.sum("_pfx_w").alias("_pfx_n"))
-    before = Window.partitionBy(*group).orderBy("_pfx_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "_pfx_bucket", F.coalesce(F.sum("_pfx_n").over(before), F.lit(0)).alias("_pfx_offset"))
-    within = (Window.partitionBy(*group, "_pfx_bucket").orderBy(*order_by)
+    bucketed = _with_buckets(df, group, order_by, buckets, accuracy).withColumn("_pfx_w", w)
+    keys = [*group, "_pfx_b1", "_pfx_b2"]
+    totals = bucketed.groupBy(*keys).agg(F.sum("_pfx_w").alias("_pfx_n"))
+    before = (Window.partitionBy(*group).orderBy("_pfx_b1", "_pfx_b2")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (bucketed.join(offsets, [*group, "_pfx_bucket"], "inner")
-            .withColumn(out, (F.coalesce(F.sum("_pfx_w").over(within), F.lit(0)) + F.col("_pfx_offset")).cast("bigint"))
-            .drop("_pfx_bucket", "_pfx_offset", "_pfx_w"))
+    offsets = totals.select(*keys, F.coalesce(F.sum("_pfx_n").over(before), F.lit(0)).alias("_pfx_offset"))
+    within = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    running = F.coalesce(F.sum("_pfx_w").over(within), F.lit(0)) + F.col("_pfx_offset")
+    return (bucketed.join(offsets, keys, "inner").withColumn(out, running.cast("bigint"))
+            .drop("_pfx_b1", "_pfx_b2", "_pfx_offset", "_pfx_w"))
+
+
+def _bounds(df: DataFrame, keys: list[str], col: str, buckets: int, accuracy: int, name: str) -> DataFrame:
+    """Per ``keys``: sorted distinct quantile bounds of ``col``, their every-``_BLOCK``-th subset, and the
+    values that fill more than one quantile step (heavy values).
+
+    Checkpointed: every later use sees the same bounds, even if a task is rerun and
+    the approximate sketch would merge in another order.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    raw = F.col("_raw")
+    b = (df.groupBy(*keys).agg(F.percentile_approx(F.col(col), probs, accuracy).alias("_raw"))
+         .select(*keys, F.array_distinct(raw).alias(name),
+                 F.array_distinct(F.filter(raw, lambda x, i: (i > 0) & (x == F.element_at(raw, i))))
+                 .alias(f"{name}_heavy")))
+    b = b.withColumn(f"{name}_coarse", F.filter(name, lambda x, i: i % _BLOCK == _BLOCK - 1))
+    return b.checkpoint(eager=True)
+
+
+def _position(name: str, value) -> "F.Column":
+    """Number of sorted bounds in ``name`` below ``value``: whole blocks first, then inside one block."""
+    blocks = F.size(F.filter(f"{name}_coarse", lambda b: b < value))
+    inside = F.size(F.filter(F.slice(name, blocks * _BLOCK + 1, _BLOCK - 1), lambda b: b < value))
+    # No bounds (a group whose values are all null) puts every row in bucket 0.
+    return F.coalesce(blocks * _BLOCK + inside, F.lit(0))
+
+
+def _with_buckets(df: DataFrame, group: list[str], order_by: Sequence[str], buckets: int,
+                  accuracy: int) -> DataFrame:
+    """Add ordered bucket keys ``(_pfx_b1, _pfx_b2)``.
+
+    ``_pfx_b1`` places a row among its group's quantile bounds of the first order
+    column. Rows whose first value is heavy (one value holding several quantile
+    steps, e.g. one question with a third of all answers) are split further by
+    quantiles of the second order column within that value (``_pfx_b2``).
+    """
+    from qacorpus.session import work_dir
+    work_dir(df.sparkSession)
+    first = order_by[0]
+    b1 = _bounds(df, group, first, buckets, accuracy, "_pfx_q1")
+    out = (df.join(b1, group, "left")
+           .withColumn("_pfx_b1", _position("_pfx_q1", F.col(first)))
+           .withColumn("_pfx_heavy", F.coalesce(F.array_contains("_pfx_q1_heavy", F.col(first)), F.lit(False))))
+    out = out.drop("_pfx_q1", "_pfx_q1_coarse", "_pfx_q1_heavy")
+    if len(order_by) < 2:
+        return out.withColumn("_pfx_b2", F.lit(0)).drop("_pfx_heavy")
+    second = order_by[1]
+    heavy_rows = out.filter(F.col("_pfx_heavy")).drop("_pfx_heavy")
+    b2 = _bounds(heavy_rows, [*group, first], second, buckets, accuracy, "_pfx_q2")
+    out = out.join(b2.drop("_pfx_q2_heavy"), [*group, first], "left")
+    sub = F.when(F.col("_pfx_heavy"), _position("_pfx_q2", F.col(second))).otherwise(0)
+    return out.withColumn("_pfx_b2", sub).drop("_pfx_heavy", "_pfx_q2", "_pfx_q2_coarse")
 
 
 def dense_index(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], out: str = "idx",

@@ -54,3 +54,17 @@ def test_top_k_matches_window(spark, rows, salt):
     def norm(df):
         return sorted(tuple((x is None, x if x is not None else 0) for x in r) for r in df.collect())
     assert norm(got) == norm(want.select(*got.columns))
+
+
+def test_heavy_first_value_is_split_by_second_column(spark):
+    from qacorpus.operators.numbering import _with_buckets
+    # One made-up "question" (v = 7) holds most rows of the group.
+    data = [("g", 7, i) for i in range(2000)] + [("g", i, 0) for i in range(300)]
+    df = spark.createDataFrame(data, "g string, v long, w long")
+    b = _with_buckets(df, ["g"], ["v", "w"], 16, 1000)
+    sizes = [r["count"] for r in b.groupBy("_pfx_b1", "_pfx_b2").count().collect()]
+    assert max(sizes) < 600
+    got = dense_index(df, "g", ["v", "w"], "idx", buckets=16).collect()
+    assert sorted(r.idx for r in got) == list(range(len(data)))
+    ordered = [(r.v, r.w) for r in sorted(got, key=lambda r: r.idx)]
+    assert ordered == sorted(ordered)

@@ -199,7 +199,9 @@ def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_copies(q.filter(F.col("question_id").isNotNull()), ["tag", "question_id"],
                            ["title", "answer_count", "last_activity_date"])
     a = flatten_items(tables.answer_pages(spark, root), "answers", ["answer_id", "question_id"])
-    answered = a.filter(F.col("answer_id").isNotNull()).select("tag", "question_id")
+    # Distinct first: a question with a huge number of answers becomes one row per
+    # partition before the shuffle instead of a skewed build side.
+    answered = a.filter(F.col("answer_id").isNotNull()).select("tag", "question_id").distinct()
     return (latest.join(answered, ["tag", "question_id"], "left_anti")
             .withColumn("missed", F.col("answer_count") > 0))
 

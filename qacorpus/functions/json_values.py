@@ -10,12 +10,19 @@ pandas UDFs: one vectorised call per batch, a small per-value helper inside.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run in executor-side Python workers; ship them by value so
+# that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 JSON_INFO = T.StructType([
     T.StructField("valid", T.BooleanType()),
     T.StructField("kind", T.StringType()),

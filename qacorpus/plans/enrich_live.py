@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import posixpath
 import random
+import sys
 import time
 import uuid
 from collections.abc import Callable
@@ -25,6 +26,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,11 @@ from qacorpus.session import scratch_path
 from qacorpus.sinks.files import _check_key, _filesystem
 
 
+# Functions of this module run in executor-side Python workers; ship them by value so
+# that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class RetryableError(Exception):
     """A call failure worth retrying: rate limiting or a transient API error."""
 

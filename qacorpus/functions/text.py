@@ -6,7 +6,6 @@ Bodies pass unchanged into documents; these only describe them.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # An HTML entity: '&', then ASCII letters or '#' and ASCII digits, then ';'.
 ENTITY_PATTERN = r"&([A-Za-z]+|#[0-9]+);"

@@ -128,3 +128,34 @@ def dense_index(df: DataFrame, group: str | Sequence[str], order_by: Sequence[st
     Ties on all ``order_by`` columns are numbered in an unspecified order.
     """
     return prefix_sum(df, group, order_by, None, out, buckets, accuracy)
+
+
+def previous_values(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], cols: Sequence[str],
+                    prefix: str = "prev_", buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
+    """Add ``{prefix}{col}``: each column's value on the row just before, in the group's order.
+
+    The first row of a group gets nulls. Like ``prefix_sum``, a large group is split
+    into ordered buckets: rows look back within their bucket, and a bucket's first
+    row takes the last row of the bucket before it from a small per-bucket table.
+    ``order_by`` must order the rows of a group totally.
+    """
+    group = [group] if isinstance(group, str) else list(group)
+    cols = list(cols)
+    buckets = buckets or buckets_for(df, group)
+    if buckets == 1:
+        w = Window.partitionBy(*group).orderBy(*order_by)
+        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols])
+    b = _with_buckets(df, group, order_by, buckets, accuracy or 10 * buckets)
+    keys = [*group, "_pfx_b1", "_pfx_b2"]
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    local = b.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols],
+                     (F.row_number().over(w) == 1).alias("_seq_first"))
+    last = b.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order_by])).alias("_seq_last"))
+    carry = last.select(*keys, F.lag("_seq_last").over(
+        Window.partitionBy(*group).orderBy("_pfx_b1", "_pfx_b2")).alias("_seq_carry"))
+    out = local.join(carry, keys, "left")
+    for c in cols:
+        out = out.withColumn(prefix + c, F.when(F.col("_seq_first"), F.col(f"_seq_carry.{c}"))
+                             .otherwise(F.col(prefix + c)))
+    return out.drop("_seq_first", "_seq_carry", "_pfx_b1", "_pfx_b2")

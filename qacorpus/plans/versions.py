@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.functions.time import utc_timestamp
 from qacorpus.operators.items import ANSWER_FIELDS, QUESTION_FIELDS, flatten_items
+from qacorpus.operators.numbering import prefix_sum, previous_values
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS
 from qacorpus.sources import tables
 
@@ -66,34 +67,43 @@ def question_copies(spark: SparkSession, root: str) -> DataFrame:
     return items.filter(F.col("question_id").isNotNull())
 
 
-def _same(a: str, b: str) -> Column:
-    return F.col(a).eqNullSafe(F.col(b))
+def build_history(copies: DataFrame, start: DataFrame | None = None, id_field: str = "question_id",
+                  fields: list[str] = VERSIONED_FIELDS, buckets: int | None = None) -> DataFrame:
+    """Version history from copies ordered per id by fetched_at, page_id, position.
 
+    A copy opens a version when any of ``fields`` differs from the previous copy (a
+    null equal to a null). ``start`` optionally holds each id's open version (from
+    an earlier merge): its fields seed the comparison and its number the counting.
 
-def build_history(copies: DataFrame, start: DataFrame | None = None) -> DataFrame:
-    """Version history from copies ordered per question by fetched_at, page_id, position.
-
-    ``start`` optionally holds each question's open version (from an earlier merge):
-    its fields seed the comparison and its number the counting.
+    No step puts all copies of one id in one task: the previous copy comes from the
+    bucketed ``previous_values``, version numbers from the bucketed ``prefix_sum``,
+    and each version's end from an equi-join with the next version number.
     """
-    c = copies.select("question_id", *VERSIONED_FIELDS, "fetched_at", "page_id", "position",
-                      F.lit(0).alias("_base"), F.lit(False).alias("_seed"))
+    order = ["fetched_at", "_rank", "page_id", "position"]
+    c = copies.select(id_field, *fields, "fetched_at", F.lit(1).alias("_rank"), "page_id", "position")
+    base = None
     if start is not None:
-        seed = start.select("question_id", *VERSIONED_FIELDS, F.col("valid_from").alias("fetched_at"),
-                            F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("int").alias("position"),
-                            (F.col("version") - 1).alias("_base"), F.lit(True).alias("_seed"))
+        seed = start.select(id_field, *fields, F.col("valid_from").alias("fetched_at"), F.lit(0).alias("_rank"),
+                            F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("int").alias("position"))
         c = seed.unionByName(c)
-    w = Window.partitionBy("question_id").orderBy(F.col("_seed").desc(), "fetched_at", "page_id", "position")
-    prev = F.struct(*[F.lag(f).over(w).alias(f) for f in VERSIONED_FIELDS])
-    flagged = c.withColumn("_prev", prev).withColumn("_first", F.lag("fetched_at").over(w).isNull())
-    changed = F.greatest(*[~_same(f, f"_prev.{f}") for f in VERSIONED_FIELDS])
-    opens = flagged.filter(F.col("_first") | changed)
-    wv = Window.partitionBy("question_id").orderBy(F.col("_seed").desc(), "fetched_at", "page_id", "position")
-    base = F.max("_base").over(Window.partitionBy("question_id"))
-    versions = (opens.withColumn("version", (base + F.row_number().over(wv)).cast("int"))
-                .withColumn("valid_to", F.lead("fetched_at").over(wv)))
-    return versions.select("question_id", "version", *VERSIONED_FIELDS, F.col("fetched_at").alias("valid_from"),
-                           "valid_to", F.col("valid_to").isNull().alias("is_current"))
+        base = start.select(id_field, (F.col("version") - 1).alias("_base"))
+    compared = [*fields, "fetched_at"]
+    prev = previous_values(c, id_field, order, compared, prefix="_prev_", buckets=buckets)
+    changed = F.greatest(*[~F.col(f).eqNullSafe(F.col(f"_prev_{f}")) for f in fields])
+    opens = (prev.filter(F.col("_prev_fetched_at").isNull() | changed)
+             .drop(*[f"_prev_{f}" for f in compared]))
+    numbered = prefix_sum(opens, id_field, order, None, "_before", buckets=buckets)
+    version = F.col("_before") + 1
+    if base is not None:
+        numbered = numbered.join(base, id_field, "left")
+        version = version + F.coalesce(F.col("_base"), F.lit(0))
+    versions = numbered.select(id_field, version.cast("int").alias("version"), *fields,
+                               F.col("fetched_at").alias("valid_from"))
+    following = versions.select(id_field, (F.col("version") - 1).alias("version"),
+                                F.col("valid_from").alias("valid_to"))
+    return (versions.join(following, [id_field, "version"], "left")
+            .select(id_field, "version", *fields, "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
 
 
 def merge_question_history(spark: SparkSession, root: str) -> DataFrame:
@@ -101,19 +111,35 @@ def merge_question_history(spark: SparkSession, root: str) -> DataFrame:
     return build_history(question_copies(spark, root))
 
 
-def merge_history_batch(history: DataFrame, batch_copies: DataFrame) -> DataFrame:
+# Fields whose change opens a new answer version.
+ANSWER_VERSIONED_FIELDS = ["body", "score", "is_accepted", "last_activity_date"]
+
+
+def answer_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Answer items with a non-null id, with the fields that define a version."""
+    items = flatten_items(tables.answer_pages(spark, root), "answers", ["answer_id", *ANSWER_VERSIONED_FIELDS])
+    return items.filter(F.col("answer_id").isNotNull())
+
+
+def answer_edit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Version history of every answer: a new version whenever body, score, accepted flag or activity changes."""
+    return build_history(answer_copies(spark, root), id_field="answer_id", fields=ANSWER_VERSIONED_FIELDS)
+
+
+def merge_history_batch(history: DataFrame, batch_copies: DataFrame, id_field: str = "question_id",
+                        fields: list[str] = VERSIONED_FIELDS) -> DataFrame:
     """Merge a new batch of copies (fetched after the history) into a history table.
 
     Closed versions of untouched questions are kept as they are; for questions in
     the batch, the open version is re-evaluated together with the new copies, so
     it is closed and new versions are appended only when content changed.
     """
-    touched = batch_copies.select("question_id").distinct()
-    keep = history.join(touched, "question_id", "left_anti")
-    old = history.join(touched, "question_id", "left_semi")
+    touched = batch_copies.select(id_field).distinct()
+    keep = history.join(touched, id_field, "left_anti")
+    old = history.join(touched, id_field, "left_semi")
     closed = old.filter(~F.col("is_current"))
     open_ = old.filter(F.col("is_current"))
-    rebuilt = build_history(batch_copies, start=open_)
+    rebuilt = build_history(batch_copies, start=open_, id_field=id_field, fields=fields)
     return keep.unionByName(closed).unionByName(rebuilt)
 
 
@@ -178,20 +204,23 @@ SELECT l.{id_field}, {values}, t.crawl_tags, l.fetched_at FROM l JOIN t USING ({
 LATEST_QUESTION_VERSIONS_SQL = _current_sql(QUESTION_ITEMS, "question_id", QUESTION_FIELDS)
 LATEST_ANSWER_VERSIONS_SQL = _current_sql(ANSWER_ITEMS, "answer_id", ANSWER_FIELDS)
 
-MERGE_QUESTION_HISTORY_SQL = f"""
-WITH c AS (SELECT question_id, title, body, score, last_activity_date, fetched_at, page_id, position
-           FROM ({QUESTION_ITEMS}) WHERE question_id IS NOT NULL),
-f AS (SELECT *, lag(fetched_at) OVER w IS NULL
-                 OR (title, body, score, last_activity_date) IS DISTINCT FROM
-                    (lag(title) OVER w, lag(body) OVER w, lag(score) OVER w, lag(last_activity_date) OVER w) AS opens
-      FROM c WINDOW w AS (PARTITION BY question_id ORDER BY fetched_at, page_id, position)),
+def _history_sql(items_sql: str, id_field: str, fields: list[str]) -> str:
+    cols = ", ".join(fields)
+    lags = ", ".join(f"lag({f}) OVER w" for f in fields)
+    return f"""
+WITH c AS (SELECT {id_field}, {cols}, fetched_at, page_id, position FROM ({items_sql}) WHERE {id_field} IS NOT NULL),
+f AS (SELECT *, lag(fetched_at) OVER w IS NULL OR ({cols}) IS DISTINCT FROM ({lags}) AS opens
+      FROM c WINDOW w AS (PARTITION BY {id_field} ORDER BY fetched_at, page_id, position)),
 v AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(fetched_at) OVER w AS valid_to
-      FROM f WHERE opens WINDOW w AS (PARTITION BY question_id ORDER BY fetched_at, page_id, position))
-SELECT question_id, version, title, body, score, last_activity_date, fetched_at AS valid_from, valid_to,
-       valid_to IS NULL AS is_current FROM v
+      FROM f WHERE opens WINDOW w AS (PARTITION BY {id_field} ORDER BY fetched_at, page_id, position))
+SELECT {id_field}, version, {cols}, fetched_at AS valid_from, valid_to, valid_to IS NULL AS is_current FROM v
 """
 
 
+MERGE_QUESTION_HISTORY_SQL = _history_sql(QUESTION_ITEMS, "question_id", VERSIONED_FIELDS)
+ANSWER_EDIT_HISTORY_SQL = _history_sql(ANSWER_ITEMS, "answer_id", ANSWER_VERSIONED_FIELDS)
+
+
 def changed_questions_since_sql(since_sql: str) -> str:
     """Reference SQL for ``changed_questions_since``; ``since_sql`` is a TIMESTAMPTZ expression."""
     return f"""

@@ -68,3 +68,18 @@ def test_heavy_first_value_is_split_by_second_column(spark):
     assert sorted(r.idx for r in got) == list(range(len(data)))
     ordered = [(r.v, r.w) for r in sorted(got, key=lambda r: r.idx)]
     assert ordered == sorted(ordered)
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_previous_values_match_lag(spark, buckets):
+    from qacorpus.operators.numbering import previous_values
+    # Made-up sequences: one long group with repeats and nulls, and short ones.
+    data = [("a", i, None if i % 7 == 0 else i % 3) for i in range(500)] + [("b", 1, 5), ("c", 2, None), ("c", 3, 1)]
+    df = spark.createDataFrame(data, "g string, t long, x long")
+    got = previous_values(df, "g", ["t"], ["x", "t"], buckets=buckets)
+    w = Window.partitionBy("g").orderBy("t")
+    want = df.select("*", F.lag("x").over(w).alias("prev_x"), F.lag("t").over(w).alias("prev_t"))
+
+    def norm(d):
+        return sorted(tuple((v is None, v if v is not None else 0) for v in r) for r in d.collect())
+    assert norm(got.select(*want.columns)) == norm(want)

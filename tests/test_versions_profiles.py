@@ -12,6 +12,7 @@ CASES = [
     (versions, "latest_question_versions", versions.LATEST_QUESTION_VERSIONS_SQL),
     (versions, "latest_answer_versions", versions.LATEST_ANSWER_VERSIONS_SQL),
     (versions, "merge_question_history", versions.MERGE_QUESTION_HISTORY_SQL),
+    (versions, "answer_edit_history", versions.ANSWER_EDIT_HISTORY_SQL),
     (versions, "changed_questions_since", versions.CHANGED_QUESTIONS_SINCE_SQL),
     (profiles, "tag_coverage_report", profiles.TAG_COVERAGE_REPORT_SQL),
     (profiles, "answers_per_question_histogram", profiles.ANSWERS_PER_QUESTION_HISTOGRAM_SQL),
@@ -96,3 +97,10 @@ def test_history_tables_merge_batch_by_batch(spark, sf0001):
     merged = versions.merge_history_into(spark, f"{base}/v1", copies.filter(F.col("fetched_at") > cut), f"{base}/v2")
     full = versions.build_history(copies)
     assert sorted(merged.collect()) == sorted(full.select(*merged.columns).collect())
+
+
+def test_history_with_buckets_equals_plain(spark, root):
+    copies = versions.question_copies(spark, root)
+    plain = versions.build_history(copies, buckets=1)
+    split = versions.build_history(copies, buckets=4)
+    assert sorted(split.collect()) == sorted(plain.collect())

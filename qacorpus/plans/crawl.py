@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from qacorpus.functions.time import utc_date, whole_seconds_between
 from qacorpus.operators.items import (ID_FIELD, crawl_name, flatten_items, is_error_envelope,
                                       items_missing, latest_copies)
-from qacorpus.operators.numbering import dense_index, prefix_sum
+from qacorpus.operators.numbering import dense_index, prefix_sum, previous_values
 from qacorpus.operators.tags import only_tags, resolve_tags
 from qacorpus.plans.clean import DEFAULT_TAGS, Tags
 from qacorpus.plans.sql_common import ALL_TAGS, ANSWER_ITEMS, QUESTION_ITEMS
@@ -131,13 +131,11 @@ def crawl_quota_by_day(spark: SparkSession, root: str) -> DataFrame:
 def out_of_order_pages(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes fetched before the previous page of the same crawl (late uploads).
 
-    The window runs over envelope metadata only (one small row per file).
+    Runs over envelope metadata only (one small row per file); a very long crawl
+    is split into ordered buckets by ``previous_values``.
     """
-    env = _envelope_meta(spark, root)
-    w = Window.partitionBy("entity", "tag", "crawl").orderBy("page", "page_id")
-    prev = env.select("entity", "tag", "crawl", "page_id", "page", "fetched_at",
-                      F.lag("page").over(w).alias("prev_page"),
-                      F.lag("fetched_at").over(w).alias("prev_fetched_at"))
+    env = _envelope_meta(spark, root).select("entity", "tag", "crawl", "page_id", "page", "fetched_at")
+    prev = previous_values(env, ["entity", "tag", "crawl"], ["page", "page_id"], ["page", "fetched_at"])
     return (prev.filter(F.col("fetched_at") < F.col("prev_fetched_at"))
             .withColumn("lag_seconds", whole_seconds_between("prev_fetched_at", "fetched_at")))
 

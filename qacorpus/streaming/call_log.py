@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.operators.calls import with_call_status
+from qacorpus.operators.numbering import prefix_sum, previous_values
 from qacorpus.session import scratch_path
 from qacorpus.sources import tables
 from qacorpus.sources.schemas import MODEL_REPLY
@@ -121,13 +122,32 @@ def stream_call_outcomes_windowed(spark: SparkSession, root: str, out_root: str
 
 
 def sessions(calls: DataFrame) -> DataFrame:
-    """Session windows of calls per model: a gap of 5 minutes or more starts a new session."""
+    """Session windows of calls per model (streaming form): a gap of 5 minutes or more starts a new session."""
     return (calls.groupBy("model", F.session_window("called_at", SESSION_GAP))
             .agg(F.count(F.lit(1)).alias("n_calls"), F.size(F.collect_set("key")).cast("bigint").alias("n_keys"))
             .select("model", F.col("session_window.start").alias("session_start"),
                     F.col("session_window.end").alias("session_end"), "n_calls", "n_keys"))
 
 
+def sessions_batch(calls: DataFrame) -> DataFrame:
+    """The same sessions over a bounded table, without putting one model's calls in one task.
+
+    Each call looks back at the previous call of its model (``previous_values``); a
+    gap of 5 minutes or more flags a new session, a prefix sum of the flags numbers
+    the sessions, and sessions aggregate by (model, session number).
+    """
+    c = calls.select("model", "called_at", "call_id", "key")
+    prev = previous_values(c, "model", ["called_at", "call_id"], ["called_at"])
+    gap = F.expr(f"INTERVAL {SESSION_GAP}")
+    starts = (F.col("prev_called_at").isNull() | (F.col("called_at") >= F.col("prev_called_at") + gap)).cast("int")
+    numbered = prefix_sum(prev.withColumn("_start", starts), "model", ["called_at", "call_id"], "_start", "_before")
+    sid = F.col("_before") + F.col("_start")
+    return (numbered.groupBy("model", sid.alias("_session")).agg(
+        F.min("called_at").alias("session_start"), (F.max("called_at") + gap).alias("session_end"),
+        F.count(F.lit(1)).alias("n_calls"), F.count_distinct("key").alias("n_keys"))
+        .drop("_session"))
+
+
 def start_rate_limit_sessions(stream: DataFrame, out_root: str, checkpoint: str,
                               lateness: str = SESSION_LATENESS):
     """Append each rate-limit session once the watermark (call time minus ``lateness``) closes it."""
@@ -156,7 +176,7 @@ def stream_rate_limit_sessions(spark: SparkSession, root: str, out_root: str | N
     calls = (tables.model_replies(spark, root).filter(F.col("outcome") == "rate_limit")
              .dropDuplicates(["call_id"]).join(covered, "model", "left")
              .filter(F.col("_covered").isNull() | (F.col("called_at") >= F.col("_covered"))).drop("_covered"))
-    return emitted.unionByName(sessions(calls))
+    return emitted.unionByName(sessions_batch(calls))
 
 
 # Reference SQL (DuckDB) for the final results.

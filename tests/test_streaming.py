@@ -78,3 +78,11 @@ def test_clean_stream_resumes_without_loss_or_duplicates(spark, root):
     assert_same(got, root, crawl_stream.STREAM_CLEAN_DOCUMENTS_SQL)
     written = {os.path.relpath(os.path.join(d, f), store) for d, _, fs in os.walk(store) for f in fs}
     assert written == {r.key for r in got.select("key").collect()}
+
+
+def test_batch_sessions_match_session_windows(spark, root):
+    from qacorpus.sources import tables
+    calls = tables.model_replies(spark, root).filter("outcome = 'rate_limit'").dropDuplicates(["call_id"])
+    a = call_log.sessions(calls).collect()
+    b = call_log.sessions_batch(calls).collect()
+    assert sorted(a) == sorted(b)

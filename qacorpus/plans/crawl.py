@@ -33,6 +33,17 @@ def flatten_answers(spark: SparkSession, root: str) -> DataFrame:
     return flatten_items(tables.answer_pages(spark, root), "answers")
 
 
+def write_flat_items(spark: SparkSession, root: str, out_root: str) -> None:
+    """Write the flattened question and answer items as tables partitioned by tag.
+
+    ``{out_root}/questions`` and ``{out_root}/answers``; a rerun replaces the tags it
+    writes (dynamic partition overwrite) and leaves other tags' partitions alone.
+    """
+    for entity, flat in (("questions", flatten_questions), ("answers", flatten_answers)):
+        (flat(spark, root).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("tag").parquet(f"{out_root.rstrip('/')}/{entity}"))
+
+
 def _both(spark: SparkSession, root: str, build) -> DataFrame:
     """Union of ``build(envelopes, entity)`` over both crawls, with an ``entity`` column."""
     parts = [build(tables.envelopes(spark, root, e), e).select(F.lit(e).alias("entity"), "*") for e in ENTITIES]

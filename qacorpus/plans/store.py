@@ -20,6 +20,7 @@ from qacorpus.functions.keys import (DEFAULT_SUFFIX, is_json_key, is_output_key,
 from qacorpus.operators.listings import union_key_listings
 from qacorpus.plans import clean
 from qacorpus.plans.sql_common import FAILED_TAGS, clean_docs
+from qacorpus.sinks.files import write_json_documents, write_summary
 from qacorpus.sources import tables
 
 # Top-level keys the output contract requires of every document, in order.
@@ -201,6 +202,15 @@ def plan_document_upsert(spark: SparkSession, root: str, user: str | None = None
     return d.select("key", "tag", "question_id", action.alias("action"))
 
 
+def apply_document_upsert(spark: SparkSession, root: str, store_root: str, user: str | None = None,
+                          tags: clean.Tags = clean.DEFAULT_TAGS) -> dict:
+    """Write the documents the plan marks 'create' or 'update' at their keys; kept files are not touched."""
+    user = user if user is not None else (main_user(spark, root) or clean.DEFAULT_USER)
+    plan = plan_document_upsert(spark, root, user, tags).filter(F.col("action") != "keep").select("key")
+    docs = clean.clean_tag_documents(spark, root, tags, user).join(plan, "key", "left_semi")
+    return write_summary(write_json_documents(docs, store_root, clean.KEYED_FIELDS))
+
+
 def store_progress_by_prefix(spark: SparkSession, root: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     """Per user and tag folder: objects, bytes, sources, enriched outputs, pending sources, last change."""
     store = tables.store_objects(spark, root).select("key", "size", "last_modified")

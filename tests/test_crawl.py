@@ -46,3 +46,23 @@ def test_written_envelopes_round_trip(spark, sf0001):
         items = back.select("tag", F.explode("items").alias("i")).select("tag", "i.*")
         want = flat(spark, sf0001).select(*items.columns)
         assert items.exceptAll(want).count() == 0 and want.exceptAll(items).count() == 0
+
+
+def test_quarantine_and_flat_item_tables(spark, sf0001):
+    from qacorpus.sources import tables
+    out = tempfile.mkdtemp(prefix="quarantine-")
+    crawl.quarantine_error_envelopes(spark, sf0001, f"{out}/q")
+    crawl.quarantine_invalid_items(spark, sf0001, f"{out}/q")
+    crawl.write_flat_items(spark, sf0001, f"{out}/flat")
+    for entity in ("questions", "answers"):
+        env = tables.envelopes(spark, sf0001, entity)
+        want = crawl.error_envelopes(spark, sf0001, entity)
+        got = spark.read.schema(env.schema).parquet(f"{out}/q/{entity}")
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+        flat = spark.read.parquet(f"{out}/flat/{entity}")
+        expect_bad = crawl.invalid_items_quarantine(spark, sf0001).filter(f"entity = '{entity}'").count()
+        bad_dir = f"{out}/q/{entity}_items"
+        has_rows = any(f.endswith(".parquet") for _, _, fs in os.walk(bad_dir) for f in fs)
+        assert (spark.read.parquet(bad_dir).count() if has_rows else 0) == expect_bad
+        whole = crawl.flatten_questions(spark, sf0001) if entity == "questions" else crawl.flatten_answers(spark, sf0001)
+        assert flat.count() == whole.count()

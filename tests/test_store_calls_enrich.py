@@ -91,3 +91,23 @@ def test_plan_document_upsert(spark, root):
             want = "keep" if ok and v == new else "update"
         assert got[d.key] == want, d.key
     assert F is not None
+
+
+def test_apply_upsert_writes_only_creates_and_updates(spark, sf0001):
+    import os
+    import tempfile
+    from qacorpus.plans import clean
+    out = tempfile.mkdtemp(prefix="upsert-")
+    user = store.main_user(spark, sf0001)
+    plan = {r.key: r.action for r in store.plan_document_upsert(spark, sf0001, user=user).collect()}
+    docs = clean.clean_tag_documents(spark, sf0001, user=user).collect()
+    # Seed the folder with the stored bodies of kept documents, marked so a rewrite would show.
+    kept = [k for k, a in plan.items() if a == "keep"]
+    for k in kept:
+        os.makedirs(os.path.dirname(f"{out}/{k}"), exist_ok=True)
+        open(f"{out}/{k}", "w").write("untouched")
+    summary = store.apply_document_upsert(spark, sf0001, out, user=user)
+    assert summary["files"] == sum(1 for a in plan.values() if a != "keep")
+    for d in docs:
+        text = open(f"{out}/{d.key}").read()
+        assert (text == "untouched") == (plan[d.key] == "keep")

@@ -23,6 +23,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters (tens of terabytes): let adaptive execution size the
+# shuffles from a high initial partition count towards ~256 MB partitions, read
+# Parquet in 256 MB splits, keep streaming state in RocksDB (off-heap, spills to
+# local disk, checkpointed to the shared folder), and split skewed join partitions.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "qacorpus") -> SparkSession:
     """A local session with the package's settings, for scripts and tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)

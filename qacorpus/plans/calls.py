@@ -75,7 +75,7 @@ def enrich_cost_per_document(spark: SparkSession, root: str) -> DataFrame:
         F.min("called_at").alias("first_call"), F.max("called_at").alias("last_call"))
 
 
-# Reference SQL (DuckDB) for the reports that do not parse replies.
+# Check SQL (DuckDB) for the reports that do not parse replies.
 _UNIQUE_CALLS_SQL = "SELECT DISTINCT ON (call_id) * FROM model_replies"
 
 RETRY_ATTEMPT_HISTOGRAM_SQL = f"""

@@ -249,7 +249,7 @@ def run_incremental_clean(spark: SparkSession, input_root: str, output_root: str
     return write_summary(write_json_documents(docs, output_root, KEYED_FIELDS))
 
 
-# Reference SQL (DuckDB) for the default parameters: tags 'all', the default user.
+# Check SQL (DuckDB) for the default parameters: tags 'all', the default user.
 CLEAN_TAG_DOCUMENTS_SQL = f"""
 SELECT tag, question_id, key, title, question_body, answer_id, answer_body FROM ({clean_docs(DEFAULT_USER)})
 """
@@ -282,7 +282,7 @@ SELECT tag, question_id, title, question_body, answer_id, answer_body FROM ({cle
 
 
 def incremental_clean_since_sql(since: str) -> str:
-    """Reference SQL for ``incremental_clean_since`` with the given ``since``."""
+    """Check SQL for ``incremental_clean_since`` with the given ``since``."""
     return f"""
 WITH touched AS (
   SELECT DISTINCT tag, question_id FROM ({QUESTION_ITEMS})

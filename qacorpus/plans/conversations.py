@@ -47,7 +47,7 @@ def conversation_qa_documents(spark: SparkSession, root: str) -> DataFrame:
             .select("tag", "question_id", "title", "question_body", F.col("_b.answer_body").alias("answer_body")))
 
 
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 CONVERSATION_QA_DOCUMENTS_SQL = """
 WITH questions AS (
   SELECT 'tag' || CAST(conv_id % 3 AS VARCHAR) AS tag, conv_id AS question_id,

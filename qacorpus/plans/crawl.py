@@ -284,7 +284,7 @@ def write_raw_envelopes(spark: SparkSession, root: str, out_root: str, max_items
          .partitionBy("tag").json(f"{out_root.rstrip('/')}/{entity}"))
 
 
-# Reference SQL (DuckDB) for the crawl reports.
+# Check SQL (DuckDB) for the crawl reports.
 FLATTEN_QUESTIONS_SQL = f"""
 SELECT page_id, CAST(position AS INTEGER) AS position, tag, fetched_at, question_id, title, link, body, tags,
        score, answer_count, is_answered, creation_date, last_activity_date FROM ({QUESTION_ITEMS})

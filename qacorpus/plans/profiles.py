@@ -137,7 +137,7 @@ def approx_body_length_quantiles(spark: SparkSession, root: str, accuracy: int =
             .select("tag", "n", *[F.col("_q")[i].cast("bigint").alias(c) for i, c in enumerate(["p50", "p90", "p99"])]))
 
 
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 _KEYS_SQL = f"""
 q AS (SELECT DISTINCT tag, question_id FROM ({QUESTION_ITEMS}) WHERE question_id IS NOT NULL),
 a AS (SELECT DISTINCT tag, question_id, answer_id FROM ({ANSWER_ITEMS}) WHERE answer_id IS NOT NULL)

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that tests compare the jobs with.
+"""Shared pieces of the check SQL (DuckDB dialect) that tests compare the jobs with.
 
 Each job module keeps its own SQL constant beside its code; these fragments are
 the common sub-queries: flattened items and latest copies.

@@ -238,7 +238,7 @@ def store_log_key_union(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("n_calls", F.lit(0)).cast("bigint").alias("n_calls"), "last_called")
 
 
-# Reference SQL (DuckDB) for the checks that do not need JSON parsing.
+# Check SQL (DuckDB) for the checks that do not need JSON parsing.
 _FOLDERS_SQL = """
 SELECT DISTINCT 'cleaned/' || split_part(key, '/', 2) || '/' || t.tag AS prefix
 FROM store_objects, (SELECT tag FROM topic_tags WHERE in_all) t

@@ -189,7 +189,7 @@ def changed_questions_since(spark: SparkSession, root: str, since: datetime | st
             .filter(F.col("change").isNotNull()))
 
 
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 def _current_sql(items_sql: str, id_field: str, fields: list[str]) -> str:
     values = ", ".join(f for f in fields if f != id_field)
     return f"""
@@ -222,7 +222,7 @@ ANSWER_EDIT_HISTORY_SQL = _history_sql(ANSWER_ITEMS, "answer_id", ANSWER_VERSION
 
 
 def changed_questions_since_sql(since_sql: str) -> str:
-    """Reference SQL for ``changed_questions_since``; ``since_sql`` is a TIMESTAMPTZ expression."""
+    """Check SQL for ``changed_questions_since``; ``since_sql`` is a TIMESTAMPTZ expression."""
     return f"""
 WITH c AS (SELECT *, fetched_at > ({since_sql}) AS after FROM ({QUESTION_ITEMS}) WHERE question_id IS NOT NULL),
 a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY fetched_at DESC, page_id DESC) rn

@@ -179,7 +179,7 @@ def stream_rate_limit_sessions(spark: SparkSession, root: str, out_root: str | N
     return emitted.unionByName(sessions_batch(calls))
 
 
-# Reference SQL (DuckDB) for the final results.
+# Check SQL (DuckDB) for the final results.
 _UNIQUE = "SELECT DISTINCT ON (call_id) * FROM model_replies"
 
 STREAM_CALL_OUTCOMES_WINDOWED_SQL = f"""

@@ -64,15 +64,21 @@ def stream_land_envelopes(spark: SparkSession, root: str, out_root: str | None =
     out_root = out_root or scratch_path(spark, "landed")
     checkpoint = checkpoint or f"{out_root}/_checkpoints"
     run_to_completion(*start_landing(_envelope_streams(spark, root, max_files), out_root, checkpoint))
-    q = spark.read.parquet(f"{out_root}/questions_items").select(
-        F.lit("questions").alias("entity"), "page_id", "position", F.col("tag").cast("string"), "fetched_at",
+    q = read_landed_items(spark, out_root, "questions").select(
+        F.lit("questions").alias("entity"), "page_id", "position", "tag", "fetched_at",
         F.col("question_id").alias("id"), "question_id", "body")
-    a = spark.read.parquet(f"{out_root}/answers_items").select(
-        F.lit("answers").alias("entity"), "page_id", "position", F.col("tag").cast("string"), "fetched_at",
+    a = read_landed_items(spark, out_root, "answers").select(
+        F.lit("answers").alias("entity"), "page_id", "position", "tag", "fetched_at",
         F.col("answer_id").alias("id"), "question_id", "body")
     return q.unionByName(a)
 
 
+def read_landed_items(spark: SparkSession, out_root: str, entity: str) -> DataFrame:
+    """A landed item table, read with its declared schema (``tag`` stays a string)."""
+    schema = flatten_items(spark.createDataFrame([], envelope_schema(entity)), entity).schema
+    return spark.read.schema(schema).parquet(f"{out_root}/{entity}_items")
+
+
 def _clean_state_rows(streams: dict) -> DataFrame:
     """Question copies and answers of ok envelopes as rows keyed by (tag, question_id)."""
     q = flatten_items(streams["questions"], "questions", ["question_id", "title", "body"])
@@ -173,7 +179,7 @@ def stream_dedup_new_questions(spark: SparkSession, root: str, out_root: str | N
         f"{out_root}/first_arrivals").drop("batch_id")
 
 
-# Reference SQL (DuckDB) for the final state of the bounded streams.
+# Check SQL (DuckDB) for the final state of the bounded streams.
 STREAM_CLEAN_DOCUMENTS_SQL = f"""
 WITH q AS (SELECT tag, question_id, title, body AS question_body FROM (
     SELECT *, row_number() OVER (PARTITION BY tag, question_id ORDER BY fetched_at DESC, page_id DESC) rn

@@ -1,4 +1,4 @@
-"""The clean job and its variants against reference SQL over the same tables."""
+"""The clean job and its variants against check SQL over the same tables."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Crawl-side jobs against reference SQL over the same tables."""
+"""Crawl-side jobs against check SQL over the same tables."""
 
 import json
 import os

@@ -1,4 +1,4 @@
-"""Streaming jobs: final state against reference SQL, and resume from a checkpoint."""
+"""Streaming jobs: final state against check SQL, and resume from a checkpoint."""
 
 import os
 import tempfile

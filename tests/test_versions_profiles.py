@@ -1,4 +1,4 @@
-"""Version tracking and per-tag profiles against reference SQL, plus approximation bounds."""
+"""Version tracking and per-tag profiles against check SQL, plus approximation bounds."""
 
 import math
 

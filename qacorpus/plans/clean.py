@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from qacorpus.functions.keys import document_key
 from qacorpus.functions.time import utc_timestamp
 from qacorpus.operators.items import flatten_items
-from qacorpus.operators.numbering import dense_index
+from qacorpus.operators.numbering import buckets_for, dense_index
 from qacorpus.operators.pairs import all_pairs, pair_documents
 from qacorpus.operators.tags import drop_failed, failed_tags, only_tags, resolve_tags
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS, clean_docs, clean_pairs
@@ -137,7 +137,10 @@ def clean_numbered_pair_files(spark: SparkSession, root: str, tags: Tags = DEFAU
     export_root = export_root or f"local/{user}/export"
     q_items, a_items = clean_inputs(spark, root, tags, question_fields=("question_id", "title", "body"))
     pairs = all_pairs(q_items, a_items)
-    numbered = dense_index(pairs, "tag", ["question_id", "answer_id"], "idx")
+    # A tag has at most as many pairs as answer items: size the buckets from that
+    # cheap count instead of evaluating the pairing twice.
+    buckets = buckets_for(a_items.select("tag"), ["tag"])
+    numbered = dense_index(pairs, "tag", ["question_id", "answer_id"], "idx", buckets=buckets)
     key = F.concat(F.lit(f"{export_root}/"), F.col("tag"), F.lit("/pair_"), F.col("idx").cast("string"),
                    F.lit(".json"))
     return numbered.select("tag", F.col("idx").cast("int").alias("idx"), "question_id", "answer_id",

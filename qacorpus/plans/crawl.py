@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from qacorpus.functions.time import utc_date, whole_seconds_between
 from qacorpus.operators.items import (ID_FIELD, crawl_name, flatten_items, is_error_envelope,
                                       items_missing, latest_copies)
-from qacorpus.operators.numbering import dense_index, prefix_sum, previous_values
+from qacorpus.operators.numbering import buckets_for, dense_index, prefix_sum, previous_values
 from qacorpus.operators.tags import only_tags, resolve_tags
 from qacorpus.plans.clean import DEFAULT_TAGS, Tags
 from qacorpus.plans.sql_common import ALL_TAGS, ANSWER_ITEMS, QUESTION_ITEMS
@@ -237,7 +237,8 @@ def answer_request_batches(spark: SparkSession, root: str, tags: Tags = DEFAULT_
     chosen = resolve_tags(tables.topic_tags(spark, root), tags)
     q = flatten_items(only_tags(tables.question_pages(spark, root), chosen), "questions", ["question_id"])
     ids = q.filter(F.col("question_id").isNotNull()).select("tag", "question_id").distinct()
-    numbered = dense_index(ids, "tag", ["question_id"], "idx")
+    # Distinct ids per tag are at most the tag's question items: size buckets from those.
+    numbered = dense_index(ids, "tag", ["question_id"], "idx", buckets=buckets_for(q.select("tag"), ["tag"]))
     batches = numbered.withColumn("batch_no", F.floor(F.col("idx") / batch_size).cast("int"))
     return (batches.groupBy("tag", "batch_no").agg(F.array_sort(F.collect_list("question_id")).alias("ids"))
             .select("tag", "batch_no", F.size("ids").cast("int").alias("n_ids"),

@@ -32,9 +32,6 @@ DEFAULT_PROMPT = ("You receive a JSON document holding a question and its answer
                   "clarity without changing its technical content, keep every key, and return only the "
                   "JSON document.")
 
-OUTCOME_COLUMNS = ["key", "output_key", "status", "attempts", "error", "result"]
-
-
 def latest_run(spark: SparkSession, root: str) -> int | None:
     """The highest run id in the call log."""
     return tables.model_replies(spark, root).agg(F.max("run_id")).first()[0]

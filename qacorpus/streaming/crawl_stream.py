@@ -25,9 +25,6 @@ from qacorpus.streaming.common import latest_per_key, run_to_completion, table_s
 
 TABLES = {"questions": "question_pages", "answers": "answer_pages"}
 
-LANDED_ITEM_COLUMNS = ["entity", "page_id", "position", "tag", "fetched_at", "id", "question_id", "body"]
-
-
 def _envelope_streams(spark: SparkSession, root: str, max_files: int | None):
     return {e: table_stream(spark, root, TABLES[e], envelope_schema(e), max_files) for e in TABLES}
 

@@ -11,8 +11,14 @@ bounded stream (everything available, then stop) and returns the resulting table
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from qacorpus.functions.keys import document_key
 from qacorpus.operators.items import flatten_items, is_error_envelope
@@ -23,6 +29,9 @@ from qacorpus.sinks.files import write_json_documents, write_summary
 from qacorpus.sources.schemas import envelope_schema
 from qacorpus.streaming.common import latest_per_key, run_to_completion, table_stream, write_batch
 
+# The first-arrival function runs in executor-side Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TABLES = {"questions": "question_pages", "answers": "answer_pages"}
 
 def _envelope_streams(spark: SparkSession, root: str, max_files: int | None):
@@ -134,32 +143,39 @@ def stream_clean_documents(spark: SparkSession, root: str, user: str = DEFAULT_U
     return latest_per_key(spark, f"{out_root}/documents", DOC_SCHEMA, ["tag", "question_id"])
 
 
-FIRST_ARRIVAL_SCHEMA = ("question_id BIGINT, page_id BIGINT, tag STRING, fetched_at TIMESTAMP, title STRING, "
-                        "creation_date TIMESTAMP")
+FIRST_ARRIVAL_OUT = T.StructType([
+    T.StructField("question_id", T.LongType()), T.StructField("page_id", T.LongType()),
+    T.StructField("tag", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("title", T.StringType()), T.StructField("creation_date", T.TimestampType()),
+])
+SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def _first_arrival(key, frames, state):
+    """Per question id and micro-batch: emit its first copy unless an earlier batch already did."""
+    if state.exists:
+        return
+    pdf = pd.concat(list(frames), ignore_index=True)
+    first = pdf.sort_values(["page_id", "position"], kind="mergesort").head(1)
+    state.update((True,))
+    yield first[[f.name for f in FIRST_ARRIVAL_OUT.fields]]
 
 
 def start_first_arrivals(stream: DataFrame, out_root: str, checkpoint: str):
     """Emit each question id once, at its first arrival (lowest page_id, then position).
 
-    Per micro-batch: reduce to the first copy per id, drop ids already emitted by
-    earlier batches (an anti-join with the emitted table), append the rest. A
-    replayed batch rewrites its own folder and ignores it in the anti-join.
+    The ids already emitted live in the streaming state store (one flag per id),
+    so a micro-batch touches only its own ids; the Parquet file sink commits each
+    batch with the state, so a restart emits no id twice.
     """
-    table = f"{out_root}/first_arrivals"
-    cols = ["question_id", "page_id", "tag", "fetched_at", "title", "creation_date"]
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        items = flatten_items(batch, "questions", ["question_id", "title", "creation_date"])
-        first = (items.filter(F.col("question_id").isNotNull()).groupBy("question_id")
-                 .agg(F.min(F.struct("page_id", "position", "tag", "fetched_at", "title", "creation_date"))
-                      .alias("_f"))
-                 .select("question_id", *[F.col(f"_f.{c}").alias(c) for c in cols[1:]]))
-        seen = (spark.read.schema(f"{FIRST_ARRIVAL_SCHEMA}, batch_id BIGINT").parquet(table)
-                .filter(F.col("batch_id") < batch_id).select("question_id"))
-        write_batch(first.join(seen, "question_id", "left_anti"), table, batch_id)
-
-    return (stream.writeStream.foreachBatch(emit).option("checkpointLocation", f"{checkpoint}/first_arrivals")
+    items = flatten_items(stream, "questions", ["question_id", "title", "creation_date"])
+    items = items.filter(F.col("question_id").isNotNull()).select(
+        "question_id", "page_id", "position", "tag", "fetched_at", "title", "creation_date")
+    firsts = items.groupBy("question_id").applyInPandasWithState(
+        _first_arrival, FIRST_ARRIVAL_OUT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    return (firsts.writeStream.format("parquet").outputMode("append")
+            .option("path", f"{out_root}/first_arrivals")
+            .option("checkpointLocation", f"{checkpoint}/first_arrivals")
             .trigger(availableNow=True).start())
 
 
@@ -168,12 +184,9 @@ def stream_dedup_new_questions(spark: SparkSession, root: str, out_root: str | N
     """Run first-arrival dedup over the question crawl stream; returns every emitted question id."""
     out_root = out_root or scratch_path(spark, "first-arrivals")
     checkpoint = checkpoint or f"{out_root}/_checkpoints"
-    spark.createDataFrame([], FIRST_ARRIVAL_SCHEMA).write.mode("ignore").parquet(
-        f"{out_root}/first_arrivals/batch_id=-1")
     stream = table_stream(spark, root, "question_pages", envelope_schema("questions"), max_files)
     run_to_completion(start_first_arrivals(stream, out_root, checkpoint))
-    return spark.read.schema(f"{FIRST_ARRIVAL_SCHEMA}, batch_id BIGINT").parquet(
-        f"{out_root}/first_arrivals").drop("batch_id")
+    return spark.read.schema(FIRST_ARRIVAL_OUT).parquet(f"{out_root}/first_arrivals")
 
 
 # Check SQL (DuckDB) for the final state of the bounded streams.

@@ -86,3 +86,27 @@ def test_batch_sessions_match_session_windows(spark, root):
     a = call_log.sessions(calls).collect()
     b = call_log.sessions_batch(calls).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_first_arrivals_resume_without_repeats(spark, root):
+    base = tempfile.mkdtemp(prefix="first-")
+    src_all, live = f"{base}/all", f"{base}/live"
+    os.makedirs(src_all)
+    os.makedirs(live)
+    _split_table(root, "question_pages", 5, src_all)
+    files = sorted(os.listdir(src_all))
+    out, ck = f"{base}/out", f"{base}/ck"
+
+    def run():
+        stream = file_stream(spark, live, envelope_schema("questions"), glob="question_pages-*.parquet", max_files=1)
+        run_to_completion(crawl_stream.start_first_arrivals(stream, out, ck))
+
+    for f in files[:2]:
+        os.link(f"{src_all}/{f}", f"{live}/{f}")
+    run()
+    for f in files[2:]:
+        os.link(f"{src_all}/{f}", f"{live}/{f}")
+    run()
+    got = spark.read.schema(crawl_stream.FIRST_ARRIVAL_OUT).parquet(f"{out}/first_arrivals")
+    assert got.count() == got.select("question_id").distinct().count()
+    assert_same(got, root, crawl_stream.STREAM_DEDUP_NEW_QUESTIONS_SQL)

@@ -31,6 +31,8 @@ from qacorpus.streaming.common import (final_watermark, latest_per_key, run_to_c
 WINDOW = "10 minutes"
 LATE_AFTER = "2 hours"
 SESSION_GAP = "5 minutes"
+# How far apart in logging time two copies of one logged call can be.
+COPY_WINDOW = "1 hour"
 # How late (in call time) a rate-limited call may be logged and still join its session.
 SESSION_LATENESS = "7 days"
 
@@ -88,7 +90,9 @@ def start_windowed_outcomes(stream: DataFrame, out_root: str, checkpoint: str) -
     2 hours after it was made) is never behind the 2-hour watermark, so no
     counted call is dropped and each window is emitted once, complete.
     """
-    late = (stream.filter(is_late()).dropDuplicates(["call_id"]).writeStream.format("parquet")
+    # Copies of a call are logged together, so a watermark on logging time bounds the dedup state.
+    late = (stream.filter(is_late()).withWatermark("logged_at", COPY_WINDOW)
+            .dropDuplicatesWithinWatermark(["call_id"]).writeStream.format("parquet")
             .option("path", f"{out_root}/late_calls").option("checkpointLocation", f"{checkpoint}/late_calls")
             .trigger(availableNow=True).start())
     counted = (stream.filter(~is_late()).withWatermark("called_at", LATE_AFTER)

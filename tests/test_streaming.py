@@ -110,3 +110,14 @@ def test_first_arrivals_resume_without_repeats(spark, root):
     got = spark.read.schema(crawl_stream.FIRST_ARRIVAL_OUT).parquet(f"{out}/first_arrivals")
     assert got.count() == got.select("question_id").distinct().count()
     assert_same(got, root, crawl_stream.STREAM_DEDUP_NEW_QUESTIONS_SQL)
+
+
+def test_late_calls_side_output(spark, root):
+    out = tempfile.mkdtemp(prefix="windows-")
+    call_log.stream_call_outcomes_windowed(spark, root, out_root=out)
+    from tests.oracle import duck
+    want = duck(root).execute("SELECT count(DISTINCT call_id) FROM model_replies "
+                              "WHERE logged_at > called_at + INTERVAL 2 HOUR").fetchone()[0]
+    has_files = any(f.endswith(".parquet") for _, _, fs in os.walk(f"{out}/late_calls") for f in fs)
+    got = spark.read.parquet(f"{out}/late_calls").count() if has_files else 0
+    assert got == want

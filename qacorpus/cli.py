@@ -97,7 +97,7 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.command == "enrich":
         result = enrich.run_enrichment_replay(spark, args.input, args.store, args.run)
     else:
-        REPORTS[args.name](spark, args.input).write.mode("overwrite").parquet(args.output)
+        REPORTS[args.name](spark, args.input).write.parquet(args.output)
         result = {"written": args.output}
     print(json.dumps(result))
     return result

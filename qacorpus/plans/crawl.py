@@ -36,12 +36,11 @@ def flatten_answers(spark: SparkSession, root: str) -> DataFrame:
 def write_flat_items(spark: SparkSession, root: str, out_root: str) -> None:
     """Write the flattened question and answer items as tables partitioned by tag.
 
-    ``{out_root}/questions`` and ``{out_root}/answers``; a rerun replaces the tags it
-    writes (dynamic partition overwrite) and leaves other tags' partitions alone.
+    ``{out_root}/questions`` and ``{out_root}/answers``; the folders must not exist
+    yet (existing data is never replaced).
     """
     for entity, flat in (("questions", flatten_questions), ("answers", flatten_answers)):
-        (flat(spark, root).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("tag").parquet(f"{out_root.rstrip('/')}/{entity}"))
+        (flat(spark, root).write.partitionBy("tag").parquet(f"{out_root.rstrip('/')}/{entity}"))
 
 
 def _both(spark: SparkSession, root: str, build) -> DataFrame:
@@ -75,9 +74,9 @@ def error_envelopes(spark: SparkSession, root: str, entity: str) -> DataFrame:
 
 
 def quarantine_error_envelopes(spark: SparkSession, root: str, quarantine_root: str) -> None:
-    """Copy error envelopes unchanged to ``{quarantine_root}/{entity}``, partitioned by tag."""
+    """Copy error envelopes unchanged to a new folder ``{quarantine_root}/{entity}``, partitioned by tag."""
     for entity in ENTITIES:
-        (error_envelopes(spark, root, entity).write.mode("overwrite")
+        (error_envelopes(spark, root, entity).write
          .partitionBy("tag").parquet(f"{quarantine_root.rstrip('/')}/{entity}"))
 
 
@@ -98,9 +97,9 @@ def invalid_items_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_items(spark: SparkSession, root: str, quarantine_root: str) -> None:
-    """Write bad items unchanged (all fields, plus reason) to ``{quarantine_root}/{entity}_items``."""
+    """Write bad items unchanged (all fields, plus reason) to a new folder ``{quarantine_root}/{entity}_items``."""
     for entity in ENTITIES:
-        (_bad_items(tables.envelopes(spark, root, entity), entity, True).write.mode("overwrite")
+        (_bad_items(tables.envelopes(spark, root, entity), entity, True).write
          .partitionBy("tag").parquet(f"{quarantine_root.rstrip('/')}/{entity}_items"))
 
 
@@ -280,7 +279,7 @@ def write_raw_envelopes(spark: SparkSession, root: str, out_root: str, max_items
         items = _numbered_items(tables.envelopes(spark, root, entity), entity, max_items)
         env = (items.groupBy("tag", "file_no")
                .agg(F.collect_list(F.struct(*ITEM_FIELDS[entity])).alias("items")))
-        (env.repartition("tag", "file_no").write.mode("overwrite").option("maxRecordsPerFile", 1)
+        (env.repartition("tag", "file_no").write.option("maxRecordsPerFile", 1)
          .option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
          .partitionBy("tag").json(f"{out_root.rstrip('/')}/{entity}"))
 

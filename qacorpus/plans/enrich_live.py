@@ -175,7 +175,7 @@ def enrich_with_client(sources: DataFrame, output_root: str, client_factory: Cal
         _enrich_partition(client_factory, prompt, model, temperature, retry, output_root, body_root),
         OUTCOME_SCHEMA)
     outcomes_path = outcomes_path or scratch_path(spark, "enrich-outcomes")
-    outcomes.write.mode("overwrite").parquet(outcomes_path)
+    outcomes.write.parquet(outcomes_path)
     return spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes_path)
 
 

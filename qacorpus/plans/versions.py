@@ -149,14 +149,14 @@ def merge_history_into(spark: SparkSession, history_path: str, batch_copies: Dat
     Writing each merged version (instead of chaining merges in one plan) keeps the
     plan of every merge the same size however many batches came before.
     """
-    merge_history_batch(spark.read.parquet(history_path), batch_copies).write.mode("overwrite").parquet(out_path)
+    merge_history_batch(spark.read.parquet(history_path), batch_copies).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
 def upsert_current_into(spark: SparkSession, current_path: str, batch: DataFrame, id_field: str,
                         out_path: str) -> DataFrame:
     """Upsert a batch into the current-state table at ``current_path``, writing the result to ``out_path``."""
-    upsert_current(spark.read.parquet(current_path), batch, id_field).write.mode("overwrite").parquet(out_path)
+    upsert_current(spark.read.parquet(current_path), batch, id_field).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.functions.keys import document_key
@@ -188,14 +188,31 @@ DOCUMENT_TABLE_SCHEMA = ("question_id BIGINT, title STRING, question_body STRING
                          "answer_body STRING, tag STRING")
 
 
-def write_tag_partitions(docs: DataFrame, table_root: str) -> None:
+def write_tag_partitions(docs: DataFrame, table_root: str, processed_tags: list[str] | None = None) -> None:
     """Write documents as a Parquet table partitioned by tag, replacing only the tags present.
 
     Dynamic partition overwrite: partitions of tags absent from ``docs`` (not run,
-    or failed in this run) stay as they were.
+    or failed in this run) stay as they were. Tags in ``processed_tags`` that
+    produced no rows get an empty partition, since the run replaced them with
+    nothing. Which tags were written is observed during the write itself.
     """
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    seen = Observation("written_tags")
+    observed = docs.observe(seen, F.collect_set("tag").alias("tags"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tag").parquet(table_root))
+    written = set(seen.get["tags"] or [])
+    empty = docs.sparkSession.createDataFrame([], docs.drop("tag").schema)
+    for tag in sorted(set(processed_tags or []) - written):
+        empty.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/tag={partition_path_value(tag)}")
+
+
+# Characters Spark escapes in partition folder names (as %XX), besides control characters.
+_PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_path_value(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if c in _PATH_SPECIAL or ord(c) < 0x20 else c for c in value)
 
 
 def read_tag_partitions(spark: SparkSession, table_root: str) -> DataFrame:
@@ -215,7 +232,11 @@ def clean_tag_partition_table(spark: SparkSession, root: str, tags: Tags = DEFAU
     """
     table_root = table_root or scratch_path(spark, "clean-tag-table")
     for run_tags in (ALL_TAGS_WORD, tags):
-        write_tag_partitions(clean_tag_documents(spark, root, run_tags, user).drop("key"), table_root)
+        chosen = resolve_tags(tables.topic_tags(spark, root), run_tags)
+        failed = {r.tag for r in failed_tags(only_tags(tables.question_pages(spark, root), chosen),
+                                             only_tags(tables.answer_pages(spark, root), chosen)).collect()}
+        processed = [t for t in (chosen or []) if t not in failed]
+        write_tag_partitions(clean_tag_documents(spark, root, run_tags, user).drop("key"), table_root, processed)
     return read_tag_partitions(spark, table_root)
 
 

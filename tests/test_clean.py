@@ -115,3 +115,20 @@ def test_partition_table_replaces_only_run_tags(spark, sf0001):
     assert sorted(again.collect()) == full
     want = clean.clean_tag_documents(spark, sf0001).drop("key")
     assert full == sorted(want.select(*columns).collect())
+
+
+def test_processed_tag_without_documents_gets_an_empty_partition(spark):
+    import os
+    import tempfile
+    # Made-up document rows; one tag name needs escaping in folder names.
+    schema = "question_id bigint, title string, question_body string, answer_id bigint, answer_body string, tag string"
+    first = spark.createDataFrame([(1, "t", "q", 10, "a", "keep"), (2, "t", "q", 20, "a", "gone"),
+                                   (3, "t", "q", 30, "a", "odd/na=me")], schema)
+    table = tempfile.mkdtemp(prefix="table-") + "/docs"
+    clean.write_tag_partitions(first, table)
+    folders = sorted(d for d in os.listdir(table) if d.startswith("tag="))
+    assert folders == sorted(["tag=keep", "tag=gone", f"tag={clean.partition_path_value('odd/na=me')}"])
+    second = spark.createDataFrame([(4, "t", "q", 40, "a", "keep")], schema)
+    clean.write_tag_partitions(second, table, processed_tags=["keep", "gone", "odd/na=me"])
+    got = sorted((r.tag, r.question_id) for r in clean.read_tag_partitions(spark, table).collect())
+    assert got == [("keep", 4)]

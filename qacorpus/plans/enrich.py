@@ -153,7 +153,13 @@ def run_until_settled(spark: SparkSession, root: str, store_root: str, suffix: s
     written = {"files": 0, "bytes": 0}
     store = tables.store_objects(spark, root).select("key", "body")
     calls = unique_calls(tables.model_replies(spark, root))
-    runs = [r[0] for r in calls.select("run_id").distinct().orderBy("run_id").collect()]
+    # Runs in order, up to the last one that settles a key: after it the pending set
+    # no longer shrinks, so later runs would write nothing.
+    last_ok = settled.agg(F.max("ok_run")).first()[0]
+    if last_ok is None:
+        return written
+    runs = [r[0] for r in calls.select("run_id").filter(F.col("run_id") <= last_ok).distinct()
+            .orderBy("run_id").collect()]
     for run in runs:
         keys = settled.filter(F.col("ok_run") == run).select("key")
         pending = pending_sources(store, suffix).join(keys, "key", "left_semi")

@@ -103,7 +103,7 @@ def call_with_retry(client: ChatClient, messages: list[dict], model: str, temper
 
 def _enrich_partition(client_factory, prompt, model, temperature, retry, output_root, body_root):
     def run(frames):
-        client = client_factory()
+        client = None  # built on the first document that needs a call, so idle tasks open no client
         filesystem, base = _filesystem(output_root)
         body_fs = _filesystem(body_root) if body_root else None
         for pdf in frames:
@@ -129,6 +129,7 @@ def _enrich_partition(client_factory, prompt, model, temperature, retry, output_
                 if not ok_source:
                     out.append((key, okey, "failed", 0, "bad_source", None))
                     continue
+                client = client or client_factory()
                 reply, attempts, error = call_with_retry(
                     client, messages_for(prompt, json.dumps(document)), model, temperature, retry)
                 if error is not None:

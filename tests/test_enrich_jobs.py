@@ -119,3 +119,13 @@ def test_request_messages_hold_the_whole_document(spark, sf0001):
     bodies = {r.key: r.body for r in tables.store_objects(spark, sf0001).collect()}
     for r in got.collect():
         assert json.loads(r.c) == json.loads(bodies[r.key])
+
+
+def test_nothing_pending_opens_no_client(spark):
+    # Made-up store where every source already has its output.
+    store = spark.createDataFrame([("t/a.json", "{}"), ("t/a_better_response.json", "{}")], "key string, body string")
+
+    def refuse():
+        raise AssertionError("no client may be built when nothing is pending")
+    out = tempfile.mkdtemp(prefix="idle-")
+    assert enrich_live.enrich_store(spark, store, out, refuse).count() == 0

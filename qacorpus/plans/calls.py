@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from qacorpus.functions.json_values import reply_info
 from qacorpus.functions.time import utc_hour
 from qacorpus.operators.calls import final_calls, is_exhausted, unique_calls, with_call_status
+from qacorpus.operators.numbering import previous_values
 from qacorpus.sources import tables
 
 
@@ -75,6 +76,21 @@ def enrich_cost_per_document(spark: SparkSession, root: str) -> DataFrame:
         F.min("called_at").alias("first_call"), F.max("called_at").alias("last_call"))
 
 
+def retry_wait_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and attempt number (2 and up): how long keys waited since their previous attempt.
+
+    The wait is the gap in call time between consecutive attempts of a key in a
+    run, in seconds; the profile shows whether retries back off as configured.
+    """
+    c = _calls(spark, root).select("run_id", "key", "attempt", "call_id", "called_at")
+    prev = previous_values(c, ["run_id", "key"], ["attempt", "call_id"], ["called_at"])
+    wait = (F.unix_micros("called_at") - F.unix_micros("prev_called_at")) / F.lit(1_000_000.0)
+    waits = prev.filter(F.col("prev_called_at").isNotNull()).withColumn("wait_s", wait)
+    return waits.groupBy("run_id", "attempt").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.min("wait_s").alias("min_wait_s"),
+        F.avg("wait_s").alias("avg_wait_s"), F.max("wait_s").alias("max_wait_s"))
+
+
 # Check SQL (DuckDB) for the reports that do not parse replies.
 _UNIQUE_CALLS_SQL = "SELECT DISTINCT ON (call_id) * FROM model_replies"
 
@@ -109,3 +125,13 @@ SELECT key, count(DISTINCT run_id) AS n_runs, count(*) AS n_calls, count(*) FILT
        max(called_at) AS last_call
 FROM ({_UNIQUE_CALLS_SQL}) GROUP BY key
 """
+
+RETRY_WAIT_PROFILE_SQL = f"""
+WITH c AS (SELECT run_id, key, attempt, called_at,
+                  lag(called_at) OVER (PARTITION BY run_id, key ORDER BY attempt, call_id) AS prev
+           FROM ({_UNIQUE_CALLS_SQL})),
+w AS (SELECT run_id, attempt, (epoch_us(called_at) - epoch_us(prev)) / 1000000.0 AS wait_s FROM c WHERE prev IS NOT NULL)
+SELECT run_id, attempt, count(*) AS n_keys, min(wait_s) AS min_wait_s, avg(wait_s) AS avg_wait_s,
+       max(wait_s) AS max_wait_s
+FROM w GROUP BY run_id, attempt
+"""

@@ -20,6 +20,7 @@ SQL_CASES = [
     (calls, "call_outcomes_by_hour", calls.CALL_OUTCOMES_BY_HOUR_SQL),
     (calls, "token_usage_by_run", calls.TOKEN_USAGE_BY_RUN_SQL),
     (calls, "enrich_cost_per_document", calls.ENRICH_COST_PER_DOCUMENT_SQL),
+    (calls, "retry_wait_profile", calls.RETRY_WAIT_PROFILE_SQL),
 ]
 
 

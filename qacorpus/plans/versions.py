@@ -160,6 +160,40 @@ def upsert_current_into(spark: SparkSession, current_path: str, batch: DataFrame
     return spark.read.parquet(out_path)
 
 
+def tag_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag and UTC day of fetch: questions first seen, questions re-fetched with changed
+    content, and answers first seen, to watch how fresh each tag's crawl is.
+
+    A question changes on a day when one of its copies that day differs from the
+    copy before it in the same tag (title, body, score or last activity). One row
+    per tag and day with an envelope fetched without error.
+    """
+    from qacorpus.functions.time import utc_date
+    q = flatten_items(tables.question_pages(spark, root), "questions", ["question_id", *VERSIONED_FIELDS])
+    q = q.filter(F.col("question_id").isNotNull())
+    first_q = (q.groupBy("tag", "question_id").agg(F.min("fetched_at").alias("_first"))
+               .groupBy("tag", utc_date("_first").alias("day")).agg(F.count(F.lit(1)).alias("new_questions")))
+    prev = previous_values(q, ["tag", "question_id"], ["fetched_at", "page_id", "position"],
+                           [*VERSIONED_FIELDS, "fetched_at"], prefix="_prev_")
+    differs = F.greatest(*[~F.col(f).eqNullSafe(F.col(f"_prev_{f}")) for f in VERSIONED_FIELDS])
+    changed = (prev.filter(F.col("_prev_fetched_at").isNotNull() & differs)
+               .select("tag", "question_id", utc_date("fetched_at").alias("day")).distinct()
+               .groupBy("tag", "day").agg(F.count(F.lit(1)).alias("changed_questions")))
+    a = flatten_items(tables.answer_pages(spark, root), "answers", ["answer_id"])
+    first_a = (a.filter(F.col("answer_id").isNotNull()).groupBy("tag", "answer_id")
+               .agg(F.min("fetched_at").alias("_first"))
+               .groupBy("tag", utc_date("_first").alias("day")).agg(F.count(F.lit(1)).alias("new_answers")))
+    days = (tables.question_pages(spark, root).select("tag", "fetched_at", "error_id")
+            .unionByName(tables.answer_pages(spark, root).select("tag", "fetched_at", "error_id"))
+            .filter(F.col("error_id").isNull()).select("tag", utc_date("fetched_at").alias("day")).distinct())
+    names = ["new_questions", "changed_questions", "new_answers"]
+    combined = days
+    for m in (first_q, changed, first_a):
+        combined = combined.unionByName(m, allowMissingColumns=True)
+    return combined.groupBy("tag", "day").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
 def default_since(envelopes: list[DataFrame], days: int = DEFAULT_LOOKBACK_DAYS) -> datetime:
     """``days`` before the latest fetch: the default window of an incremental run."""
     latest = None
@@ -238,3 +272,24 @@ WHERE b.question_id IS NULL
 
 CHANGED_QUESTIONS_SINCE_SQL = changed_questions_since_sql(
     f"SELECT max(fetched_at) - INTERVAL {DEFAULT_LOOKBACK_DAYS} DAY FROM question_pages")
+
+TAG_DRIFT_REPORT_SQL = f"""
+WITH q AS (SELECT * FROM ({QUESTION_ITEMS}) WHERE question_id IS NOT NULL),
+a AS (SELECT * FROM ({ANSWER_ITEMS}) WHERE answer_id IS NOT NULL),
+days AS (SELECT DISTINCT tag, CAST(timezone('UTC', fetched_at) AS DATE) AS day FROM
+         (SELECT tag, fetched_at FROM question_pages WHERE error_id IS NULL
+          UNION ALL SELECT tag, fetched_at FROM answer_pages WHERE error_id IS NULL)),
+fq AS (SELECT tag, CAST(timezone('UTC', min(fetched_at)) AS DATE) AS day FROM q GROUP BY tag, question_id),
+fa AS (SELECT tag, CAST(timezone('UTC', min(fetched_at)) AS DATE) AS day FROM a GROUP BY tag, answer_id),
+l AS (SELECT *, lag(fetched_at) OVER w AS pf,
+             (title, body, score, last_activity_date) IS DISTINCT FROM
+             (lag(title) OVER w, lag(body) OVER w, lag(score) OVER w, lag(last_activity_date) OVER w) AS differs
+      FROM q WINDOW w AS (PARTITION BY tag, question_id ORDER BY fetched_at, page_id, position)),
+ch AS (SELECT DISTINCT tag, question_id, CAST(timezone('UTC', fetched_at) AS DATE) AS day FROM l
+       WHERE pf IS NOT NULL AND differs)
+SELECT d.tag, d.day,
+       (SELECT count(*) FROM fq WHERE fq.tag = d.tag AND fq.day = d.day) AS new_questions,
+       (SELECT count(*) FROM ch WHERE ch.tag = d.tag AND ch.day = d.day) AS changed_questions,
+       (SELECT count(*) FROM fa WHERE fa.tag = d.tag AND fa.day = d.day) AS new_answers
+FROM days d
+"""

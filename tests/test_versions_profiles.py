@@ -13,6 +13,7 @@ CASES = [
     (versions, "latest_answer_versions", versions.LATEST_ANSWER_VERSIONS_SQL),
     (versions, "merge_question_history", versions.MERGE_QUESTION_HISTORY_SQL),
     (versions, "answer_edit_history", versions.ANSWER_EDIT_HISTORY_SQL),
+    (versions, "tag_drift_report", versions.TAG_DRIFT_REPORT_SQL),
     (versions, "changed_questions_since", versions.CHANGED_QUESTIONS_SINCE_SQL),
     (profiles, "tag_coverage_report", profiles.TAG_COVERAGE_REPORT_SQL),
     (profiles, "answers_per_question_histogram", profiles.ANSWERS_PER_QUESTION_HISTOGRAM_SQL),

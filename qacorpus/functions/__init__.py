@@ -1,0 +1 @@
+"""Column expressions: store keys, UTC time buckets, text features, JSON rules, chat requests."""

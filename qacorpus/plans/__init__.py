@@ -1,0 +1 @@
+"""The jobs and reports, one function per query."""

@@ -1,0 +1 @@
+"""Writers of one JSON file per document."""

@@ -1,0 +1 @@
+"""Readers of the landed tables, JSON envelope files and document-store folders."""

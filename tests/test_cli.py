@@ -15,3 +15,16 @@ def test_clean_and_report_commands(spark, sf0001):
     cli.main(["report", "tag_coverage_report", "--input", sf0001, "--output", f"{out}/coverage"])
     saved = spark.read.parquet(f"{out}/coverage")
     assert sorted(saved.collect()) == sorted(profiles.tag_coverage_report(spark, sf0001).collect())
+
+
+def test_land_quarantine_and_enrich_commands(spark, sf0001):
+    import json
+    out = tempfile.mkdtemp(prefix="cli-more-")
+    cli.main(["land", "--input", sf0001, "--output", f"{out}/landed", "--max-items", "50"])
+    files = [os.path.join(d, f) for d, _, fs in os.walk(f"{out}/landed") for f in fs if f.endswith(".json")]
+    assert files and all(1 <= len(json.load(open(p))["items"]) <= 50 for p in files)
+    cli.main(["quarantine", "--input", sf0001, "--output", f"{out}/quarantine"])
+    assert os.path.isdir(f"{out}/quarantine/questions")
+    result = cli.main(["enrich", "--input", sf0001, "--store", f"{out}/store"])
+    written = [os.path.join(d, f) for d, _, fs in os.walk(f"{out}/store") for f in fs]
+    assert result["files"] == len(written)

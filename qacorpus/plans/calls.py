@@ -84,11 +84,16 @@ def retry_wait_profile(spark: SparkSession, root: str) -> DataFrame:
     """
     c = _calls(spark, root).select("run_id", "key", "attempt", "call_id", "called_at")
     prev = previous_values(c, ["run_id", "key"], ["attempt", "call_id"], ["called_at"])
-    wait = (F.unix_micros("called_at") - F.unix_micros("prev_called_at")) / F.lit(1_000_000.0)
-    waits = prev.filter(F.col("prev_called_at").isNotNull()).withColumn("wait_s", wait)
-    return waits.groupBy("run_id", "attempt").agg(
-        F.count(F.lit(1)).alias("n_keys"), F.min("wait_s").alias("min_wait_s"),
-        F.avg("wait_s").alias("avg_wait_s"), F.max("wait_s").alias("max_wait_s"))
+    # Waits in whole microseconds: sums are exact, so the average does not depend on
+    # the order rows are added in.
+    wait_us = F.unix_micros("called_at") - F.unix_micros("prev_called_at")
+    waits = prev.filter(F.col("prev_called_at").isNotNull()).withColumn("wait_us", wait_us)
+    g = waits.groupBy("run_id", "attempt").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.min("wait_us").alias("_min"), F.sum("wait_us").alias("_sum"),
+        F.max("wait_us").alias("_max"))
+    us = F.lit(1e6)
+    return g.select("run_id", "attempt", "n_keys", (F.col("_min") / us).alias("min_wait_s"),
+                    (F.col("_sum") / F.col("n_keys") / us).alias("avg_wait_s"), (F.col("_max") / us).alias("max_wait_s"))
 
 
 # Check SQL (DuckDB) for the reports that do not parse replies.
@@ -130,8 +135,8 @@ RETRY_WAIT_PROFILE_SQL = f"""
 WITH c AS (SELECT run_id, key, attempt, called_at,
                   lag(called_at) OVER (PARTITION BY run_id, key ORDER BY attempt, call_id) AS prev
            FROM ({_UNIQUE_CALLS_SQL})),
-w AS (SELECT run_id, attempt, (epoch_us(called_at) - epoch_us(prev)) / 1000000.0 AS wait_s FROM c WHERE prev IS NOT NULL)
-SELECT run_id, attempt, count(*) AS n_keys, min(wait_s) AS min_wait_s, avg(wait_s) AS avg_wait_s,
-       max(wait_s) AS max_wait_s
+w AS (SELECT run_id, attempt, epoch_us(called_at) - epoch_us(prev) AS wait_us FROM c WHERE prev IS NOT NULL)
+SELECT run_id, attempt, count(*) AS n_keys, min(wait_us) / 1e6 AS min_wait_s,
+       CAST(sum(wait_us) AS DOUBLE) / count(*) / 1e6 AS avg_wait_s, max(wait_us) / 1e6 AS max_wait_s
 FROM w GROUP BY run_id, attempt
 """

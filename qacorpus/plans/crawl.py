@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qacorpus.functions.time import utc_date, whole_seconds_between
-from qacorpus.operators.items import (ID_FIELD, crawl_name, flatten_items, is_error_envelope,
+from qacorpus.operators.items import (ID_FIELD, ITEM_FIELDS, crawl_name, flatten_items, is_error_envelope,
                                       items_missing, latest_copies)
 from qacorpus.operators.numbering import buckets_for, dense_index, prefix_sum, previous_values
 from qacorpus.operators.tags import only_tags, resolve_tags
@@ -82,7 +82,6 @@ def quarantine_error_envelopes(spark: SparkSession, root: str, quarantine_root:
 
 def _bad_items(env: DataFrame, entity: str, all_fields: bool) -> DataFrame:
     fields = ["question_id", "body"] if entity == "questions" else ["answer_id", "question_id", "body"]
-    from qacorpus.operators.items import ITEM_FIELDS
     items = flatten_items(env, entity, ITEM_FIELDS[entity] if all_fields else fields)
     reason = F.concat_ws(",", *[F.when(F.col(f).isNull(), F.lit(f)) for f in
                                 ("question_id", "answer_id", "body") if f in fields])
@@ -274,7 +273,6 @@ def write_raw_envelopes(spark: SparkSession, root: str, out_root: str, max_items
     Every file holds one envelope ``{"file_no": n, "items": [...]}`` of at most
     ``max_items`` unchanged items, which the clean job's envelope reader accepts.
     """
-    from qacorpus.operators.items import ITEM_FIELDS
     for entity in ENTITIES:
         items = _numbered_items(tables.envelopes(spark, root, entity), entity, max_items)
         env = (items.groupBy("tag", "file_no")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.functions.text import has_entity, has_non_ascii
-from qacorpus.operators.items import flatten_items, latest_copies
+from qacorpus.operators.items import flatten_items, is_error_envelope, latest_copies
 from qacorpus.operators.topk import top_k_per_group
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS
 from qacorpus.sources import tables
@@ -44,7 +44,6 @@ def tag_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     ]
     errors = []
     for entity in ("questions", "answers"):
-        from qacorpus.operators.items import is_error_envelope
         env = tables.envelopes(spark, root, entity)
         errors.append(env.select("tag", F.when(is_error_envelope(entity), 1).otherwise(0).alias("error_envelopes")))
     metrics.append(errors[0].unionByName(errors[1]).groupBy("tag").agg(F.sum("error_envelopes").alias("error_envelopes")))

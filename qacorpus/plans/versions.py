@@ -8,12 +8,12 @@ new or changed after a point in time.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qacorpus.functions.time import utc_timestamp
+from qacorpus.functions.time import utc_date, utc_timestamp
 from qacorpus.operators.items import ANSWER_FIELDS, QUESTION_FIELDS, flatten_items
 from qacorpus.operators.numbering import prefix_sum, previous_values
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS
@@ -168,7 +168,6 @@ def tag_drift_report(spark: SparkSession, root: str) -> DataFrame:
     copy before it in the same tag (title, body, score or last activity). One row
     per tag and day with an envelope fetched without error.
     """
-    from qacorpus.functions.time import utc_date
     q = flatten_items(tables.question_pages(spark, root), "questions", ["question_id", *VERSIONED_FIELDS])
     q = q.filter(F.col("question_id").isNotNull())
     first_q = (q.groupBy("tag", "question_id").agg(F.min("fetched_at").alias("_first"))
@@ -200,7 +199,6 @@ def default_since(envelopes: list[DataFrame], days: int = DEFAULT_LOOKBACK_DAYS)
     for env in envelopes:
         v = env.agg(F.max("fetched_at")).first()[0]
         latest = v if latest is None or (v is not None and v > latest) else latest
-    from datetime import timedelta
     return (latest or datetime(1970, 1, 1)) - timedelta(days=days)
 
 

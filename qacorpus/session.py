@@ -60,20 +60,19 @@ def work_dir(spark: SparkSession) -> str:
     a cluster session without it is an error, since a machine-local folder would
     not be visible to other executors.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
-        if opt.isDefined():
-            d = opt.get()
-    if not d:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir")
+    current = context._jsc.sc().getCheckpointDir()
+    if folder:
+        if not current.isDefined():
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    if not current.isDefined():
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that need one")
-        d = tempfile.mkdtemp(prefix="qacorpus-work-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="qacorpus-work-"))
+        current = context._jsc.sc().getCheckpointDir()
+    return current.get().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +120,20 @@ def _matches(index: Index, bodies: list[bytes]) -> list[tuple[int, int, int, boo
     return [(d, index.items[i], w, e) for (d, i), (w, e) in sorted(found.items())]
 
 
+def indexes(benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_items: int = BLOCK_ITEMS) -> Iterator[Index]:
+    """Read the items of a benchmark in blocks of ``block_items`` and index each block."""
+    items = benchmark.where("length(text) > 0").select(F.col("item_id").cast("long"), "text").distinct()
+    rows = items.sort("item_id", "text").toLocalIterator()
+    while block := [(r[0], r[1]) for r in islice(rows, block_items)]:
+        index = index_items(block, window_words)
+        if len(index.hashes):
+            yield index
+
+
+def _bodies(column: pa.Array) -> list[bytes]:
+    return [(t or "").encode() for t in column.to_pylist()]
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
                            block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Pairs of documents and benchmark items that share a template window with consistent slots.
@@ -127,35 +144,42 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window_words:
     the replaced values agree one to one, which holds for an item with new numbers and
     names but not for chance likeness. Returns doc_id, item_id, n_windows and is_exact
     (no value was replaced), one row per pair and input row; clean documents have no
-    row. Null and empty texts match nothing. Items are read in blocks of
-    ``block_items``, each block being matched against all documents.
+    row. Null and empty texts match nothing. Each block of ``block_items`` items is
+    matched against all documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, n_windows long, is_exact boolean"
-    out = docs.sparkSession.createDataFrame([], schema)
-    items = benchmark.where("length(text) > 0").select(F.col("item_id").cast("long"), "text").distinct()
-    block: list[tuple[int, str | None]] = []
-    for r in items.sort("item_id", "text").toLocalIterator():
-        block.append((r[0], r[1]))
-        if len(block) == block_items:
-            out, block = out.union(_search(docs, index_items(block, window_words), schema)), []
-    return out.union(_search(docs, index_items(block, window_words), schema)) if block else out
-
-
-def _search(docs: DataFrame, index: Index, schema: str) -> DataFrame:
-    if not len(index.hashes):
-        return docs.sparkSession.createDataFrame([], schema)
-
-    def search(rows):
-        for b in rows:
-            ids, bodies = b["doc_id"].to_pylist(), [(t or "").encode() for t in b["text"].to_pylist()]
-            found = [(ids[x + d], i, w, e) for x, y in batches(bodies) for d, i, w, e in _matches(index, bodies[x:y])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f[k] for f in found], kind)
-                 for k, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.bool_()))],
-                names=["doc_id", "item_id", "n_windows", "is_exact"])
-
-    return docs.mapInArrow(search, schema)
+
+    def search(index: Index) -> DataFrame:
+        def find(rows):
+            for b in rows:
+                ids, bodies = b["doc_id"].to_pylist(), _bodies(b["text"])
+                found = [(ids[x + d], i, w, e) for x, y in batches(bodies) for d, i, w, e in _matches(index, bodies[x:y])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f[k] for f in found], kind)
+                     for k, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.bool_()))],
+                    names=["doc_id", "item_id", "n_windows", "is_exact"])
+
+        return docs.mapInArrow(find, schema)
+
+    found = map(search, indexes(benchmark, window_words, block_items))
+    return reduce(DataFrame.union, found, docs.sparkSession.createDataFrame([], schema))
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+                         block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``docs`` with all its columns, without the rows that ``contaminated_documents`` would report."""
+    def drop(index: Index) -> Callable[[DataFrame], DataFrame]:
+        def keep(rows):
+            for b in rows:
+                bodies = _bodies(b["text"])
+                clean = np.ones(len(bodies), bool)
+                clean[[x + d for x, y in batches(bodies) for d, *_ in _matches(index, bodies[x:y])]] = False
+                yield b.filter(pa.array(clean))
+
+        return lambda df: df.mapInArrow(keep, df.schema)
+
+    return reduce(DataFrame.transform, map(drop, indexes(benchmark, window_words, block_items)), docs)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

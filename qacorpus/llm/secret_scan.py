@@ -76,9 +76,9 @@ def trigram_query(pattern: str) -> list[set[str]]:
 
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: a row (trigram, doc_id) for each of ``trigrams`` that a document holds."""
-    text = F.lower("text")
-    held = F.array(*(F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams))
-    return docs.select("doc_id", F.explode(F.array_compact(held)).alias("trigram"))
+    held = F.array(*(F.when(F.contains(F.col("folded"), F.lit(t)), F.lit(t)) for t in trigrams))
+    return docs.select("doc_id", F.lower("text").alias("folded")).select(
+        "doc_id", F.explode(F.array_compact(held)).alias("trigram"))
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -87,7 +87,8 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     if not terms:
         return docs.select("doc_id", F.array().cast("array<string>").alias(CANDIDATE)).limit(0)
     # The queries are a few dozen rows that follow from the rules alone.
-    queries = docs.sparkSession.createDataFrame(terms, "kind string, way int, trigram string, needed int")
+    row = lambda *term: F.struct(*(F.lit(v).alias(n) for v, n in zip(term, ("kind", "way", "trigram", "needed"), strict=True)))
+    queries = docs.sparkSession.range(1).select(F.inline(F.array(*(row(*t) for t in terms))))
     postings = trigram_postings(docs, sorted({t for _, _, t, _ in terms}))
     met = postings.join(F.broadcast(queries), "trigram").groupBy("doc_id", "kind", "way").agg(
         (F.count_distinct("trigram") == F.first("needed")).alias("met"))

@@ -59,9 +59,9 @@ def unpack(table: pa.Table) -> list[bytes]:
     return [read(b) for b in table["body"].to_pylist()]
 
 
-def n_ranges(n_keys: float) -> int:
-    """How many ranges keep a range near ``KEYS_PER_RANGE`` keys."""
-    return max(1, math.ceil(n_keys / KEYS_PER_RANGE))
+def n_ranges(n_keys: float, keys_per_range: int = KEYS_PER_RANGE) -> int:
+    """How many ranges keep a range near ``keys_per_range`` keys."""
+    return max(1, math.ceil(n_keys / keys_per_range))
 
 
 def range_slices(keys: np.ndarray, ranges: int) -> list[tuple[int, slice]]:

@@ -95,7 +95,7 @@ def _range_ends(docs: DataFrame, chunk_bytes: int) -> list[int]:
     if last is None:
         return []
     ranges = max(1, math.ceil((size or 0) / chunk_bytes))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < 32 * ranges).select("doc_id").distinct()
+    drawn = docs.where(F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(n)) < 32 * ranges)).select("doc_id").distinct()
     ids = sorted(r[0] for r in drawn.toLocalIterator())
     return sorted({*(ids[len(ids) * k // ranges] for k in range(1, ranges) if ids), last})
 

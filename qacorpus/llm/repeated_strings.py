@@ -24,6 +24,7 @@ from qacorpus.llm.words import BYTE_CODES, batches, prefix_sums, range_hashes
 from qacorpus.sources.tables import read_table
 
 MIN_BYTES = 400
+ANCHORS_PER_RANGE = 100_000
 ANSWER = "chunk int, keys binary, before binary, after binary"
 
 
@@ -287,7 +288,7 @@ def cut_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, chunk_byte
     """
     shape = Shape(min_bytes)
     chunks = chunk_texts(docs, chunk_bytes)
-    ranges = n_ranges(3 * chunks.text_bytes / shape.window)
+    ranges = n_ranges(2 * chunks.text_bytes / shape.window, ANCHORS_PER_RANGE)
     sent = chunks.texts.groupBy("chunk").applyInArrow(
         lambda t: _send_anchors(t, shape, ranges), "range int, chunk int, grams binary, around binary, many binary")
     judged = sent.groupBy("range").applyInArrow(_judge_anchors, "chunk int, keys binary, verdicts binary").repartition("chunk")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+import re
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
-from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|[" + SPACE
                      + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
+# A space with white space on both sides, or with white space before it at the end of a text.
+INNER_SPACE = re.compile("[" + SPACE + "] (?:[" + SPACE + r"]|\Z)")
 WORDS_PER_RANGE = 200_000
 BYTES_PER_DISTINCT_WORD = 40
 
@@ -57,39 +61,50 @@ def pieces(path: str) -> list[bytes]:
     return [known.get(i, b"") for i in range(max(known) + 1)]
 
 
-def _splitter(path: str) -> Callable[[str], list[str]]:
-    """Cut a text into words; special tokens of the vocabulary stay whole."""
-    special = [t.content for t in _load(path).get_added_tokens_decoder().values()]
-    if not special:
-        return WORD.findall
-    cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
+class Splitter:
+    """Cuts texts into words that BPE encodes alike on their own and in the text.
 
-    def split(text: str) -> list[str]:
-        if not any(s in text for s in special):
+    The vocabulary's pattern never joins a space to what comes before it, so most texts
+    can be cut at every space, signs staying with their words. Only a space inside a
+    run of white space, or before a special token, needs the pattern itself.
+    """
+
+    def __init__(self, path: str) -> None:
+        special = sorted((t.content for t in _load(path).get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.plain = special
+
+    def __call__(self, text: str) -> list[str]:
+        if self.special and any(s in text for s in self.plain):
+            return [w for k, part in enumerate(self.special.split(text)) for w in ([part] if k % 2 else WORD.findall(part))]
+        if INNER_SPACE.search(text):
             return WORD.findall(text)
-        return [w for k, part in enumerate(cut.split(text)) for w in ([part] if k % 2 else WORD.findall(part))]
+        first, *rest = text.split(" ")
+        return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
 
-    return split
 
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
 
-def _range_of(word: bytes, ranges: int) -> int:
-    return int.from_bytes(sha256(word).digest()[:4], "little") % ranges if ranges > 1 else 0
+    def __missing__(self, key: str) -> int:
+        self[key] = n = len(self)
+        return n
 
 
-def _distinct(table: pa.Table, path: str, ranges: int) -> list[list[str]]:
-    """The distinct words of a chunk, sorted, by the range that encodes them."""
-    split, words = _splitter(path), set()
-    for body in unpack(table):
-        words.update(split(body.decode()))
+def _by_range(words: Iterable[str], ranges: int) -> list[list[str]]:
+    """Distinct words, sorted, by the range that encodes them."""
     out: list[list[str]] = [[] for _ in range(ranges)]
     for w in sorted(words):
-        out[_range_of(w.encode(), ranges)].append(w)
+        out[crc32(w.encode()) % ranges].append(w)
     return out
 
 
 def _send(table: pa.Table, path: str, ranges: int) -> pa.Table:
     pack = zstandard.ZstdCompressor(level=3).compress
-    rows = [(r, pack(json.dumps(w, ensure_ascii=False).encode())) for r, w in enumerate(_distinct(table, path, ranges)) if w]
+    split, words = Splitter(path), set()
+    for body in unpack(table):
+        words.update(split(body.decode()))
+    rows = [(r, pack(json.dumps(w, ensure_ascii=False).encode())) for r, w in enumerate(_by_range(words, ranges)) if w]
     return pa.table({"range": pa.array([r for r, _ in rows], pa.int32()),
                      "chunk": pa.array([table["chunk"][0].as_py()] * len(rows), pa.int32()),
                      "words": pa.array([w for _, w in rows], pa.binary())})
@@ -115,22 +130,22 @@ def _encode(table: pa.Table, path: str) -> pa.Table:
 
 def _join_ids(table: pa.Table, answers: pa.Table, path: str, ranges: int) -> pa.Table:
     """Put the ids of every word in its place, and decode them again through the pieces of the vocabulary."""
-    read, known = zstandard.ZstdDecompressor().decompress, {}
+    read, split, number = zstandard.ZstdDecompressor().decompress, Splitter(path), Numbers()
+    texts = [array("I", map(number.__getitem__, split(body.decode()))) for body in unpack(table)]
     answer = dict(zip(answers["range"].to_pylist(), answers["ids"].to_pylist(), strict=True))
-    for r, words in enumerate(_distinct(table, path, ranges) if table.num_rows else []):
+    piece, ids_of, text_of = pieces(path), [b""] * len(number), [b""] * len(number)
+    for r, words in enumerate(_by_range(number, ranges)):
         if words:
-            data = np.frombuffer(read(answer.pop(r)), np.uint32)
-            ends = 4 * np.cumsum(data[: len(words)], dtype=np.int64)
-            ids = data[len(words):].tobytes()
-            known.update(zip(words, (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)),
-                             strict=True))
-    split, piece = _splitter(path), pieces(path)
-    all_ids, texts = [], []
-    for body in unpack(table):
-        ids = b"".join(map(known.__getitem__, split(body.decode())))
-        all_ids.append(ids)
-        texts.append(b"".join(map(piece.__getitem__, np.frombuffer(ids, np.uint32).tolist())).decode(errors="replace"))
-    return pa.table({"doc_id": table["doc_id"], "ids": pa.array(all_ids, pa.binary()), "decoded": pa.array(texts, pa.string())})
+            data = np.frombuffer(read(answer[r]), np.uint32)
+            ids, at = data[len(words):], 0
+            known = list(map(piece.__getitem__, ids.tolist()))
+            for w, n in zip(words, data[: len(words)].tolist(), strict=True):
+                k = number[w]
+                ids_of[k], text_of[k] = ids[at: at + n].tobytes(), b"".join(known[at: at + n])
+                at += n
+    all_ids = [b"".join(map(ids_of.__getitem__, t)) for t in texts]
+    decoded = [b"".join(map(text_of.__getitem__, t)).decode(errors="replace") for t in texts]
+    return pa.table({"doc_id": table["doc_id"], "ids": pa.array(all_ids, pa.binary()), "decoded": pa.array(decoded, pa.string())})
 
 
 def encode_corpus(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -8,7 +8,7 @@ masked, and what is left is encoded. All stages but the last return the columns
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.llm.contamination import without_contaminated
@@ -30,14 +30,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Of rows that repeat an id, one stays; rows without an id stay unless they are near
-    copies of a document that has one.
+    Of rows that repeat an id, one stays; rows without an id stay. The ids to act on are
+    written first, so that Spark knows their size and moves texts only if it must.
     """
-    groups = group_similar_documents(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    rank, copies = "rank_of_copy", Window.partitionBy("doc_id").orderBy("text")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").withColumn(
-        rank, F.row_number().over(copies)).where(F.col("doc_id").isNull() | (F.col(rank) == 1)).drop(rank)
+    path = scratch_path(spark, "near-copies")
+    groups = group_similar_documents(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("component_id") < F.col("doc_id")).alias("is_copy"), F.count(F.lit(1)).alias("rows"))
+    groups.where("is_copy or rows > 1").write.partitionBy("is_copy").parquet(path)
+    found = spark.read.schema("doc_id long, rows long, is_copy boolean").parquet(path)
+    repeated = found.where("not is_copy").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ pandas UDFs: one vectorised call per batch, a small per-value helper inside.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
 JSON_INFO = T.StructType([
     T.StructField("valid", T.BooleanType()),
     T.StructField("kind", T.StringType()),
@@ -61,8 +64,24 @@ def _parse(text):
         return False, None
 
 
+def _safe(text: str) -> str:
+    """Write half characters (lone surrogates) as JSON escapes: no column can hold them as they are."""
+    return HALF_CHARACTER.sub(lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def _dump(v) -> str:
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    return _safe(json.dumps(v, ensure_ascii=False, separators=(",", ":")))
+
+
+def same_value(a, b) -> bool:
+    """Whether two parsed JSON values are equal: numbers by value, true apart from 1, NaN equal to itself."""
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same_value(v, b[k]) for k, v in a.items())
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(same_value, a, b))
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a is b
+    return a == b or (a != a and b != b)
 
 
 def describe(text):
@@ -70,7 +89,7 @@ def describe(text):
     ok, v = _parse(text)
     if not ok:
         return (False, None, None, None, None)
-    keys = list(v.keys()) if isinstance(v, dict) else None
+    keys = [_safe(k) for k in v] if isinstance(v, dict) else None
     return (True, _kind(v), not v, keys, _dump(v))
 
 
@@ -111,8 +130,8 @@ def changed_fields_py(a: str, b: str):
         return None
     if isinstance(va, dict) and isinstance(vb, dict):
         keys = set(va) | set(vb)
-        return sorted(k for k in keys if k not in va or k not in vb or va[k] != vb[k])
-    return [] if va == vb else ["*"]
+        return sorted(_safe(k) for k in keys if k not in va or k not in vb or not same_value(va[k], vb[k]))
+    return [] if same_value(va, vb) else ["*"]
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -124,7 +143,7 @@ def changed_fields(a: pd.Series, b: pd.Series) -> pd.Series:
 def equal_py(a: str, b: str):
     ok_a, va = _parse(a)
     ok_b, vb = _parse(b)
-    return bool(ok_a and ok_b and va == vb)
+    return ok_a and ok_b and same_value(va, vb)
 
 
 @F.pandas_udf(T.BooleanType())

@@ -35,9 +35,11 @@ def whole_seconds_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def utc_timestamp(value) -> Column:
-    """A timestamp literal; a string without a zone is read as UTC, whatever the session zone."""
+    """A timestamp literal; a string without a zone is read as UTC, a date as its midnight."""
     if isinstance(value, str):
         text = value.strip()
+        if len(text) == 10:
+            text += "T00:00:00"
         has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
         return F.lit(text if has_zone else text + "Z").cast("timestamp")
     return F.lit(value).cast("timestamp")

@@ -57,7 +57,7 @@ def _outcomes(sources: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _run_calls(spark: SparkSession, root: str, run: int | None) -> DataFrame:
     run = run if run is not None else latest_run(spark, root)
-    return unique_calls(tables.model_replies(spark, root)).filter(F.col("run_id") == F.lit(run))
+    return unique_calls(tables.model_replies(spark, root).filter(F.col("run_id") == F.lit(run)))
 
 
 def enrich_pending_documents(spark: SparkSession, root: str, run: int | None = None,

@@ -7,8 +7,8 @@ it was made, and a call is sometimes logged twice (identical rows).
 * ``start_windowed_outcomes``: calls per 10-minute window of call time, per model
   and outcome, emitted once a window can no longer change; calls logged more than
   2 hours after they were made go to a side output instead.
-* ``start_rate_limit_sessions``: bursts of rate limiting per model as session
-  windows with a 5-minute gap.
+* ``start_rate_limited_calls``: the rate-limited calls, from which bursts of rate
+  limiting per model are formed, separated by quiet gaps of 5 minutes.
 
 The ``stream_*`` functions run a job over the log below a root as a bounded
 stream. Windows still open when the input ends are closed by one final batch
@@ -25,16 +25,11 @@ from qacorpus.operators.numbering import prefix_sum, previous_values
 from qacorpus.session import scratch_path
 from qacorpus.sources import tables
 from qacorpus.sources.schemas import MODEL_REPLY
-from qacorpus.streaming.common import (final_watermark, latest_per_key, run_to_completion, table_stream,
-                                       write_batch)
+from qacorpus.streaming.common import latest_per_key, run_to_completion, table_stream, write_batch
 
 WINDOW = "10 minutes"
 LATE_AFTER = "2 hours"
 SESSION_GAP = "5 minutes"
-# How far apart in logging time two copies of one logged call can be.
-COPY_WINDOW = "1 hour"
-# How late (in call time) a rate-limited call may be logged and still join its session.
-SESSION_LATENESS = "7 days"
 
 
 def _log_stream(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
@@ -88,11 +83,10 @@ def start_windowed_outcomes(stream: DataFrame, out_root: str, checkpoint: str) -
 
     With the log arriving in ``logged_at`` order, a counted call (logged at most
     2 hours after it was made) is never behind the 2-hour watermark, so no
-    counted call is dropped and each window is emitted once, complete.
+    counted call is dropped and each window is emitted once, complete. The side
+    output holds every late call as logged; ``late_calls`` removes repeats.
     """
-    # Copies of a call are logged together, so a watermark on logging time bounds the dedup state.
-    late = (stream.filter(is_late()).withWatermark("logged_at", COPY_WINDOW)
-            .dropDuplicatesWithinWatermark(["call_id"]).writeStream.format("parquet")
+    late = (stream.filter(is_late()).writeStream.format("parquet")
             .option("path", f"{out_root}/late_calls").option("checkpointLocation", f"{checkpoint}/late_calls")
             .trigger(availableNow=True).start())
     counted = (stream.filter(~is_late()).withWatermark("called_at", LATE_AFTER)
@@ -103,38 +97,32 @@ def start_windowed_outcomes(stream: DataFrame, out_root: str, checkpoint: str) -
     return [late, windows]
 
 
+def late_calls(spark: SparkSession, out_root: str) -> DataFrame:
+    """The calls of the side output, each once."""
+    return spark.read.schema(MODEL_REPLY).parquet(f"{out_root}/late_calls").dropDuplicates(["call_id"])
+
+
 def stream_call_outcomes_windowed(spark: SparkSession, root: str, out_root: str | None = None,
                                   checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Run the windowed call counts over the log; returns every window's counts.
 
-    Windows the stream emitted are read back; windows still open at the end of
-    the input are closed by counting their calls once in batch.
+    Windows the stream emitted, in this run or an earlier one on the same
+    checkpoint, are read back; the others are closed by counting their calls
+    once in batch.
     """
     out_root = out_root or scratch_path(spark, "call-windows")
     checkpoint = checkpoint or f"{out_root}/_checkpoints"
-    late_q, windows_q = start_windowed_outcomes(_log_stream(spark, root, max_files), out_root, checkpoint)
-    run_to_completion(late_q, windows_q)
+    run_to_completion(*start_windowed_outcomes(_log_stream(spark, root, max_files), out_root, checkpoint))
     emitted = spark.read.schema("window_start TIMESTAMP, model STRING, outcome STRING, n_calls BIGINT").parquet(
         f"{out_root}/windows")
-    wm = final_watermark(windows_q)
     calls = tables.model_replies(spark, root).filter(~is_late()).dropDuplicates(["call_id"])
-    rest = window_counts(calls)
-    if wm is not None:
-        end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")
-        rest = rest.filter(end > F.lit(wm).cast("timestamp"))
+    rest = window_counts(calls).join(emitted.select("window_start", "model", "outcome"),
+                                     ["window_start", "model", "outcome"], "left_anti")
     return emitted.unionByName(rest)
 
 
 def sessions(calls: DataFrame) -> DataFrame:
-    """Session windows of calls per model (streaming form): a gap of 5 minutes or more starts a new session."""
-    return (calls.groupBy("model", F.session_window("called_at", SESSION_GAP))
-            .agg(F.count(F.lit(1)).alias("n_calls"), F.size(F.collect_set("key")).cast("bigint").alias("n_keys"))
-            .select("model", F.col("session_window.start").alias("session_start"),
-                    F.col("session_window.end").alias("session_end"), "n_calls", "n_keys"))
-
-
-def sessions_batch(calls: DataFrame) -> DataFrame:
-    """The same sessions over a bounded table, without putting one model's calls in one task.
+    """Sessions of calls per model, without putting one model's calls in one task: a gap of 5 minutes or more starts a new one.
 
     Each call looks back at the previous call of its model (``previous_values``); a
     gap of 5 minutes or more flags a new session, a prefix sum of the flags numbers
@@ -152,35 +140,25 @@ def sessions_batch(calls: DataFrame) -> DataFrame:
         .drop("_session"))
 
 
-def start_rate_limit_sessions(stream: DataFrame, out_root: str, checkpoint: str,
-                              lateness: str = SESSION_LATENESS):
-    """Append each rate-limit session once the watermark (call time minus ``lateness``) closes it."""
-    rl = (stream.filter(F.col("outcome") == "rate_limit").withWatermark("called_at", lateness)
-          .dropDuplicatesWithinWatermark(["call_id"]))
-    return (sessions(rl).writeStream.outputMode("append").format("parquet")
-            .option("path", f"{out_root}/sessions").option("checkpointLocation", f"{checkpoint}/sessions")
-            .trigger(availableNow=True).start())
+def start_rate_limited_calls(stream: DataFrame, out_root: str, checkpoint: str):
+    """Land every rate-limited call as logged, however late; ``sessions`` are formed on reading."""
+    return (stream.filter(F.col("outcome") == "rate_limit").select("call_id", "model", "called_at", "key")
+            .writeStream.format("parquet").option("path", f"{out_root}/calls")
+            .option("checkpointLocation", f"{checkpoint}/calls").trigger(availableNow=True).start())
 
 
 def stream_rate_limit_sessions(spark: SparkSession, root: str, out_root: str | None = None,
-                               checkpoint: str | None = None, lateness: str = SESSION_LATENESS,
-                               max_files: int | None = None) -> DataFrame:
-    """Run the rate-limit sessionization over the log; returns every session.
+                               checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Bring the landed rate-limited calls up to date with the log; returns all their sessions.
 
-    Sessions still open at the end of the input are closed in batch from the
-    calls after the last emitted session of their model.
+    A call can join two sessions however late it is logged, so sessions are worked
+    out from all landed calls, repeats removed.
     """
     out_root = out_root or scratch_path(spark, "rate-limit-sessions")
     checkpoint = checkpoint or f"{out_root}/_checkpoints"
-    q = start_rate_limit_sessions(_log_stream(spark, root, max_files), out_root, checkpoint, lateness)
-    run_to_completion(q)
-    emitted = spark.read.schema("model STRING, session_start TIMESTAMP, session_end TIMESTAMP, n_calls BIGINT, "
-                                "n_keys BIGINT").parquet(f"{out_root}/sessions")
-    covered = emitted.groupBy("model").agg(F.max("session_end").alias("_covered"))
-    calls = (tables.model_replies(spark, root).filter(F.col("outcome") == "rate_limit")
-             .dropDuplicates(["call_id"]).join(covered, "model", "left")
-             .filter(F.col("_covered").isNull() | (F.col("called_at") >= F.col("_covered"))).drop("_covered"))
-    return emitted.unionByName(sessions_batch(calls))
+    run_to_completion(start_rate_limited_calls(_log_stream(spark, root, max_files), out_root, checkpoint))
+    landed = spark.read.schema("call_id BIGINT, model STRING, called_at TIMESTAMP, key STRING").parquet(f"{out_root}/calls")
+    return sessions(landed.dropDuplicates(["call_id"]))
 
 
 # Check SQL (DuckDB) for the final results.

@@ -29,7 +29,12 @@ def file_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
 
 
 def table_stream(spark: SparkSession, root: str, table: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stream over the landed table ``{root}/{table}.parquet``."""
+    """A stream over the landed table ``{root}/{table}.parquet``, a folder of part files or a single file."""
+    path = f"{root}/{table}.parquet"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(target).isDirectory():
+        return file_stream(spark, path, schema, max_files=max_files)
+    # A stream reads folders only, so a single file is picked out of its parent.
     return file_stream(spark, root, schema, glob=f"{table}.parquet", max_files=max_files)
 
 
@@ -54,10 +59,3 @@ def run_to_completion(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
-
-
-def final_watermark(q: StreamingQuery):
-    """The event-time watermark a finished query reached, as a timestamp string, or None."""
-    progress = q.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    return None if wm in (None, "1970-01-01T00:00:00.000Z") else wm

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from qacorpus.functions import json_values as jv
 from qacorpus.functions.json_values import json_equal, json_info, reply_info, strip_code_fences
 
 REPLIES = [
@@ -62,3 +63,13 @@ def test_jvm_fence_stripping(spark):
                   strip_code_fences(F.col("r"), outer_only=True).alias("outer")).first()
     assert r["all"] == '{"a": "x"}'
     assert r["outer"] == '{"a": "```x```"}'
+
+
+def test_half_characters_and_strict_equality(spark):
+    # Made-up texts with half an emoji, as cut-off replies have them.
+    half = '{"a\\ud83d":"\\ud83d"}'
+    df = spark.createDataFrame([(half, '{"x":true,"y":NaN,"z":1}', '{"x":1,"y":NaN,"z":1.0}')], "a string, b string, c string")
+    row = df.select(jv.json_info("a").alias("info"), jv.reply_info("a").alias("reply"),
+                    jv.changed_fields("b", "c").alias("changed"), jv.json_equal("b", "c").alias("equal")).first()
+    assert row.info.valid and row.info["keys"] == ["a\\ud83d"] and row.info.value == half == row.reply.result
+    assert row.changed == ["x"] and row.equal is False

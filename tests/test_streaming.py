@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from qacorpus.sources.schemas import envelope_schema
 from qacorpus.streaming import call_log, crawl_stream
@@ -80,12 +81,29 @@ def test_clean_stream_resumes_without_loss_or_duplicates(spark, root):
     assert written == {r.key for r in got.select("key").collect()}
 
 
-def test_batch_sessions_match_session_windows(spark, root):
-    from qacorpus.sources import tables
-    calls = tables.model_replies(spark, root).filter("outcome = 'rate_limit'").dropDuplicates(["call_id"])
-    a = call_log.sessions(calls).collect()
-    b = call_log.sessions_batch(calls).collect()
-    assert sorted(a) == sorted(b)
+def test_sessions_split_at_gaps_of_five_minutes(spark):
+    # Made-up calls: gaps of exactly 5 minutes and one second less.
+    rows = [(1, "m", "2026-01-01 10:00:00", "a"), (2, "m", "2026-01-01 10:05:00", "a"), (3, "m", "2026-01-01 10:09:59", "b"),
+            (4, "n", "2026-01-01 10:00:00", "a")]
+    calls = spark.createDataFrame(rows, "call_id long, model string, called_at string, key string").withColumn(
+        "called_at", F.col("called_at").cast("timestamp"))
+    got = sorted((r.model, r.session_start.minute, r.n_calls, r.n_keys) for r in call_log.sessions(calls).collect())
+    assert got == [("m", 0, 1, 1), ("m", 5, 2, 2), ("n", 0, 1, 1)]
+
+
+@pytest.mark.parametrize("mod,name,sql", CASES, ids=[c[1] for c in CASES])
+def test_streams_read_tables_of_part_files(spark, sf0001, mod, name, sql):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for table in ("question_pages", "answer_pages", "model_replies"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartitionByRange(
+            3, "logged_at" if table == "model_replies" else "fetched_at").write.parquet(f"{folder}/{table}.parquet")
+    assert_same(getattr(mod, name)(spark, folder), sf0001, sql)
+
+
+def test_a_second_run_repeats_no_window(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="windows-")
+    first = sorted(call_log.stream_call_outcomes_windowed(spark, sf0001, out_root=out).collect())
+    assert sorted(call_log.stream_call_outcomes_windowed(spark, sf0001, out_root=out).collect()) == first
 
 
 def test_first_arrivals_resume_without_repeats(spark, root):
@@ -118,6 +136,4 @@ def test_late_calls_side_output(spark, root):
     from tests.oracle import duck
     want = duck(root).execute("SELECT count(DISTINCT call_id) FROM model_replies "
                               "WHERE logged_at > called_at + INTERVAL 2 HOUR").fetchone()[0]
-    has_files = any(f.endswith(".parquet") for _, _, fs in os.walk(f"{out}/late_calls") for f in fs)
-    got = spark.read.parquet(f"{out}/late_calls").count() if has_files else 0
-    assert got == want
+    assert call_log.late_calls(spark, out).count() == want

@@ -1,6 +1,7 @@
 """Command line for the main jobs, for ``spark-submit`` or ``python -m qacorpus.cli``.
 
     clean       build documents for tags and write one JSON file per document
+    clean-files the same from JSON envelope files instead of landed tables
     incremental rewrite only the documents touched after a time
     land        write crawled items as JSON envelope files of bounded size
     quarantine  copy error envelopes and bad items to quarantine tables
@@ -18,7 +19,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from qacorpus.plans import calls, clean, crawl, enrich, profiles, store, versions
+from qacorpus.plans import calls, clean, clean_files, crawl, enrich, profiles, store, versions
 
 # Reports the ``report`` command can save, by name.
 REPORTS = {
@@ -56,6 +57,11 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--tags", nargs="+", default=["all"])
     c.add_argument("--user", default=clean.DEFAULT_USER)
     c.add_argument("--shape", choices=sorted(clean.SHAPES), default="keyed")
+    f = sub.add_parser("clean-files")
+    f.add_argument("--input", required=True, help="folder of the JSON envelope files")
+    f.add_argument("--output", required=True, help="store root the documents are written below")
+    f.add_argument("--tags", nargs="+", default=["all"])
+    f.add_argument("--user", default=clean.DEFAULT_USER)
     i = sub.add_parser("incremental")
     i.add_argument("--input", required=True)
     i.add_argument("--output", required=True)
@@ -85,6 +91,8 @@ def main(argv: list[str] | None = None) -> dict:
     spark = SparkSession.builder.appName(f"qacorpus-{args.command}").getOrCreate()
     if args.command == "clean":
         result = clean.run_clean_job(spark, args.input, args.output, args.tags, args.user, args.shape)
+    elif args.command == "clean-files":
+        result = clean_files.run_clean_files_job(spark, None, args.input, args.output, args.tags, args.user)
     elif args.command == "incremental":
         result = clean.run_incremental_clean(spark, args.input, args.output, args.since, args.tags, args.user)
     elif args.command == "land":

@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qacorpus.llm.words import few_rows
+
 CHUNK_BYTES = 8 << 20
 KEYS_PER_RANGE = 1_000_000
 KEY_ROWS = "range int, chunk int, keys binary"
@@ -46,9 +48,9 @@ def chunk_texts(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Chunks:
     return Chunks(packed.repartition("chunk"), total)
 
 
-def _pack(batches):
+def _pack(rows):
     pack = zstandard.ZstdCompressor(level=3).compress
-    for b in batches:
+    for b in few_rows(rows):
         bodies = pa.array([pack((t or "").encode()) for t in b.column(2).to_pylist()], pa.binary())
         yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), bodies], names=["chunk", "doc_id", "body"])
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qacorpus.llm.words import Words, batches, mix, prefix_sums, range_hashes, split_words
+from qacorpus.llm.words import Words, batches, few_rows, mix, prefix_sums, range_hashes, split_words
 from qacorpus.sources.tables import read_table
 
 WINDOW_WORDS = 12
@@ -152,7 +152,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window_words:
 
     def search(index: Index) -> DataFrame:
         def find(rows):
-            for b in rows:
+            for b in few_rows(rows):
                 ids, bodies = b["doc_id"].to_pylist(), _bodies(b["text"])
                 found = [(ids[x + d], i, w, e) for x, y in batches(bodies) for d, i, w, e in _matches(index, bodies[x:y])]
                 yield pa.RecordBatch.from_arrays(
@@ -171,7 +171,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: in
     """``docs`` with all its columns, without the rows that ``contaminated_documents`` would report."""
     def drop(index: Index) -> Callable[[DataFrame], DataFrame]:
         def keep(rows):
-            for b in rows:
+            for b in few_rows(rows):
                 bodies = _bodies(b["text"])
                 clean = np.ones(len(bodies), bool)
                 clean[[x + d for x, y in batches(bodies) for d, *_ in _matches(index, bodies[x:y])]] = False

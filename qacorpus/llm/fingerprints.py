@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.llm.chunks import CHUNK_BYTES, unpack
-from qacorpus.llm.words import batches, mix, split_words
+from qacorpus.llm.words import batches, few_rows, mix, split_words
 from qacorpus.sources.tables import read_table
 
 BITS = 128
@@ -50,7 +50,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def with_fingerprint(docs: DataFrame) -> DataFrame:
     """doc_id and fingerprint (hexadecimal) of every row; a null text counts as empty."""
     def measure(rows):
-        for b in rows:
+        for b in few_rows(rows):
             prints = simhash([(t or "").encode() for t in b["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([p.tobytes().hex() for p in prints], pa.string())],
                                              names=["doc_id", "fingerprint"])
@@ -117,7 +117,7 @@ def edited_likeness(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
     def deal(rows):
         pack = zstandard.ZstdCompressor(level=3).compress
-        for b in rows:
+        for b in few_rows(rows):
             out = []
             for i, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist(), strict=True):
                 body = pack((t or "").encode())

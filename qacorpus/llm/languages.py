@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.llm.quality import is_held_out
+from qacorpus.llm.words import few_rows
 from qacorpus.sources.tables import read_table
 
 SAMPLE_BYTES = 256 << 10
@@ -63,7 +64,7 @@ def with_language(docs: DataFrame, samples: dict[str, bytes], min_margin: float
             d = zstandard.ZstdCompressionDict(s, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             d.precompute_compress(level=LEVEL)
             packers.append(zstandard.ZstdCompressor(dict_data=d, write_content_size=False, write_dict_id=False))
-        for b in rows:
+        for b in few_rows(rows):
             found = [_closest(t, names, packers) for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64()),

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qacorpus.llm.words import few_rows
 from qacorpus.sources.tables import read_table
 
 MIN_IMPORTANCE = 0.3
@@ -134,7 +135,7 @@ def _key(text: str) -> int:
 def style_nodes(pages: DataFrame) -> DataFrame:
     """One row per page and node of its tree that holds text: host, node, style and blocks, as hashes."""
     def nodes(rows):
-        for b in rows:
+        for b in few_rows(rows):
             out = []
             for host, html in zip(b["host"].to_pylist(), b["html"].to_pylist(), strict=True):
                 own: dict[str, list[Block]] = {}
@@ -199,7 +200,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE,
         F.collect_list("node").alias("unimportant"))
 
     def extract(rows):
-        for b in rows:
+        for b in few_rows(rows):
             texts = [main_text(h, frozenset(u or ())) for h, u in
                      zip(b["html"].to_pylist(), b["unimportant"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qacorpus.llm.words import batches, split_words
+from qacorpus.llm.words import batches, few_rows, split_words
 from qacorpus.sources.tables import read_table
 
 TRAINING_ROWS = 20_000
@@ -145,7 +145,7 @@ def _bodies(column: pa.Array) -> list[bytes]:
 
 
 def _measured(rows):
-    for b in rows:
+    for b in few_rows(rows):
         yield pa.RecordBatch.from_arrays(
             [b["quality"], pa.array(list(text_features(_bodies(b["text"]))), pa.list_(pa.float64()))],
             names=["quality", "features"])
@@ -159,7 +159,7 @@ def with_quality(docs: DataFrame, model: BoostedTrees, name: str = "quality_scor
     kept = [c for c in docs.columns if c != name]
 
     def score(rows):
-        for b in rows:
+        for b in few_rows(rows):
             scores = model.score(text_features(_bodies(b["text"])))
             yield pa.RecordBatch.from_arrays([*(b[c] for c in kept), pa.array(scores, pa.float64())],
                                              names=[*kept, name])

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
+ROWS = 500
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -28,7 +30,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of BASE and of its inverse, modulo 2**64."""
     out = []
@@ -41,7 +43,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``n`` powers, shared between batches of similar size."""
-    return _powers(1 << max(20, int(n).bit_length()))
+    return _powers(1 << max(19, int(n).bit_length()))
 
 
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
@@ -88,6 +90,13 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, range_hashes(prefix_sums(words.hashes), at, at + size)
 
 
+def few_rows(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into smaller ones, so that few whole texts are Python objects at a time."""
+    for batch in record_batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def batches(bodies: Sequence[bytes], limit: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
     """Cut texts into runs of about ``limit`` bytes, to bound the memory of the arrays above."""
     begin = size = 0

@@ -24,20 +24,18 @@ from pyspark.sql import functions as F
 
 from qacorpus.session import work_dir
 
-# Target rows per ordered bucket, and the most buckets a group is split into.
+# Target rows per ordered bucket.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 _BLOCK = 32
 
 
-def buckets_for(df: DataFrame, group: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET,
-                max_buckets: int = MAX_BUCKETS) -> int:
-    """Buckets needed so that the largest group's buckets hold about ``rows_per_bucket`` rows.
+def buckets_for(df: DataFrame, group: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets, two at least, so that those of the largest group hold about ``rows_per_bucket`` rows.
 
     One aggregation over the group keys only; its single-row result is read back.
     """
     largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    return int(min(max_buckets, max(1, -(-largest // rows_per_bucket))))
+    return max(2, -(-largest // rows_per_bucket))
 
 
 def prefix_sum(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], weight: str | None,
@@ -47,17 +45,15 @@ def prefix_sum(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str
     Rows are ordered by ``order_by`` (``order_by[0]`` numeric); ``weight=None``
     counts rows, which gives a 0-based index. Exact, with the work split into
     ordered buckets per group so that a group's largest bucket fits in one task;
-    by default the bucket count follows the largest group (``buckets_for``), and
-    one bucket is a plain window. ``accuracy`` of the quantile sketch defaults to
-    ten times the bucket count, i.e. bucket sizes within about 10%.
+    by default the bucket count follows the largest group (``buckets_for``).
+    ``accuracy`` of the quantile sketch defaults to ten times the bucket count,
+    i.e. bucket sizes within about 10%. Groups that are small by nature, such as
+    the copies of one item, need only a plain window.
     """
     group = [group] if isinstance(group, str) else list(group)
     buckets = buckets or buckets_for(df, group)
     first = order_by[0]
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    if buckets == 1:
-        upto = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(w).over(upto), F.lit(0)).cast("bigint"))
     accuracy = accuracy or 10 * buckets
     bucketed = _with_buckets(df, group, order_by, buckets, accuracy).withColumn("_pfx_w", w)
     keys = [*group, "_pfx_b1", "_pfx_b2"]
@@ -143,9 +139,6 @@ def previous_values(df: DataFrame, group: str | Sequence[str], order_by: Sequenc
     group = [group] if isinstance(group, str) else list(group)
     cols = list(cols)
     buckets = buckets or buckets_for(df, group)
-    if buckets == 1:
-        w = Window.partitionBy(*group).orderBy(*order_by)
-        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols])
     b = _with_buckets(df, group, order_by, buckets, accuracy or 10 * buckets)
     keys = [*group, "_pfx_b1", "_pfx_b2"]
     w = Window.partitionBy(*keys).orderBy(*order_by)

@@ -5,13 +5,12 @@ Every report first drops repeated log rows of a call (same ``call_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qacorpus.functions.json_values import reply_info
 from qacorpus.functions.time import utc_hour
 from qacorpus.operators.calls import final_calls, is_exhausted, unique_calls, with_call_status
-from qacorpus.operators.numbering import previous_values
 from qacorpus.sources import tables
 
 
@@ -83,7 +82,8 @@ def retry_wait_profile(spark: SparkSession, root: str) -> DataFrame:
     run, in seconds; the profile shows whether retries back off as configured.
     """
     c = _calls(spark, root).select("run_id", "key", "attempt", "call_id", "called_at")
-    prev = previous_values(c, ["run_id", "key"], ["attempt", "call_id"], ["called_at"])
+    attempts = Window.partitionBy("run_id", "key").orderBy("attempt", "call_id")
+    prev = c.withColumn("prev_called_at", F.lag("called_at").over(attempts))
     # Waits in whole microseconds: sums are exact, so the average does not depend on
     # the order rows are added in.
     wait_us = F.unix_micros("called_at") - F.unix_micros("prev_called_at")

@@ -23,6 +23,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Protocol
 
 import pandas as pd
@@ -37,6 +38,7 @@ from qacorpus.plans.enrich import DEFAULT_MODEL, DEFAULT_PROMPT, DEFAULT_TEMPERA
 from qacorpus.plans.store import pending_sources
 from qacorpus.session import scratch_path
 from qacorpus.sinks.files import _check_key, _filesystem
+from qacorpus.sources.store_files import list_documents
 
 
 # Functions of this module run in executor-side Python workers; ship them by value so
@@ -101,58 +103,73 @@ def call_with_retry(client: ChatClient, messages: list[dict], model: str, temper
     return None, retry.attempts, "client_error"
 
 
+@dataclass
+class _Store:
+    """A folder of documents, by key."""
+
+    root: str
+
+    def __post_init__(self) -> None:
+        self.filesystem, self.base = _filesystem(self.root)
+
+    def path(self, key: str) -> str:
+        return posixpath.join(self.base, _check_key(key))
+
+    def has(self, key: str) -> bool:
+        return self.filesystem.get_file_info(self.path(key)).type.name != "NotFound"
+
+    def read(self, key: str) -> str:
+        with self.filesystem.open_input_stream(self.path(key)) as f:
+            return f.read().decode("utf-8")
+
+    def write(self, key: str, text: str) -> None:
+        """Write under a hidden name first, so that no reader sees half a document."""
+        target = self.path(key)
+        parent, name = posixpath.split(target)
+        self.filesystem.create_dir(parent, recursive=True)
+        hidden = posixpath.join(parent, f".{name}.{uuid.uuid4().hex}.tmp")
+        with self.filesystem.open_output_stream(hidden) as f:
+            f.write(text.encode("utf-8"))
+        self.filesystem.move(hidden, target)
+
+
 def _enrich_partition(client_factory, prompt, model, temperature, retry, output_root, body_root):
+    def enrich(key: str, output: str, body: str | None, outputs: _Store, sources: _Store | None, client) -> tuple:
+        """(status, attempts, error, result) of one document."""
+        try:
+            done = outputs.has(output)
+        except ValueError:
+            return "failed", 0, "bad_key", None
+        if done:
+            # Written by an earlier attempt of this task or run: report it without calling again.
+            try:
+                return "ok", 0, None, json.dumps(json.loads(outputs.read(output)), separators=(",", ":"))
+            except ValueError:
+                return "failed", 0, "bad_output", None
+        try:
+            document = json.loads(sources.read(key) if sources else body or "")
+        except (ValueError, FileNotFoundError):
+            return "failed", 0, "bad_source", None
+        reply, attempts, error = call_with_retry(client(), messages_for(prompt, json.dumps(document)), model, temperature,
+                                                 retry)
+        if error is not None:
+            return "failed", attempts, error, None
+        kind, result = classify_reply(reply)
+        if kind == "falsy":
+            return "skipped", attempts, None, None
+        if kind != "ok":
+            return "failed", attempts, kind, None
+        outputs.write(output, json.dumps(json.loads(result), indent=2))
+        return "ok", attempts, None, result
+
     def run(frames):
-        client = None  # built on the first document that needs a call, so idle tasks open no client
-        filesystem, base = _filesystem(output_root)
-        body_fs = _filesystem(body_root) if body_root else None
+        # Built on the first document that needs a call, so idle tasks open no client.
+        client = lru_cache(maxsize=1)(client_factory)
+        outputs, sources = _Store(output_root), _Store(body_root) if body_root else None
         for pdf in frames:
-            out = []
-            for key, okey, body in zip(pdf["key"], pdf["output_key"],
-                                       pdf["body"] if "body" in pdf else [None] * len(pdf)):
-                target = posixpath.join(base, _check_key(okey))
-                if filesystem.get_file_info(target).type.name != "NotFound":
-                    # Written by an earlier attempt of this task or run: report it without calling again.
-                    with filesystem.open_input_stream(target) as f:
-                        existing = f.read().decode("utf-8")
-                    out.append((key, okey, "ok", 0, None, json.dumps(json.loads(existing), ensure_ascii=False,
-                                                                   separators=(",", ":"))))
-                    continue
-                if body_fs is not None:
-                    with body_fs[0].open_input_stream(posixpath.join(body_fs[1], _check_key(key))) as f:
-                        body = f.read().decode("utf-8")
-                try:
-                    document = json.loads(body) if body is not None else None
-                    ok_source = body is not None
-                except ValueError:
-                    ok_source = False
-                if not ok_source:
-                    out.append((key, okey, "failed", 0, "bad_source", None))
-                    continue
-                client = client or client_factory()
-                reply, attempts, error = call_with_retry(
-                    client, messages_for(prompt, json.dumps(document)), model, temperature, retry)
-                if error is not None:
-                    out.append((key, okey, "failed", attempts, error, None))
-                    continue
-                cls, result = classify_reply(reply)
-                if cls == "ok":
-                    try:
-                        text = json.dumps(json.loads(result), indent=2)
-                    except ValueError:
-                        out.append((key, okey, "failed", attempts, "bad_json", None))
-                        continue
-                    parent = posixpath.dirname(target)
-                    filesystem.create_dir(parent, recursive=True)
-                    tmp = posixpath.join(parent, f".{posixpath.basename(target)}.{uuid.uuid4().hex}.tmp")
-                    with filesystem.open_output_stream(tmp) as f:
-                        f.write(text.encode("utf-8"))
-                    filesystem.move(tmp, target)
-                    out.append((key, okey, "ok", attempts, None, result))
-                elif cls == "falsy":
-                    out.append((key, okey, "skipped", attempts, None, None))
-                else:
-                    out.append((key, okey, "failed", attempts, cls, None))
+            bodies = pdf["body"] if "body" in pdf else [None] * len(pdf)
+            out = [(key, output, *enrich(key, output, body, outputs, sources, client))
+                   for key, output, body in zip(pdf["key"], pdf["output_key"], bodies, strict=True)]
             yield pd.DataFrame(out, columns=[f.name for f in OUTCOME_SCHEMA.fields])
     return run
 
@@ -193,6 +210,19 @@ def enrich_store(spark: SparkSession, store: DataFrame, output_root: str, client
                               retry, body_root)
 
 
+def enrich_folder(spark: SparkSession, store_root: str, client_factory: Callable[[], ChatClient],
+                  suffix: str = DEFAULT_SUFFIX, prompt: str = DEFAULT_PROMPT, model: str = DEFAULT_MODEL,
+                  temperature: float = DEFAULT_TEMPERATURE, concurrency: int = 8,
+                  retry: RetryPolicy | None = None) -> DataFrame:
+    """Enrich every document below ``store_root`` that has no output yet, writing outputs beside their sources.
+
+    Only keys are listed first; each task reads a document when its turn comes. A
+    document that cannot be read, or fails, becomes an outcome row and stops no other.
+    """
+    return enrich_store(spark, list_documents(spark, store_root).select("key"), store_root, client_factory, prompt,
+                        model, temperature, concurrency, retry, suffix, body_root=store_root)
+
+
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
     """Documents per status in an enrichment run."""
     return outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("n"))

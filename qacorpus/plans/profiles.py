@@ -8,11 +8,13 @@ top-k so a hot tag is never ranked in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.functions.text import has_entity, has_non_ascii
-from qacorpus.operators.items import flatten_items, is_error_envelope, latest_copies
+from qacorpus.operators.items import ID_FIELD, flatten_items, is_error_envelope, latest_copies
 from qacorpus.operators.topk import top_k_per_group
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS
 from qacorpus.sources import tables
@@ -77,21 +79,27 @@ def top_answered_questions(spark: SparkSession, root: str, k: int = 10) -> DataF
     top = top_k_per_group(counts, ["tag"], [F.col("n_answers").desc(), F.col("question_id").asc()], k,
                           salt_cols=["question_id"])
     items = flatten_items(tables.question_pages(spark, root), "questions", ["question_id", "title"])
-    titles = latest_copies(items.filter(F.col("question_id").isNotNull()), ["tag", "question_id"], ["title"])
-    return (top.join(titles, ["tag", "question_id"], "left")
-            .select("tag", "rank", "question_id", "n_answers", "title"))
+    # Only copies of the top questions are compared; each of those questions was captured.
+    copies = items.join(top, ["tag", "question_id"])
+    return latest_copies(copies, ["tag", "rank", "question_id", "n_answers"], ["title"])
 
 
-def latest_texts(spark: SparkSession, root: str) -> DataFrame:
-    """(tag, field, text) over the latest copies: question titles and bodies, answer bodies; nulls dropped."""
-    qi = flatten_items(tables.question_pages(spark, root), "questions", ["question_id", "title", "body"])
-    q = latest_copies(qi.filter(F.col("question_id").isNotNull()), ["tag", "question_id"], ["title", "body"])
-    ai = flatten_items(tables.answer_pages(spark, root), "answers", ["answer_id", "body"])
-    a = latest_copies(ai.filter(F.col("answer_id").isNotNull()), ["tag", "answer_id"], ["body"])
-    texts = (q.select("tag", F.lit("title").alias("field"), F.col("title").alias("text"))
-             .unionByName(q.select("tag", F.lit("question_body").alias("field"), F.col("body").alias("text")))
-             .unionByName(a.select("tag", F.lit("answer_body").alias("field"), F.col("body").alias("text"))))
-    return texts.filter(F.col("text").isNotNull())
+def latest_measures(spark: SparkSession, root: str, measure: Callable[[str], Column]) -> DataFrame:
+    """(tag, field, value): ``measure`` of the title and body of each question and the body of each answer.
+
+    Every copy is measured where it is read and the latest copy is chosen after that,
+    so no text is shuffled. Missing texts have no row.
+    """
+    def latest(pages: DataFrame, entity: str, names: dict[str, str]) -> DataFrame:
+        key = ID_FIELD[entity]
+        items = flatten_items(pages, entity, [key, *names]).filter(F.col(key).isNotNull())
+        fields = F.array(*[F.when(F.col(f).isNotNull(), F.struct(F.lit(name).alias("field"), measure(f).alias("value")))
+                           for f, name in names.items()])
+        measured = items.select("tag", key, "fetched_at", "page_id", F.array_compact(fields).alias("fields"))
+        return latest_copies(measured, ["tag", key], ["fields"]).select("tag", F.inline("fields"))
+
+    return latest(tables.question_pages(spark, root), "questions", {"title": "title", "body": "question_body"}).unionByName(
+        latest(tables.answer_pages(spark, root), "answers", {"body": "answer_body"}))
 
 
 def document_size_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -100,23 +108,24 @@ def document_size_profile(spark: SparkSession, root: str) -> DataFrame:
     The median is exact (``percentile_disc``), aggregated from a frequency map of
     lengths, so it combines map-side and its state is bounded by distinct lengths.
     """
-    lengths = latest_texts(spark, root).select("tag", "field", F.char_length("text").cast("bigint").alias("n_chars"))
+    lengths = latest_measures(spark, root, lambda text: F.char_length(text).cast("bigint"))
     return lengths.groupBy("tag", "field").agg(
-        F.count(F.lit(1)).alias("n"), F.min("n_chars").alias("min_chars"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n_chars)").cast("bigint").alias("median_chars"),
-        F.max("n_chars").alias("max_chars"))
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("min_chars"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").cast("bigint").alias("median_chars"),
+        F.max("value").alias("max_chars"))
 
 
 def html_feature_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per tag and body field: bodies with code blocks, links, HTML entities or non-ASCII text."""
-    bodies = latest_texts(spark, root).filter(F.col("field") != "title")
-    t = F.col("text")
+    def features(text: str) -> Column:
+        t = F.col(text)
+        return F.struct(t.contains("<pre>").alias("with_pre"), t.contains("<a ").alias("with_link"),
+                        has_entity(t).alias("with_entity"), has_non_ascii(t).alias("non_ascii"))
+
+    bodies = latest_measures(spark, root, features).filter(F.col("field") != "title")
     return bodies.groupBy("tag", "field").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(t.contains("<pre>")).alias("with_pre"),
-        F.count_if(t.contains("<a ")).alias("with_link"),
-        F.count_if(has_entity(t)).alias("with_entity"),
-        F.count_if(has_non_ascii(t)).alias("non_ascii"))
+        *[F.count_if(F.col(f"value.{c}")).alias(c) for c in ("with_pre", "with_link", "with_entity", "non_ascii")])
 
 
 def approx_distinct_questions_per_tag(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -129,8 +138,8 @@ def approx_distinct_questions_per_tag(spark: SparkSession, root: str, rsd: float
 def approx_body_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Per tag, approximate 50th/90th/99th percentiles of answer body length (rank error 1/accuracy)."""
     ai = flatten_items(tables.answer_pages(spark, root), "answers", ["answer_id", "body"])
-    a = latest_copies(ai.filter(F.col("answer_id").isNotNull()), ["tag", "answer_id"], ["body"])
-    lengths = a.filter(F.col("body").isNotNull()).select("tag", F.char_length("body").cast("bigint").alias("len"))
+    measured = ai.filter(F.col("answer_id").isNotNull()).withColumn("len", F.char_length("body").cast("bigint")).drop("body")
+    lengths = latest_copies(measured, ["tag", "answer_id"], ["len"]).filter(F.col("len").isNotNull())
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return (lengths.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("tag", "n", *[F.col("_q")[i].cast("bigint").alias(c) for i, c in enumerate(["p50", "p90", "p99"])]))

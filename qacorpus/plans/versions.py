@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qacorpus.functions.time import utc_date, utc_timestamp
 from qacorpus.operators.items import ANSWER_FIELDS, QUESTION_FIELDS, flatten_items
-from qacorpus.operators.numbering import prefix_sum, previous_values
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS
 from qacorpus.sources import tables
 
@@ -24,41 +23,43 @@ VERSIONED_FIELDS = ["title", "body", "score", "last_activity_date"]
 DEFAULT_LOOKBACK_DAYS = 30
 
 
-def _current(items: DataFrame, id_field: str, fields: list[str]) -> DataFrame:
-    """Latest copy per id across tags, its fetch time and the sorted list of tags it was crawled under."""
+def current_items(items: DataFrame, id_field: str, fields: list[str]) -> DataFrame:
+    """Current state per id: the latest copy across tags, its fetch time and page, and the tags it was crawled under.
+
+    The latest copy is the one fetched last and, of those, the one with the highest page id.
+    """
     values = [f for f in fields if f != id_field]
-    latest = F.max(F.struct(F.col("fetched_at").alias("_f"), F.col("page_id").alias("_p"), *values))
+    latest = F.max(F.struct("fetched_at", "page_id", *values))
     out = (items.filter(F.col(id_field).isNotNull()).groupBy(id_field)
            .agg(latest.alias("_l"), F.array_sort(F.collect_set("tag")).alias("crawl_tags")))
     return out.select(id_field, *[F.col(f"_l.{v}").alias(v) for v in values], "crawl_tags",
-                      F.col("_l._f").alias("fetched_at"))
+                      "_l.fetched_at", "_l.page_id")
 
 
 def latest_question_versions(spark: SparkSession, root: str) -> DataFrame:
     """One current row per question: its most recently fetched copy and every tag it was crawled under."""
-    return _current(flatten_items(tables.question_pages(spark, root), "questions"), "question_id",
-                    QUESTION_FIELDS)
+    return current_items(flatten_items(tables.question_pages(spark, root), "questions"), "question_id",
+                         QUESTION_FIELDS).drop("page_id")
 
 
 def latest_answer_versions(spark: SparkSession, root: str) -> DataFrame:
     """One current row per answer: its most recently fetched copy and every tag it was crawled under."""
-    return _current(flatten_items(tables.answer_pages(spark, root), "answers"), "answer_id", ANSWER_FIELDS)
+    return current_items(flatten_items(tables.answer_pages(spark, root), "answers"), "answer_id",
+                         ANSWER_FIELDS).drop("page_id")
 
 
 def upsert_current(current: DataFrame, batch: DataFrame, id_field: str) -> DataFrame:
-    """Merge a batch of current rows into a current-state table keyed by ``id_field``.
+    """Merge a batch into a current-state table, both as ``current_items`` returns them.
 
-    A newer copy (later ``fetched_at``) replaces an older one, an older copy never
-    replaces a newer one; ``crawl_tags`` is the union of both sides.
+    The copy fetched last wins and, at equal times, the one with the highest page id,
+    whatever the order of the batches; ``crawl_tags`` is the union of both sides.
     """
     cols = current.columns
-    values = [c for c in cols if c not in (id_field, "crawl_tags", "fetched_at")]
-    both = current.select(*cols).unionByName(batch.select(*cols))
-    latest = F.max(F.struct(F.col("fetched_at").alias("_f"), *values))
+    values = [c for c in cols if c not in (id_field, "crawl_tags", "fetched_at", "page_id")]
+    latest = F.max(F.struct("fetched_at", "page_id", *values))
     tags = F.array_sort(F.array_distinct(F.flatten(F.collect_list("crawl_tags"))))
-    out = both.groupBy(id_field).agg(latest.alias("_l"), tags.alias("crawl_tags"))
-    return out.select(id_field, *[F.col(f"_l.{v}").alias(v) for v in values], "crawl_tags",
-                      F.col("_l._f").alias("fetched_at"))
+    out = current.unionByName(batch.select(*cols)).groupBy(id_field).agg(latest.alias("_l"), tags.alias("crawl_tags"))
+    return out.select(*[c if c in (id_field, "crawl_tags") else f"_l.{c}" for c in cols])
 
 
 def question_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -68,42 +69,26 @@ def question_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_history(copies: DataFrame, start: DataFrame | None = None, id_field: str = "question_id",
-                  fields: list[str] = VERSIONED_FIELDS, buckets: int | None = None) -> DataFrame:
+                  fields: list[str] = VERSIONED_FIELDS) -> DataFrame:
     """Version history from copies ordered per id by fetched_at, page_id, position.
 
     A copy opens a version when any of ``fields`` differs from the previous copy (a
     null equal to a null). ``start`` optionally holds each id's open version (from
     an earlier merge): its fields seed the comparison and its number the counting.
-
-    No step puts all copies of one id in one task: the previous copy comes from the
-    bucketed ``previous_values``, version numbers from the bucketed ``prefix_sum``,
-    and each version's end from an equi-join with the next version number.
+    One shuffle by id serves all steps; an id has about one copy per crawl.
     """
-    order = ["fetched_at", "_rank", "page_id", "position"]
-    c = copies.select(id_field, *fields, "fetched_at", F.lit(1).alias("_rank"), "page_id", "position")
-    base = None
+    c = copies.select(id_field, *fields, "fetched_at", F.lit(1).alias("_rank"), "page_id", "position",
+                      F.lit(None).cast("int").alias("_version"))
     if start is not None:
-        seed = start.select(id_field, *fields, F.col("valid_from").alias("fetched_at"), F.lit(0).alias("_rank"),
-                            F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("int").alias("position"))
-        c = seed.unionByName(c)
-        base = start.select(id_field, (F.col("version") - 1).alias("_base"))
-    compared = [*fields, "fetched_at"]
-    prev = previous_values(c, id_field, order, compared, prefix="_prev_", buckets=buckets)
-    changed = F.greatest(*[~F.col(f).eqNullSafe(F.col(f"_prev_{f}")) for f in fields])
-    opens = (prev.filter(F.col("_prev_fetched_at").isNull() | changed)
-             .drop(*[f"_prev_{f}" for f in compared]))
-    numbered = prefix_sum(opens, id_field, order, None, "_before", buckets=buckets)
-    version = F.col("_before") + 1
-    if base is not None:
-        numbered = numbered.join(base, id_field, "left")
-        version = version + F.coalesce(F.col("_base"), F.lit(0))
-    versions = numbered.select(id_field, version.cast("int").alias("version"), *fields,
-                               F.col("fetched_at").alias("valid_from"))
-    following = versions.select(id_field, (F.col("version") - 1).alias("version"),
-                                F.col("valid_from").alias("valid_to"))
-    return (versions.join(following, [id_field, "version"], "left")
-            .select(id_field, "version", *fields, "valid_from", "valid_to",
-                    F.col("valid_to").isNull().alias("is_current")))
+        c = c.unionByName(start.select(id_field, *fields, F.col("valid_from").alias("fetched_at"), F.lit(0).alias("_rank"),
+                                       F.col("version").alias("_version")), allowMissingColumns=True)
+    w = Window.partitionBy(id_field).orderBy("fetched_at", "_rank", "page_id", "position")
+    opens = F.greatest(F.row_number().over(w) == 1, *[~F.col(f).eqNullSafe(F.lag(f).over(w)) for f in fields])
+    first = F.coalesce(F.max("_version").over(Window.partitionBy(id_field)), F.lit(1))
+    valid_to = F.lead("fetched_at").over(w)
+    return c.withColumn("_opens", opens).filter("_opens").select(
+        id_field, (first + F.row_number().over(w) - 1).cast("int").alias("version"), *fields,
+        F.col("fetched_at").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
 def merge_question_history(spark: SparkSession, root: str) -> DataFrame:
@@ -172,10 +157,9 @@ def tag_drift_report(spark: SparkSession, root: str) -> DataFrame:
     q = q.filter(F.col("question_id").isNotNull())
     first_q = (q.groupBy("tag", "question_id").agg(F.min("fetched_at").alias("_first"))
                .groupBy("tag", utc_date("_first").alias("day")).agg(F.count(F.lit(1)).alias("new_questions")))
-    prev = previous_values(q, ["tag", "question_id"], ["fetched_at", "page_id", "position"],
-                           [*VERSIONED_FIELDS, "fetched_at"], prefix="_prev_")
-    differs = F.greatest(*[~F.col(f).eqNullSafe(F.col(f"_prev_{f}")) for f in VERSIONED_FIELDS])
-    changed = (prev.filter(F.col("_prev_fetched_at").isNotNull() & differs)
+    copies = Window.partitionBy("tag", "question_id").orderBy("fetched_at", "page_id", "position")
+    differs = F.greatest(*[~F.col(f).eqNullSafe(F.lag(f).over(copies)) for f in VERSIONED_FIELDS])
+    changed = (q.withColumn("_changed", (F.row_number().over(copies) > 1) & differs).filter("_changed")
                .select("tag", "question_id", utc_date("fetched_at").alias("day")).distinct()
                .groupBy("tag", "day").agg(F.count(F.lit(1)).alias("changed_questions")))
     a = flatten_items(tables.answer_pages(spark, root), "answers", ["answer_id"])

@@ -25,7 +25,7 @@ from qacorpus.operators.numbering import prefix_sum, previous_values
 from qacorpus.session import scratch_path
 from qacorpus.sources import tables
 from qacorpus.sources.schemas import MODEL_REPLY
-from qacorpus.streaming.common import latest_per_key, run_to_completion, table_stream, write_batch
+from qacorpus.streaming.common import AVAILABLE_NOW, latest_per_key, run_to_completion, table_stream, write_batch
 
 WINDOW = "10 minutes"
 LATE_AFTER = "2 hours"
@@ -39,7 +39,7 @@ def _log_stream(spark: SparkSession, root: str, max_files: int | None) -> DataFr
 STATUS_SCHEMA = "key STRING, last_run BIGINT, last_attempt INT, status STRING, error STRING"
 
 
-def start_key_status(stream: DataFrame, out_root: str, checkpoint: str):
+def start_key_status(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
     """Per key, the call with the highest (run_id, attempt) seen so far decides its status.
 
     The reduction is a max, so repeated and late-arriving calls are handled
@@ -55,7 +55,7 @@ def start_key_status(stream: DataFrame, out_root: str, checkpoint: str):
         write_batch(status, f"{out_root}/key_status", batch_id)
 
     return (agg.writeStream.outputMode("update").foreachBatch(record)
-            .option("checkpointLocation", f"{checkpoint}/key_status").trigger(availableNow=True).start())
+            .option("checkpointLocation", f"{checkpoint}/key_status").trigger(**trigger).start())
 
 
 def stream_key_status(spark: SparkSession, root: str, out_root: str | None = None, checkpoint: str | None = None,
@@ -78,7 +78,7 @@ def window_counts(calls: DataFrame) -> DataFrame:
             .select(F.col("window.start").alias("window_start"), "model", "outcome", "n_calls"))
 
 
-def start_windowed_outcomes(stream: DataFrame, out_root: str, checkpoint: str) -> list:
+def start_windowed_outcomes(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> list:
     """Append each window's counts once the watermark passes its end; late calls to a side output.
 
     With the log arriving in ``logged_at`` order, a counted call (logged at most
@@ -88,12 +88,12 @@ def start_windowed_outcomes(stream: DataFrame, out_root: str, checkpoint: str) -
     """
     late = (stream.filter(is_late()).writeStream.format("parquet")
             .option("path", f"{out_root}/late_calls").option("checkpointLocation", f"{checkpoint}/late_calls")
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
     counted = (stream.filter(~is_late()).withWatermark("called_at", LATE_AFTER)
                .dropDuplicatesWithinWatermark(["call_id"]))
     windows = (window_counts(counted).writeStream.outputMode("append").format("parquet")
                .option("path", f"{out_root}/windows").option("checkpointLocation", f"{checkpoint}/windows")
-               .trigger(availableNow=True).start())
+               .trigger(**trigger).start())
     return [late, windows]
 
 
@@ -140,11 +140,11 @@ def sessions(calls: DataFrame) -> DataFrame:
         .drop("_session"))
 
 
-def start_rate_limited_calls(stream: DataFrame, out_root: str, checkpoint: str):
+def start_rate_limited_calls(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
     """Land every rate-limited call as logged, however late; ``sessions`` are formed on reading."""
     return (stream.filter(F.col("outcome") == "rate_limit").select("call_id", "model", "called_at", "key")
             .writeStream.format("parquet").option("path", f"{out_root}/calls")
-            .option("checkpointLocation", f"{checkpoint}/calls").trigger(availableNow=True).start())
+            .option("checkpointLocation", f"{checkpoint}/calls").trigger(**trigger).start())
 
 
 def stream_rate_limit_sessions(spark: SparkSession, root: str, out_root: str | None = None,

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+# The trigger of every ``start_*`` function unless told otherwise: process what has arrived, then stop.
+# ``{"processingTime": "1 minute"}`` keeps a stream running.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def file_stream(spark: SparkSession, path: str, schema, glob: str | None = None, max_files: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
     """A stream of the rows of files arriving below ``path`` (optionally only names matching ``glob``)."""

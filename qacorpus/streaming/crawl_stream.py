@@ -27,7 +27,7 @@ from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS
 from qacorpus.session import scratch_path
 from qacorpus.sinks.files import write_json_documents, write_summary
 from qacorpus.sources.schemas import envelope_schema
-from qacorpus.streaming.common import latest_per_key, run_to_completion, table_stream, write_batch
+from qacorpus.streaming.common import AVAILABLE_NOW, latest_per_key, run_to_completion, table_stream, write_batch
 
 # The first-arrival function runs in executor-side Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,29 +38,29 @@ def _envelope_streams(spark: SparkSession, root: str, max_files: int | None):
     return {e: table_stream(spark, root, TABLES[e], envelope_schema(e), max_files) for e in TABLES}
 
 
-def _start_quarantine(streams: dict, out_root: str, checkpoint: str) -> list:
+def _start_quarantine(streams: dict, out_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> list:
     """Error envelopes (error_id set or null items) copied unchanged to ``{out_root}/quarantine/{entity}``."""
     queries = []
     for e, s in streams.items():
         queries.append(s.filter(is_error_envelope(e)).writeStream.format("parquet")
                        .option("path", f"{out_root}/quarantine/{e}")
                        .option("checkpointLocation", f"{checkpoint}/quarantine_{e}")
-                       .trigger(availableNow=True).start())
+                       .trigger(**trigger).start())
     return queries
 
 
-def start_landing(streams: dict, out_root: str, checkpoint: str) -> list:
+def start_landing(streams: dict, out_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> list:
     """Flatten arriving envelopes into ``{out_root}/{entity}_items`` (all item fields), partitioned by tag.
 
     The Parquet file sink commits each micro-batch through its log, so a restart
     from the checkpoint neither loses nor duplicates rows.
     """
-    queries = _start_quarantine(streams, out_root, checkpoint)
+    queries = _start_quarantine(streams, out_root, checkpoint, trigger)
     for e, s in streams.items():
         queries.append(flatten_items(s, e).writeStream.format("parquet").partitionBy("tag")
                        .option("path", f"{out_root}/{e}_items")
                        .option("checkpointLocation", f"{checkpoint}/{e}_items")
-                       .trigger(availableNow=True).start())
+                       .trigger(**trigger).start())
     return queries
 
 
@@ -104,7 +104,7 @@ DOC_SCHEMA = ("tag STRING, question_id BIGINT, key STRING, title STRING, questio
 
 
 def start_clean_upsert(streams: dict, out_root: str, docs_root: str, checkpoint: str,
-                       user: str = DEFAULT_USER) -> list:
+                       user: str = DEFAULT_USER, trigger: dict = AVAILABLE_NOW) -> list:
     """Keep per-question documents current as envelopes arrive.
 
     One streaming aggregation per (tag, question_id) holds the latest question
@@ -125,9 +125,9 @@ def start_clean_upsert(streams: dict, out_root: str, docs_root: str, checkpoint:
         write_batch(docs, f"{out_root}/documents", batch_id)
         docs.unpersist()
 
-    queries = _start_quarantine(streams, out_root, checkpoint)
+    queries = _start_quarantine(streams, out_root, checkpoint, trigger)
     queries.append(agg.writeStream.outputMode("update").foreachBatch(upsert)
-                   .option("checkpointLocation", f"{checkpoint}/documents").trigger(availableNow=True).start())
+                   .option("checkpointLocation", f"{checkpoint}/documents").trigger(**trigger).start())
     return queries
 
 
@@ -161,7 +161,7 @@ def _first_arrival(key, frames, state):
     yield first[[f.name for f in FIRST_ARRIVAL_OUT.fields]]
 
 
-def start_first_arrivals(stream: DataFrame, out_root: str, checkpoint: str):
+def start_first_arrivals(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
     """Emit each question id once, at its first arrival (lowest page_id, then position).
 
     The ids already emitted live in the streaming state store (one flag per id),
@@ -176,7 +176,7 @@ def start_first_arrivals(stream: DataFrame, out_root: str, checkpoint: str):
     return (firsts.writeStream.format("parquet").outputMode("append")
             .option("path", f"{out_root}/first_arrivals")
             .option("checkpointLocation", f"{checkpoint}/first_arrivals")
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def stream_dedup_new_questions(spark: SparkSession, root: str, out_root: str | None = None,

@@ -129,3 +129,20 @@ def test_nothing_pending_opens_no_client(spark):
         raise AssertionError("no client may be built when nothing is pending")
     out = tempfile.mkdtemp(prefix="idle-")
     assert enrich_live.enrich_store(spark, store, out, refuse).count() == 0
+
+
+def test_unreadable_documents_stop_no_other(spark):
+    # Made-up files: a good document, bad UTF-8, half an emoji, a broken output of an earlier run.
+    root = tempfile.mkdtemp(prefix="folder-")
+    files = {"a.json": b'{"q": 1}', "b.json": b'{"q": "\xff"}', "c.json": b'{"q": "\\ud83d"}', "d.json": b'{"q": 4}',
+             "d_out.json": b"{broken"}
+    for name, data in files.items():
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(data)
+    run = lambda docs: {r.key: (r.status, r.error) for r in docs.collect()}
+    retry = enrich_live.RetryPolicy(sleep=lambda s: None)
+    assert run(enrich_live.enrich_folder(spark, root, FakeClient, "_out", model="m", retry=retry)) == {
+        "a.json": ("ok", None), "b.json": ("failed", "bad_source"), "c.json": ("ok", None)}
+    asked = spark.createDataFrame([("gone.json", "gone_out.json"), ("d.json", "d_out.json")], "key string, output_key string")
+    assert run(enrich_live.enrich_with_client(asked, root, FakeClient, model="m", retry=retry, body_root=root)) == {
+        "gone.json": ("failed", "bad_source"), "d.json": ("failed", "bad_output")}

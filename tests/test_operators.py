@@ -16,7 +16,7 @@ def rows(spark):
     return spark.createDataFrame(data, "g string, v long, w long")
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 13, 64])
+@pytest.mark.parametrize("buckets", [None, 2, 13, 64])
 def test_prefix_sum_matches_window(spark, rows, buckets):
     got = prefix_sum(rows, "g", ["v"], "w", "s", buckets=buckets)
     upto = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
@@ -42,7 +42,7 @@ def test_dense_index_is_gap_free(spark, rows, buckets):
 
 def test_buckets_follow_largest_group(rows):
     assert buckets_for(rows, ["g"], rows_per_bucket=1000) == 3
-    assert buckets_for(rows, ["g"], rows_per_bucket=10_000) == 1
+    assert buckets_for(rows, ["g"], rows_per_bucket=10_000) == 2
 
 
 @pytest.mark.parametrize("salt", [1, 4, 64])
@@ -70,7 +70,7 @@ def test_heavy_first_value_is_split_by_second_column(spark):
     assert ordered == sorted(ordered)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
+@pytest.mark.parametrize("buckets", [None, 3, 16])
 def test_previous_values_match_lag(spark, buckets):
     from qacorpus.operators.numbering import previous_values
     # Made-up sequences: one long group with repeats and nulls, and short ones.

@@ -1,6 +1,7 @@
 """Version tracking and per-tag profiles against check SQL, plus approximation bounds."""
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,12 +51,21 @@ def test_upsert_current_keeps_newest(spark, root):
     from qacorpus.sources import tables
     items = flatten_items(tables.question_pages(spark, root), "questions")
     cut = items.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
-    new_first = versions._current(items.filter(F.col("fetched_at") > cut), "question_id", QUESTION_FIELDS)
-    old = versions._current(items.filter(F.col("fetched_at") <= cut), "question_id", QUESTION_FIELDS)
+    new_first = versions.current_items(items.filter(F.col("fetched_at") > cut), "question_id", QUESTION_FIELDS)
+    old = versions.current_items(items.filter(F.col("fetched_at") <= cut), "question_id", QUESTION_FIELDS)
     # Merging an older batch into a newer table must not replace newer rows.
     merged = versions.upsert_current(new_first, old, "question_id")
     want = versions.latest_question_versions(spark, root)
-    assert sorted(merged.collect()) == sorted(want.select(*merged.columns).collect())
+    assert sorted(merged.drop("page_id").collect()) == sorted(want.collect())
+
+
+def test_upsert_current_takes_the_higher_page_at_equal_times(spark):
+    schema = "question_id long, title string, crawl_tags array<string>, fetched_at timestamp, page_id long"
+    at = datetime(2026, 1, 1)
+    older = spark.createDataFrame([(1, "z", ["a"], at, 1)], schema)
+    newer = spark.createDataFrame([(1, "b", ["c"], at, 2)], schema)
+    for x, y in ((older, newer), (newer, older)):
+        assert versions.upsert_current(x, y, "question_id").collect() == [(1, "b", ["a", "c"], at, 2)]
 
 
 def test_approx_distinct_within_five_percent(spark, root):
@@ -100,8 +110,14 @@ def test_history_tables_merge_batch_by_batch(spark, sf0001):
     assert sorted(merged.collect()) == sorted(full.select(*merged.columns).collect())
 
 
-def test_history_with_buckets_equals_plain(spark, root):
-    copies = versions.question_copies(spark, root)
-    plain = versions.build_history(copies, buckets=1)
-    split = versions.build_history(copies, buckets=4)
-    assert sorted(split.collect()) == sorted(plain.collect())
+def test_history_of_copies_that_change_and_return(spark):
+    times = [datetime(2026, 1, d) for d in range(1, 6)]
+    rows = [(1, text, times[i], i, 0) for i, text in enumerate(["a", "a", None, "a", "b"])]
+    copies = spark.createDataFrame(rows, "question_id long, body string, fetched_at timestamp, page_id long, position int")
+    want = [(1, 1, "a", times[0], times[2], False), (1, 2, None, times[2], times[3], False),
+            (1, 3, "a", times[3], times[4], False), (1, 4, "b", times[4], None, True)]
+    whole = versions.build_history(copies, fields=["body"])
+    assert sorted(whole.collect(), key=lambda r: r.version) == want
+    first = versions.build_history(copies.filter("page_id < 2"), fields=["body"])
+    merged = versions.merge_history_batch(first, copies.filter("page_id >= 2"), fields=["body"])
+    assert sorted(merged.collect(), key=lambda r: r.version) == want

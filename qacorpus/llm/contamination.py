@@ -61,6 +61,25 @@ _units = split_words([" ".join(UNITS).encode()])
 UNIT_HASHES = range_hashes(prefix_sums(BYTE_VALUES[_units.data]), _units.starts, _units.ends)
 
 
+def template_windows(t: Template) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """Hashes of windows of ``t`` by first word and length, equal for equal templates.
+
+    A template that is mostly placeholders says too little, so a window with few literal
+    words is hashed with the words themselves and equals only its verbatim copies.
+    """
+    literal = np.concatenate(([0], np.cumsum(t.kind == 0)))
+    codes, words = prefix_sums(t.codes), prefix_sums(t.words.hashes)
+
+    def hashes(at: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        ends = at + size
+        out = range_hashes(codes, at, ends)
+        few = np.flatnonzero(literal[ends] - literal[at] < MIN_LITERALS * size)
+        out[few] = range_hashes(words, at[few], ends[few])
+        return out ^ np.asarray(size).astype(np.uint64)
+
+    return hashes
+
+
 @dataclass
 class Index:
     """Template windows of some benchmark items, by hash; ``sizes`` are the window lengths in use."""
@@ -81,10 +100,7 @@ def index_items(items: list[tuple[int, str | None]], window: int) -> Index:
         size = min(window, b - a)
         found += [(i, k, size) for k in range(a, b - size + 1)] if size else []
     item, at, size = np.array(found, np.int64).reshape(-1, 3).T
-    literal = np.concatenate(([0], np.cumsum(t.kind == 0)))
-    keep = literal[at + size] - literal[at] >= np.maximum(1, MIN_LITERALS * size)
-    item, at, size = item[keep], at[keep], size[keep]
-    hashes = range_hashes(prefix_sums(t.codes), at, at + size) ^ size.astype(np.uint64)
+    hashes = template_windows(t)(at, size)
     order = np.argsort(hashes, kind="stable")
     return Index([i for i, _ in items], t, sorted(set(size.tolist())), hashes[order], item[order], at[order])
 
@@ -98,13 +114,13 @@ def _matches(index: Index, bodies: list[bytes]) -> list[tuple[int, int, int, boo
     """Per text and item: text, item, matching windows of the text, and whether all match word for word."""
     t = to_template(bodies)
     n = len(t.codes)
-    sums = prefix_sums(t.codes)
+    hashes = template_windows(t)
     ends = np.repeat(t.words.first[1:], np.diff(t.words.first))
     text_of = np.repeat(np.arange(len(bodies)), np.diff(t.words.first))
     found: dict[tuple[int, int], tuple[int, bool]] = {}
     for size in index.sizes:
         at = np.flatnonzero(np.arange(n) + size <= ends)
-        keys = range_hashes(sums, at, at + size) ^ np.uint64(size)
+        keys = hashes(at, size)
         left = np.searchsorted(index.hashes, keys)
         hit = np.flatnonzero(index.hashes[np.minimum(left, len(index.hashes) - 1)] == keys)
         right = np.searchsorted(index.hashes, keys[hit], side="right")
@@ -140,9 +156,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window_words:
 
     Takes doc_id and text, and item_id and text. Numbers, capitalised words and units
     become typed placeholders on both sides; windows of ``window_words`` template words
-    meet by hash, at least half of a window being literal words. A match counts when
-    the replaced values agree one to one, which holds for an item with new numbers and
-    names but not for chance likeness. Returns doc_id, item_id, n_windows and is_exact
+    meet by hash. A match counts when the replaced values agree one to one, which holds
+    for an item with new numbers and names but not for chance likeness. Windows of which
+    less than half are literal words must agree word for word. Returns doc_id, item_id, n_windows and is_exact
     (no value was replaced), one row per pair and input row; clean documents have no
     row. Null and empty texts match nothing. Each block of ``block_items`` items is
     matched against all documents.

@@ -94,6 +94,17 @@ def test_contamination_with_new_numbers_and_names(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD)
 
 
+def test_contamination_with_items_of_few_literal_words(spark):
+    items = ["Anna has 12 kg, Boris 7 kg, Carla 9 kg", "WHICH OF THESE RIVERS FLOWS INTO THE BLACK SEA NEAR THE TOWN OF SULINA",
+             "Ada Lovelace 1815, Alan Turing 1912, Grace Hopper 1906, Edsger Dijkstra 1930, Barbara Liskov 1939"]
+    docs = [(k, f"some words before ({item}) and after") for k, item in enumerate(items)]
+    docs += [(3, items[0].replace("12", "13")), (4, items[1].replace("RIVERS", "STREAMS").replace("SEA", "LAKE")), (5, items[2][::-1])]
+    benchmark, df = spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), spark.createDataFrame(docs, DOC)
+    found = sorted((r.doc_id, r.item_id, r.is_exact) for r in contaminated_documents(df, benchmark).collect())
+    assert found == [(0, 0, True), (1, 1, True), (2, 2, True)]
+    assert sorted(r.doc_id for r in without_contaminated(df, benchmark).collect()) == [3, 4, 5]
+
+
 PAGE = """<html><head><title>t</title></head><body><div class="main-menu">Menu</div><div id="cookie-notice">Cookies</div>
 <div class="page has-sidebar"><h2>Title &amp; more</h2><p>One<br>two&nbsp; three <a href="x>y">link</a><p class="ad">Buy</p><p>Four</p>
 <ul><li>a<li>b</ul><!-- c > d --><script>var x="</p>"</script></div><section id="comments"><p>reader</p></section>

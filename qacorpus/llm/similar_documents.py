@@ -31,6 +31,8 @@ from qacorpus.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 80
 BYTES_PER_KEY = 12
+TASK_BYTES = 32 << 20
+PIVOTS = 8
 
 
 class Bands:
@@ -186,8 +188,84 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"digest": pa.array(digests), "class": pa.array(digests[group])})
 
 
+def _candidates(keyed: DataFrame) -> DataFrame:
+    """Join the sets that share keys: digest and component, for every set that shares one."""
+    first = keyed.groupBy("key").agg(F.min("digest").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    edges = keyed.join(first, "key").select(F.col("digest").alias("a"), F.col("first").alias("b"))
+    return connected_components(edges).select(F.col("node").alias("digest"), "component")
+
+
+def deal_with_pivots(members: DataFrame, keyed: DataFrame, task_bytes: int) -> DataFrame:
+    """Deal the sets of each component into blocks of about ``task_bytes`` or less, near copies mostly together.
+
+    Takes digest, component and bytes, and digest and key. Sets go by the smallest hash
+    of their keys. A few sets, the pivots, go to all blocks of their component, and one
+    of each lot that fills several blocks to all of those, so that what is found in
+    different blocks is connected. Returns digest, component and block.
+    """
+    blocks = F.ceil(2 * F.sum("bytes") / task_bytes)
+    members = members.join(keyed.groupBy("digest").agg(F.min(F.xxhash64("key")).alias("lot")), "digest")
+    lots = members.groupBy("component", "lot").agg(
+        blocks.alias("parts"), F.max(F.struct("bytes", "digest"))["digest"].alias("pivot"), F.sum("bytes").alias("lot_bytes"))
+    lots = lots.join(members.groupBy("component").agg(blocks.alias("blocks")), "component").withColumn(
+        "start", F.pmod("lot", "blocks"))
+    own = members.join(lots, ["component", "lot"]).select(
+        "digest", "component", F.pmod(F.col("start") + F.pmod(F.xxhash64("digest"), "parts"), "blocks").alias("block"))
+    of_all = lots.groupBy("component", "blocks", F.pmod("lot", F.lit(PIVOTS))).agg(
+        F.max(F.struct("lot_bytes", "pivot"))["pivot"].alias("pivot")).select(
+        "pivot", "component", "blocks", F.lit(0).alias("start"), F.col("blocks").alias("parts"))
+    pivots = lots.where("parts > 1").select("pivot", "component", "blocks", "start", "parts").union(of_all).select(
+        "pivot", "component", "blocks", "start", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+    return own.union(pivots.select("pivot", "component", F.pmod(F.col("start") + F.col("part"), "blocks"))).distinct()
+
+
+def deal_in_pairs(members: DataFrame, task_bytes: int) -> DataFrame:
+    """Deal sets so that any two of one component but of different classes meet in a block of about ``task_bytes``.
+
+    Takes digest, component, class and bytes. Sets of a component's largest class need
+    not meet each other, so they are read once for each part of the others. Returns
+    digest, component and block; a set can be in several blocks.
+    """
+    classes = members.groupBy("component", "class").agg(F.sum("bytes").alias("bytes"))
+    parts = classes.groupBy("component").agg(
+        F.max(F.struct("bytes", "class"))["class"].alias("largest"), F.ceil(2 * F.max("bytes") / task_bytes).alias("large"),
+        F.ceil(2 * (F.sum("bytes") - F.max("bytes")) / task_bytes).alias("others"))
+    draw = F.xxhash64("digest")
+    part = F.when(F.col("class") == F.col("largest"), F.col("others") + F.pmod(draw, "large")).otherwise(F.pmod(draw, "others"))
+    pairs = members.join(parts, "component").select(
+        "digest", "component", "others", (F.col("others") + F.col("large")).alias("all"), part.alias("part"),
+        F.explode(F.expr("sequence(0, others + large - 1)")).alias("other"))
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    return pairs.where((low < high) & (low < F.col("others"))).select("digest", "component", (low * F.col("all") + high).alias("block"))
+
+
+def _link_blocks(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return dealt.join(sets, "digest").groupBy("component", "block").applyInArrow(
+        lambda t: _link(t, percent), "digest long, class long")
+
+
+def _link_large(members: DataFrame, keyed: DataFrame, sets: DataFrame, percent: int, task_bytes: int) -> DataFrame:
+    """Link the sets of components that are too large for one task: digest and class.
+
+    Blocks with common pivots connect most near copies. Similar sets that are still apart
+    share a key whose sets are of several classes; only sets with such a key meet again.
+    """
+    def joined_classes(links: DataFrame) -> DataFrame:
+        found = connected_components(links.select(F.col("digest").alias("a"), F.col("class").alias("b")))
+        return found.select(F.col("node").alias("digest"), F.col("component").alias("class"))
+
+    keyed = keyed.join(members, "digest", "left_semi")
+    links = _link_blocks(deal_with_pivots(members, keyed, task_bytes), sets, percent).distinct().checkpoint()
+    classes = joined_classes(links)
+    apart = keyed.join(classes, "digest").groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rest = _candidates(keyed.join(apart, "key", "left_semi")).join(classes, "digest").join(
+        members.select("digest", "bytes"), "digest")
+    return joined_classes(links.union(_link_blocks(deal_in_pairs(rest, task_bytes), sets, percent)))
+
+
 def group_similar_documents(docs: DataFrame, percent: int = SIMILARITY, shingle_words: int = SHINGLE_WORDS,
-                            chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+                            chunk_bytes: int = CHUNK_BYTES, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Connect all documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Takes doc_id and text; other columns are ignored. A-Z count as a-z. Returns one row
@@ -195,7 +273,8 @@ def group_similar_documents(docs: DataFrame, percent: int = SIMILARITY, shingle_
     doc_id that can be reached over similar documents, itself included. A text with
     fewer than ``shingle_words`` words is one shingle; a null, empty or blank text has
     none and stands alone. Equal sets are compared once, however many documents have
-    them. Intermediate sets are kept below the session's checkpoint folder.
+    them, and a task compares about ``task_bytes`` of sets, however many are alike.
+    Intermediate sets are kept below the session's checkpoint folder.
     """
     spark = docs.sparkSession
     chunks = chunk_texts(docs, chunk_bytes)
@@ -207,11 +286,15 @@ def group_similar_documents(docs: DataFrame, percent: int = SIMILARITY, shingle_
     found = spark.read.parquet(path)
 
     keyed = found.select("digest", F.explode("keys").alias("key")).distinct()
-    first = keyed.groupBy("key").agg(F.min("digest").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = connected_components(keyed.join(first, "key").select(F.col("digest").alias("a"), F.col("first").alias("b")))
     sets = found.where("shingles is not null").groupBy("digest").agg(F.first("shingles").alias("shingles"))
-    classes = sets.join(candidates, F.col("digest") == F.col("node")).groupBy("component").applyInArrow(
-        lambda t: _link(t, percent), "digest long, class long")
+    sizes = found.where("shingles is not null").select("digest", (8 * F.col("n_shingles")).alias("bytes")).distinct()
+    candidates = _candidates(keyed).join(sizes, "digest")
+    large = candidates.groupBy("component").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > task_bytes).checkpoint()
+    small = candidates.join(large, "component", "left_anti").select("digest", "component", F.lit(0).alias("block"))
+    classes = _link_blocks(small, sets, percent)
+    if not large.isEmpty():
+        classes = classes.union(
+            _link_large(candidates.join(large, "component", "left_semi"), keyed, sets, percent, task_bytes))
 
     members = found.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("class", "digest")).alias("class"))

@@ -3,8 +3,12 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from qacorpus.llm.components import connected_components
-from qacorpus.llm.similar_documents import Bands, group_similar_documents
+from qacorpus.llm.similar_documents import (TASK_BYTES, Bands, deal_in_pairs, deal_with_pivots,
+                                            group_similar_documents)
 from tests.llm.conftest import DOC, ODD
 
 
@@ -27,7 +31,8 @@ def shingles(text):
     return {tuple(words[k: k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("task_bytes", [TASK_BYTES, 1500])
+def test_groups_match_all_pairs(spark, task_bytes):
     rng, docs = random.Random(4), []
     for _ in range(45):
         base = rng.choices([f"w{k}" for k in range(300)], k=rng.choice([1, 4, 5, 7, 9, 10, 14, 20, 40, 120]))
@@ -37,7 +42,8 @@ def test_groups_match_all_pairs(spark):
                 words[rng.randrange(len(words))] = rng.choice(["new", "W1", "w2 w3"])
             docs.append((len(docs), " ".join(words)))
     found = {r.doc_id: (r.n_shingles, r.component_id)
-             for r in group_similar_documents(spark.createDataFrame(docs, DOC), chunk_bytes=4000).collect()}
+             for r in group_similar_documents(spark.createDataFrame(docs, DOC), chunk_bytes=4000,
+                                              task_bytes=task_bytes).collect()}
     sets = {i: shingles(t) for i, t in docs}
     links = [(i, j) for i, a in sets.items() for j, b in sets.items()
              if i < j and a and 100 * len(a & b) >= 80 * len(a | b)]
@@ -46,6 +52,16 @@ def test_groups_match_all_pairs(spark):
     assert found == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_no_task_holds_a_whole_large_component(spark):
+    members = spark.range(3000).select(F.xxhash64("id").alias("digest"), F.lit(1).alias("component"), F.lit(100).alias("bytes"),
+                                       F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(1).alias("class"))
+    keyed = members.select("digest", F.lit(7).alias("key"))
+    for dealt in (deal_with_pivots(members, keyed, 30_000), deal_in_pairs(members, 30_000)):
+        assert dealt.select("digest").distinct().count() == 3000
+        assert dealt.groupBy("component", "block").count().agg(F.max("count")).first()[0] < 450
+        assert dealt.count() < 5000
+
+
 def test_bands_bound_the_difference_of_similar_sets():
     bands = Bands(80)
     for small in range(1, 400):

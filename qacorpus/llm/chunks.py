@@ -68,8 +68,10 @@ def n_ranges(n_keys: float, keys_per_range: int = KEYS_PER_RANGE) -> int:
 
 def range_slices(keys: np.ndarray, ranges: int) -> list[tuple[int, slice]]:
     """The non-empty ranges of sorted 64-bit ``keys``, each with its slice."""
+    if not len(keys):
+        return []
     which = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    cuts = np.flatnonzero(np.diff(which, prepend=np.uint64(2**63))) if len(keys) else []
+    cuts = np.flatnonzero(np.diff(which, prepend=np.uint64(2**63)))
     return [(int(which[a]), slice(a, b)) for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True)]
 
 
@@ -88,15 +90,16 @@ def shared_keys(rows: DataFrame) -> DataFrame:
     ``rows`` has the columns of ``KEY_ROWS``; the result has chunk, keys (64-bit) and
     chunks (32-bit counts in the order of keys).
     """
-    return rows.groupBy("range").applyInArrow(_shared, "chunk int, keys binary, chunks binary")
+    return rows.groupBy("range").applyInArrow(count_shared, "chunk int, keys binary, chunks binary")
 
 
-def _shared(table: pa.Table) -> pa.Table:
+def count_shared(table: pa.Table) -> pa.Table:
+    """Return to each row (chunk, keys) its keys that other rows have too, with the number of such rows."""
     sent = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    keys = np.concatenate(sent)
+    keys = np.concatenate(sent or [np.empty(0, np.uint64)])
     order = np.argsort(keys, kind="stable")
     ranked = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1]))[: len(keys)])
     counts = np.empty(len(keys), np.uint32)
     sizes = np.diff(np.append(first, len(keys)))
     counts[order] = np.repeat(sizes, sizes)

@@ -4,10 +4,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
+from qacorpus.llm.chunks import range_slices
 from qacorpus.llm.repeated_passages import cut_repeated_passages
-from qacorpus.llm.repeated_strings import cut_repeated_strings, prefix_intervals
+from qacorpus.llm.repeated_strings import (MAX_CONTEXTS, Shape, _describe, _judge_anchors, _send_anchors,
+                                           cut_repeated_strings, find_anchors, prefix_intervals)
 from tests.llm.conftest import DOC, ODD
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,10 +54,11 @@ def test_passages_match_a_count_of_all_windows(spark):
             len(own), sum(gone), runs(gone), kept)
 
 
-@pytest.mark.parametrize("size", [9, 40])
-def test_strings_match_a_count_of_all_windows(spark, size):
+@pytest.mark.parametrize(("size", "max_contexts"), [(9, MAX_CONTEXTS), (40, MAX_CONTEXTS), (9, 3), (40, 1)])
+def test_strings_match_a_count_of_all_windows(spark, size, max_contexts):
     docs = list(enumerate(made_texts(size)))
-    found = {r.doc_id: r for r in cut_repeated_strings(spark.createDataFrame(docs, DOC), size, chunk_bytes=700).collect()}
+    found = {r.doc_id: r for r in cut_repeated_strings(spark.createDataFrame(docs, DOC), size, chunk_bytes=700,
+                                                       max_contexts=max_contexts).collect()}
     seen = count([t.encode() for _, t in docs], size)
     assert 0 < sum(r.n_removed for r in found.values()) < sum(r.n_bytes for r in found.values())
     for i, text in docs:
@@ -62,9 +68,28 @@ def test_strings_match_a_count_of_all_windows(spark, size):
             len(own), sum(gone), runs(gone), bytes(b for b, g in zip(own, gone, strict=True) if not g))
 
 
+def test_contexts_of_a_frequent_gram_do_not_meet():
+    rng, shape = random.Random(5), Shape(40)
+    passage = "".join(rng.choices("abcdefgh", k=90))
+    texts = ["".join(rng.choices("ijklmnop", k=30)) + passage + "".join(rng.choices("ijklmnop", k=30)) for _ in range(300)]
+    chunks = [pa.table({"chunk": pa.array([k] * 100, pa.int32()), "body": [zstandard.compress(t.encode()) for t in texts[k::3]]})
+              for k in range(3)]
+    judged = _judge_anchors(pa.concat_tables(_send_anchors(c, shape, 1, 150) for c in chunks), 150).to_pylist()
+    described = [_describe(c, pa.Table.from_pylist([r for r in judged if r["chunk"] == k]), shape, 1) for k, c in enumerate(chunks)]
+    contexts = Counter(g for t in described for g in t["gram"].to_pylist() if g is not None)
+    assert max(contexts.values(), default=0) <= 150
+    assert all(None in t["gram"].to_pylist() for t in described)
+
+
+def test_anchors_fill_all_ranges_alike():
+    data = np.random.default_rng(6).integers(0, 256, 200_000, np.uint8)
+    grams = np.sort(find_anchors(data, np.array([0, len(data)]), Shape(400)).grams)
+    sizes = [s.stop - s.start for _, s in range_slices(grams, 8)]
+    assert len(sizes) == 8 and max(sizes) < len(grams) / 4
+
+
 def test_prefix_intervals_of_a_sorted_list():
     # banana's suffixes a, ana, anana, banana, na, nana share prefixes of these lengths.
-    import numpy as np
     assert list(prefix_intervals(np.array([1, 3, 0, 0, 2]))) == [(3, 1, 2), (1, 0, 2), (2, 4, 5), (0, 0, 5)]
 
 

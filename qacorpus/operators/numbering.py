@@ -1,155 +1,98 @@
-"""Gap-free numbering within groups without sorting a whole group in one task.
+"""Gap-free numbers, running sums and look-backs within groups, without a task that holds a group.
 
-``row_number().over(Window.partitionBy(group).orderBy(...))`` puts every row of a
-group into one task; a tag holding a third of the data would then be sorted by one
-core. ``dense_index`` splits each group into ordered buckets first:
-
-1. per group, approximate quantiles of the first order column (partial aggregation);
-2. each row's bucket is the number of boundaries below its value, so buckets are
-   ordered and rows with equal values share one;
-3. a small table of row counts per (group, bucket) gives each bucket its offset;
-4. rows are numbered within their bucket and shifted by the offset.
-
-A single heavy value of the first order column is split further by the second.
-The bounds are checkpointed so that every use sees the same ones. The index is
-exact and gap-free; only the bucket sizes are approximate.
+A window over a whole group puts all its rows into one task. Here the rows are dealt
+into ranges of ``(group, order)`` instead and written once, each row with its place in
+its range. A small table with one row per group and range then carries what a range
+needs from those before it: how many rows they hold, their sum or their last row.
+Since the ranges are written, a task that runs again sees the same ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from qacorpus.session import work_dir
+from qacorpus.session import scratch_path
 
-# Target rows per ordered bucket.
-ROWS_PER_BUCKET = 2_000_000
-_BLOCK = 32
+# monotonically_increasing_id() keeps the partition above these bits and the row's position below them.
+_POSITION_BITS = 33
+_PLACE, _RANGE = "_seq_place", "_seq_range"
 
 
-def buckets_for(df: DataFrame, group: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets, two at least, so that those of the largest group hold about ``rows_per_bucket`` rows.
+def _ordered_rows(df: DataFrame, group: Sequence[str], order_by: Sequence[str | Column], ranges: int | None) -> DataFrame:
+    """``df`` written in order, with each row's place in that order and its range."""
+    spark, keys = df.sparkSession, [*group, *order_by]
+    path = scratch_path(spark, "ordered-rows")
+    dealt = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    placed = dealt.sortWithinPartitions(*keys).withColumn(_PLACE, F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    return spark.read.schema(placed.schema).parquet(path).withColumn(_RANGE, F.shiftright(_PLACE, _POSITION_BITS))
 
-    One aggregation over the group keys only; its single-row result is read back.
-    """
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    return max(2, -(-largest // rows_per_bucket))
 
+def _with_carry(rows: DataFrame, group: Sequence[str], carried: DataFrame) -> DataFrame:
+    """Add the columns that ``carried`` holds per group and range; groups may be null."""
+    keys = [*group, _RANGE]
+    named = carried.select(*[F.col(k).alias(f"_seq_key{i}") for i, k in enumerate(keys)],
+                           *[c for c in carried.columns if c not in keys])
+    same = [rows[k].eqNullSafe(named[f"_seq_key{i}"]) for i, k in enumerate(keys)]
+    return rows.join(named, same, "inner").drop(*[f"_seq_key{i}" for i in range(len(keys))])
 
-def prefix_sum(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], weight: str | None,
-               out: str, buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over the rows before each row in its ``group``.
 
-    Rows are ordered by ``order_by`` (``order_by[0]`` numeric); ``weight=None``
-    counts rows, which gives a 0-based index. Exact, with the work split into
-    ordered buckets per group so that a group's largest bucket fits in one task;
-    by default the bucket count follows the largest group (``buckets_for``).
-    ``accuracy`` of the quantile sketch defaults to ten times the bucket count,
-    i.e. bucket sizes within about 10%. Groups that are small by nature, such as
-    the copies of one item, need only a plain window.
-    """
-    group = [group] if isinstance(group, str) else list(group)
-    buckets = buckets or buckets_for(df, group)
-    first = order_by[0]
-    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    accuracy = accuracy or 10 * buckets
-    bucketed = _with_buckets(df, group, order_by, buckets, accuracy).withColumn("_pfx_w", w)
-    keys = [*group, "_pfx_b1", "_pfx_b2"]
-    totals = bucketed.groupBy(*keys).agg(F.sum("_pfx_w").alias("_pfx_n"))
-    before = (Window.partitionBy(*group).orderBy("_pfx_b1", "_pfx_b2")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, F.coalesce(F.sum("_pfx_n").over(before), F.lit(0)).alias("_pfx_offset"))
-    within = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    running = F.coalesce(F.sum("_pfx_w").over(within), F.lit(0)) + F.col("_pfx_offset")
-    return (bucketed.join(offsets, keys, "inner").withColumn(out, running.cast("bigint"))
-            .drop("_pfx_b1", "_pfx_b2", "_pfx_offset", "_pfx_w"))
-
-
-def _bounds(df: DataFrame, keys: list[str], col: str, buckets: int, accuracy: int, name: str) -> DataFrame:
-    """Per ``keys``: sorted distinct quantile bounds of ``col``, their every-``_BLOCK``-th subset, and the
-    values that fill more than one quantile step (heavy values).
-
-    Checkpointed: every later use sees the same bounds, even if a task is rerun and
-    the approximate sketch would merge in another order.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    raw = F.col("_raw")
-    b = (df.groupBy(*keys).agg(F.percentile_approx(F.col(col), probs, accuracy).alias("_raw"))
-         .select(*keys, F.array_distinct(raw).alias(name),
-                 F.array_distinct(F.filter(raw, lambda x, i: (i > 0) & (x == F.element_at(raw, i))))
-                 .alias(f"{name}_heavy")))
-    b = b.withColumn(f"{name}_coarse", F.filter(name, lambda x, i: i % _BLOCK == _BLOCK - 1))
-    return b.checkpoint(eager=True)
-
-
-def _position(name: str, value) -> "F.Column":
-    """Number of sorted bounds in ``name`` below ``value``: whole blocks first, then inside one block."""
-    blocks = F.size(F.filter(f"{name}_coarse", lambda b: b < value))
-    inside = F.size(F.filter(F.slice(name, blocks * _BLOCK + 1, _BLOCK - 1), lambda b: b < value))
-    # No bounds (a group whose values are all null) puts every row in bucket 0.
-    return F.coalesce(blocks * _BLOCK + inside, F.lit(0))
-
-
-def _with_buckets(df: DataFrame, group: list[str], order_by: Sequence[str], buckets: int,
-                  accuracy: int) -> DataFrame:
-    """Add ordered bucket keys ``(_pfx_b1, _pfx_b2)``.
-
-    ``_pfx_b1`` places a row among its group's quantile bounds of the first order
-    column. Rows whose first value is heavy (one value holding several quantile
-    steps, e.g. one question with a third of all answers) are split further by
-    quantiles of the second order column within that value (``_pfx_b2``).
-    """
-    work_dir(df.sparkSession)
-    first = order_by[0]
-    b1 = _bounds(df, group, first, buckets, accuracy, "_pfx_q1")
-    out = (df.join(b1, group, "left")
-           .withColumn("_pfx_b1", _position("_pfx_q1", F.col(first)))
-           .withColumn("_pfx_heavy", F.coalesce(F.array_contains("_pfx_q1_heavy", F.col(first)), F.lit(False))))
-    out = out.drop("_pfx_q1", "_pfx_q1_coarse", "_pfx_q1_heavy")
-    if len(order_by) < 2:
-        return out.withColumn("_pfx_b2", F.lit(0)).drop("_pfx_heavy")
-    second = order_by[1]
-    heavy_rows = out.filter(F.col("_pfx_heavy")).drop("_pfx_heavy")
-    b2 = _bounds(heavy_rows, [*group, first], second, buckets, accuracy, "_pfx_q2")
-    out = out.join(b2.drop("_pfx_q2_heavy"), [*group, first], "left")
-    sub = F.when(F.col("_pfx_heavy"), _position("_pfx_q2", F.col(second))).otherwise(0)
-    return out.withColumn("_pfx_b2", sub).drop("_pfx_heavy", "_pfx_q2", "_pfx_q2_coarse")
-
-
-def dense_index(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], out: str = "idx",
-                buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... within each ``group`` in ascending ``order_by``.
-
-    Ties on all ``order_by`` columns are numbered in an unspecified order.
-    """
-    return prefix_sum(df, group, order_by, None, out, buckets, accuracy)
+def _groups(group: str | Sequence[str]) -> list[str]:
+    return [group] if isinstance(group, str) else list(group)
+
 
+def dense_index(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str | Column], out: str = "idx",
+                ranges: int | None = None) -> DataFrame:
+    """Add ``out``: 0, 1, 2, ... within each ``group`` (``()``: all rows) in ascending ``order_by``.
 
-def previous_values(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str], cols: Sequence[str],
-                    prefix: str = "prev_", buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
+    ``order_by`` takes names or sort expressions. Ties on all of it are numbered in an
+    unspecified order. ``ranges`` fixes the number of ranges; by default it follows the
+    size of ``df``. Pass ids only and join wide columns afterwards.
+    """
+    group = _groups(group)
+    rows = _ordered_rows(df, group, order_by, ranges)
+    sizes = rows.groupBy(*group, _RANGE).agg(F.min(_PLACE).alias("_seq_first"), F.count(F.lit(1)).alias("_seq_n"))
+    before = F.coalesce(F.sum("_seq_n").over(_earlier_ranges(group)), F.lit(0))
+    shift = sizes.select(*group, _RANGE, (F.col("_seq_first") - before).alias("_seq_shift"))
+    return (_with_carry(rows, group, shift).withColumn(out, F.col(_PLACE) - F.col("_seq_shift"))
+            .drop(_PLACE, _RANGE, "_seq_shift"))
+
+
+def prefix_sum(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str | Column], weight: str, out: str,
+               ranges: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows before each row in its ``group``; nulls count as 0."""
+    group = _groups(group)
+    rows = _ordered_rows(df, group, order_by, ranges)
+    sums = rows.groupBy(*group, _RANGE).agg(F.sum(F.col(weight).cast("bigint")).alias("_seq_sum"))
+    offsets = sums.select(*group, _RANGE, F.coalesce(F.sum("_seq_sum").over(_earlier_ranges(group)), F.lit(0)).alias("_seq_offset"))
+    own = Window.partitionBy(*group, _RANGE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.withColumn(out, F.coalesce(F.sum(F.col(weight).cast("bigint")).over(own), F.lit(0)))
+    return (_with_carry(running, group, offsets).withColumn(out, F.col(out) + F.col("_seq_offset"))
+            .drop(_PLACE, _RANGE, "_seq_offset"))
+
+
+def previous_values(df: DataFrame, group: str | Sequence[str], order_by: Sequence[str | Column], cols: Sequence[str],
+                    prefix: str = "prev_", ranges: int | None = None) -> DataFrame:
     """Add ``{prefix}{col}``: each column's value on the row just before, in the group's order.
 
-    The first row of a group gets nulls. Like ``prefix_sum``, a large group is split
-    into ordered buckets: rows look back within their bucket, and a bucket's first
-    row takes the last row of the bucket before it from a small per-bucket table.
-    ``order_by`` must order the rows of a group totally.
+    The first row of a group gets nulls. ``order_by`` must order the rows of a group totally.
     """
-    group = [group] if isinstance(group, str) else list(group)
-    cols = list(cols)
-    buckets = buckets or buckets_for(df, group)
-    b = _with_buckets(df, group, order_by, buckets, accuracy or 10 * buckets)
-    keys = [*group, "_pfx_b1", "_pfx_b2"]
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    local = b.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols],
-                     (F.row_number().over(w) == 1).alias("_seq_first"))
-    last = b.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order_by])).alias("_seq_last"))
-    carry = last.select(*keys, F.lag("_seq_last").over(
-        Window.partitionBy(*group).orderBy("_pfx_b1", "_pfx_b2")).alias("_seq_carry"))
-    out = local.join(carry, keys, "left")
+    group = _groups(group)
+    rows = _ordered_rows(df, group, order_by, ranges)
+    own = Window.partitionBy(*group, _RANGE).orderBy(_PLACE)
+    looked = rows.select("*", *[F.lag(c).over(own).alias(prefix + c) for c in cols],
+                         (F.row_number().over(own) == 1).alias("_seq_first"))
+    last = rows.groupBy(*group, _RANGE).agg(F.max_by(F.struct(*cols), _PLACE).alias("_seq_last"))
+    by_range = Window.partitionBy(*group).orderBy(_RANGE)
+    carry = last.select(*group, _RANGE, F.lag("_seq_last").over(by_range).alias("_seq_carry"))
+    out = _with_carry(looked, group, carry)
     for c in cols:
-        out = out.withColumn(prefix + c, F.when(F.col("_seq_first"), F.col(f"_seq_carry.{c}"))
-                             .otherwise(F.col(prefix + c)))
-    return out.drop("_seq_first", "_seq_carry", "_pfx_b1", "_pfx_b2")
+        out = out.withColumn(prefix + c, F.when(F.col("_seq_first"), F.col(f"_seq_carry.{c}")).otherwise(F.col(prefix + c)))
+    return out.drop(_PLACE, _RANGE, "_seq_first", "_seq_carry")
+
+
+def _earlier_ranges(group: Sequence[str]):
+    return Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)

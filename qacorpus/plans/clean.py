@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from qacorpus.functions.keys import document_key
 from qacorpus.functions.time import utc_timestamp
 from qacorpus.operators.items import flatten_items
-from qacorpus.operators.numbering import buckets_for, dense_index
+from qacorpus.operators.numbering import dense_index
 from qacorpus.operators.pairs import all_pairs, pair_documents, pair_ids
 from qacorpus.operators.tags import drop_failed, failed_tags, only_tags, resolve_tags
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS, clean_docs, clean_pairs
@@ -137,10 +137,8 @@ def clean_numbered_pair_files(spark: SparkSession, root: str, tags: Tags = DEFAU
     """
     export_root = export_root or f"local/{user}/export"
     q_items, a_items = clean_inputs(spark, root, tags, question_fields=("question_id", "title", "body"))
-    # Only ids are numbered; the texts join them afterwards. A tag has at most as many
-    # pairs as answer items, a cheap count to size the buckets from.
-    buckets = buckets_for(a_items.select("tag"), ["tag"])
-    ids = dense_index(pair_ids(q_items, a_items), "tag", ["question_id", "answer_id"], "idx", buckets=buckets)
+    # Only ids are numbered; the texts join them afterwards.
+    ids = dense_index(pair_ids(q_items, a_items), "tag", ["question_id", "answer_id"])
     numbered = all_pairs(q_items, a_items).join(ids, ["tag", "question_id", "answer_id"])
     key = F.concat(F.lit(f"{export_root}/"), F.col("tag"), F.lit("/pair_"), F.col("idx").cast("string"),
                    F.lit(".json"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from qacorpus.functions.time import utc_date, whole_seconds_between
 from qacorpus.operators.items import (ID_FIELD, ITEM_FIELDS, crawl_name, flatten_items, is_error_envelope,
                                       items_missing, latest_copies)
-from qacorpus.operators.numbering import buckets_for, dense_index, prefix_sum, previous_values
+from qacorpus.operators.numbering import dense_index, prefix_sum, previous_values
 from qacorpus.operators.tags import only_tags, resolve_tags
 from qacorpus.plans.clean import DEFAULT_TAGS, Tags
 from qacorpus.plans.sql_common import ALL_TAGS, ANSWER_ITEMS, QUESTION_ITEMS
@@ -141,7 +141,7 @@ def out_of_order_pages(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes fetched before the previous page of the same crawl (late uploads).
 
     Runs over envelope metadata only (one small row per file); a very long crawl
-    is split into ordered buckets by ``previous_values``.
+    is split into ranges by ``previous_values``.
     """
     env = _envelope_meta(spark, root).select("entity", "tag", "crawl", "page_id", "page", "fetched_at")
     prev = previous_values(env, ["entity", "tag", "crawl"], ["page", "page_id"], ["page", "fetched_at"])
@@ -235,8 +235,7 @@ def answer_request_batches(spark: SparkSession, root: str, tags: Tags = DEFAULT_
     chosen = resolve_tags(tables.topic_tags(spark, root), tags)
     q = flatten_items(only_tags(tables.question_pages(spark, root), chosen), "questions", ["question_id"])
     ids = q.filter(F.col("question_id").isNotNull()).select("tag", "question_id").distinct()
-    # Distinct ids per tag are at most the tag's question items: size buckets from those.
-    numbered = dense_index(ids, "tag", ["question_id"], "idx", buckets=buckets_for(q.select("tag"), ["tag"]))
+    numbered = dense_index(ids, "tag", ["question_id"])
     batches = numbered.withColumn("batch_no", F.floor(F.col("idx") / batch_size).cast("int"))
     return (batches.groupBy("tag", "batch_no").agg(F.array_sort(F.collect_list("question_id")).alias("ids"))
             .select("tag", "batch_no", F.size("ids").cast("int").alias("n_ids"),
@@ -247,7 +246,7 @@ def _numbered_items(env: DataFrame, entity: str, max_items: int) -> DataFrame:
     """Items of error-free envelopes with a gap-free per-tag file number.
 
     Envelope-level prefix sums of item counts (one small row per envelope, split
-    into ordered buckets so a hot tag is not one task) give each envelope its
+    into ranges so a hot tag is not one task) give each envelope its
     offset within the tag; an item's index is offset + position, so the items
     themselves are never sorted.
     """

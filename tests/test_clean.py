@@ -27,7 +27,7 @@ def test_numbering_with_many_buckets_per_tag(spark, root):
     # Few rows per bucket: offsets carry the numbering across buckets.
     from qacorpus.operators.numbering import dense_index
     pairs = clean.clean_unique_pair_files(spark, root).select("tag", "question_id", "answer_id")
-    got = dense_index(pairs, "tag", ["question_id", "answer_id"], "idx", buckets=7)
+    got = dense_index(pairs, "tag", ["question_id", "answer_id"], "idx", ranges=7)
     from pyspark.sql import Window
     want = pairs.withColumn("idx", F.row_number().over(
         Window.partitionBy("tag").orderBy("question_id", "answer_id")) - 1)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from qacorpus.operators.numbering import buckets_for, dense_index, prefix_sum
+from qacorpus.operators.numbering import dense_index, prefix_sum, previous_values
 from qacorpus.operators.topk import top_k_per_group
 
 
@@ -16,9 +16,9 @@ def rows(spark):
     return spark.createDataFrame(data, "g string, v long, w long")
 
 
-@pytest.mark.parametrize("buckets", [None, 2, 13, 64])
-def test_prefix_sum_matches_window(spark, rows, buckets):
-    got = prefix_sum(rows, "g", ["v"], "w", "s", buckets=buckets)
+@pytest.mark.parametrize("ranges", [None, 2, 13, 64])
+def test_prefix_sum_matches_window(spark, rows, ranges):
+    got = prefix_sum(rows, "g", ["v"], "w", "s", ranges=ranges)
     upto = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     want = rows.withColumn("s", F.coalesce(F.sum("w").over(upto), F.lit(0)))
     # Rows tied on v may be summed in either order; compare per (g, v) the multiset of sums.
@@ -27,9 +27,9 @@ def test_prefix_sum_matches_window(spark, rows, buckets):
     assert keyed(got) == keyed(want)
 
 
-@pytest.mark.parametrize("buckets", [None, 5])
-def test_dense_index_is_gap_free(spark, rows, buckets):
-    got = dense_index(rows, "g", ["v", "w"], "idx", buckets=buckets).collect()
+@pytest.mark.parametrize("ranges", [None, 5])
+def test_dense_index_is_gap_free(spark, rows, ranges):
+    got = dense_index(rows, "g", ["v", "w"], "idx", ranges=ranges).collect()
     by_group = {}
     for r in got:
         by_group.setdefault(r.g, []).append(r)
@@ -40,11 +40,6 @@ def test_dense_index_is_gap_free(spark, rows, buckets):
         assert keys == sorted(keys)
 
 
-def test_buckets_follow_largest_group(rows):
-    assert buckets_for(rows, ["g"], rows_per_bucket=1000) == 3
-    assert buckets_for(rows, ["g"], rows_per_bucket=10_000) == 2
-
-
 @pytest.mark.parametrize("salt", [1, 4, 64])
 def test_top_k_matches_window(spark, rows, salt):
     order = [F.col("w").desc_nulls_last(), F.col("v").asc_nulls_last()]
@@ -56,27 +51,29 @@ def test_top_k_matches_window(spark, rows, salt):
     assert norm(got) == norm(want.select(*got.columns))
 
 
-def test_heavy_first_value_is_split_by_second_column(spark):
-    from qacorpus.operators.numbering import _with_buckets
-    # One made-up "question" (v = 7) holds most rows of the group.
-    data = [("g", 7, i) for i in range(2000)] + [("g", i, 0) for i in range(300)]
-    df = spark.createDataFrame(data, "g string, v long, w long")
-    b = _with_buckets(df, ["g"], ["v", "w"], 16, 1000)
-    sizes = [r["count"] for r in b.groupBy("_pfx_b1", "_pfx_b2").count().collect()]
-    assert max(sizes) < 600
-    got = dense_index(df, "g", ["v", "w"], "idx", buckets=16).collect()
-    assert sorted(r.idx for r in got) == list(range(len(data)))
-    ordered = [(r.v, r.w) for r in sorted(got, key=lambda r: r.idx)]
-    assert ordered == sorted(ordered)
+def test_a_heavy_value_is_numbered_by_the_next_column(spark):
+    # One made-up "question" (v = 7) holds most rows of the group; another group has no name.
+    data = [("g", 7, i) for i in range(2000)] + [("g", i, 0) for i in range(300)] + [(None, 1, 1), (None, 0, 5)]
+    got = dense_index(spark.createDataFrame(data, "g string, v long, w long"), "g", ["v", "w"], ranges=16).collect()
+    for g in ("g", None):
+        own = sorted((r for r in got if r.g == g), key=lambda r: r.idx)
+        assert [r.idx for r in own] == list(range(sum(d[0] == g for d in data)))
+        assert [(r.v, r.w) for r in own] == sorted((r.v, r.w) for r in own)
+
+
+def test_all_rows_are_numbered_in_descending_order(spark):
+    df = spark.createDataFrame([(i, i % 10) for i in range(100)], "id long, v long")
+    got = dense_index(df, (), [F.desc("v"), "id"], ranges=7).sort("idx").collect()
+    assert [(r.idx, -r.v, r.id) for r in got] == [(i, *k) for i, k in enumerate(sorted((-(i % 10), i) for i in range(100)))]
+    assert dense_index(df.where("v > 99"), (), ["v"]).count() == 0
 
 
-@pytest.mark.parametrize("buckets", [None, 3, 16])
-def test_previous_values_match_lag(spark, buckets):
-    from qacorpus.operators.numbering import previous_values
+@pytest.mark.parametrize("ranges", [None, 3, 16])
+def test_previous_values_match_lag(spark, ranges):
     # Made-up sequences: one long group with repeats and nulls, and short ones.
     data = [("a", i, None if i % 7 == 0 else i % 3) for i in range(500)] + [("b", 1, 5), ("c", 2, None), ("c", 3, 1)]
     df = spark.createDataFrame(data, "g string, t long, x long")
-    got = previous_values(df, "g", ["t"], ["x", "t"], buckets=buckets)
+    got = previous_values(df, "g", ["t"], ["x", "t"], ranges=ranges)
     w = Window.partitionBy("g").orderBy("t")
     want = df.select("*", F.lag("x").over(w).alias("prev_x"), F.lag("t").over(w).alias("prev_t"))
 

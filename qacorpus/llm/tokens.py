@@ -111,52 +111,60 @@ def _send(table: pa.Table, path: str, ranges: int) -> pa.Table:
 
 
 def _encode(table: pa.Table, path: str) -> pa.Table:
-    """Encode the distinct words of a range once, and answer each chunk in the order of its own words."""
+    """Encode the distinct words of a range once, and answer each chunk in the order of its own words.
+
+    The chunks' lists are read twice, so that only one of them is in memory at a time.
+    """
     read, pack = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor(level=3).compress
-    sent = [json.loads(read(w)) for w in table["words"].to_pylist()]
-    known: dict[str, np.ndarray] = dict.fromkeys(w for words in sent for w in words)
+    sent = lambda: (json.loads(read(w.as_py())) for w in table["words"])
+    known: dict[str, bytes] = {}
+    for own in sent():
+        known.update(dict.fromkeys(own, b""))
     words = list(known)
     for k in range(0, len(words), 10_000):
         some = words[k: k + 10_000]
         for w, e in zip(some, _load(path).encode_batch(some, add_special_tokens=False), strict=True):
-            known[w] = np.array(e.ids, np.uint32)
+            known[w] = np.array(e.ids, np.uint32).tobytes()
     answers = []
-    for own in sent:
+    for own in sent():
         ids = [known[w] for w in own]
-        sizes = np.fromiter(map(len, ids), np.uint32, len(ids))
-        answers.append(pack(sizes.tobytes() + np.concatenate(ids).tobytes()))
+        sizes = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
+        answers.append(pack(sizes.astype(np.uint32).tobytes() + b"".join(ids)))
     return pa.table({"chunk": table["chunk"], "range": table["range"], "ids": pa.array(answers, pa.binary())})
 
 
-def _join_ids(table: pa.Table, answers: pa.Table, path: str, ranges: int) -> pa.Table:
+def _join_ids(table: pa.Table, answers: pa.Table, path: str, ranges: int, decode: bool) -> pa.Table:
     """Put the ids of every word in its place, and decode them again through the pieces of the vocabulary."""
     read, split, number = zstandard.ZstdDecompressor().decompress, Splitter(path), Numbers()
-    texts = [array("I", map(number.__getitem__, split(body.decode()))) for body in unpack(table)]
+    texts = [array("I", map(number.__getitem__, split(read(body.as_py()).decode()))) for body in table["body"]]
     answer = dict(zip(answers["range"].to_pylist(), answers["ids"].to_pylist(), strict=True))
-    piece, ids_of, text_of = pieces(path), [b""] * len(number), [b""] * len(number)
+    piece, ids_of, text_of = pieces(path) if decode else [], [b""] * len(number), [b""] * len(number)
     for r, words in enumerate(_by_range(number, ranges)):
         if words:
             data = np.frombuffer(read(answer[r]), np.uint32)
             ids, at = data[len(words):], 0
-            known = list(map(piece.__getitem__, ids.tolist()))
+            known = list(map(piece.__getitem__, ids.tolist())) if decode else []
             for w, n in zip(words, data[: len(words)].tolist(), strict=True):
                 k = number[w]
                 ids_of[k], text_of[k] = ids[at: at + n].tobytes(), b"".join(known[at: at + n])
                 at += n
-    all_ids = [b"".join(map(ids_of.__getitem__, t)) for t in texts]
-    decoded = [b"".join(map(text_of.__getitem__, t)).decode(errors="replace") for t in texts]
-    return pa.table({"doc_id": table["doc_id"], "ids": pa.array(all_ids, pa.binary()), "decoded": pa.array(decoded, pa.string())})
+    out = {"doc_id": table["doc_id"], "ids": pa.array((b"".join(map(ids_of.__getitem__, t)) for t in texts), pa.binary())}
+    if decode:
+        out["decoded"] = pa.array((b"".join(map(text_of.__getitem__, t)).decode(errors="replace") for t in texts), pa.string())
+    return pa.table(out)
 
 
-def encode_corpus(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Encode whole texts with a byte-level BPE vocabulary and decode the ids again.
+def encode_corpus(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int = CHUNK_BYTES,
+                  decode: bool = True) -> DataFrame:
+    """Encode whole texts with a byte-level BPE vocabulary and, with ``decode``, decode the ids again.
 
     Takes doc_id and text; other columns are ignored. Chunks of documents send their
     distinct words to a table that encodes each word once, and put the returned ids in
     the place of the words. Returns per input row doc_id, ids (little-endian unsigned
     32-bit integers) and decoded (the text of the ids). Special tokens in a text become
-    their ids; none are added. Null and empty texts have no ids. ``tokenizer_file``
-    must exist on every executor; by default it is found through TOKENIZER_DIR.
+    their ids; none are added. Null and empty texts have no ids, and an empty table gives
+    an empty one. A long text is encoded in one task. ``tokenizer_file`` must exist on
+    every executor; by default it is found through TOKENIZER_DIR.
     """
     path = tokenizer_file or default_tokenizer()
     chunks = chunk_texts(docs, chunk_bytes)
@@ -164,8 +172,8 @@ def encode_corpus(docs: DataFrame, tokenizer_file: str | None = None, chunk_byte
     sent = chunks.texts.groupBy("chunk").applyInArrow(
         lambda t: _send(t, path, ranges), "range int, chunk int, words binary")
     answers = sent.groupBy("range").applyInArrow(lambda t: _encode(t, path), "chunk int, range int, ids binary")
-    return with_answers(chunks.texts, answers, lambda t, a: _join_ids(t, a, path, ranges),
-                        "doc_id long, ids binary, decoded string")
+    return with_answers(chunks.texts, answers, lambda t, a: _join_ids(t, a, path, ranges, decode),
+                        "doc_id long, ids binary" + (", decoded string" if decode else ""))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

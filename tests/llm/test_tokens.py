@@ -24,3 +24,8 @@ def test_words_encode_alike_alone_and_in_the_text():
         text = "".join(rng.choices(parts, k=rng.randint(1, 9)))
         alone = [i for w in split(text) for i in library.encode(w, add_special_tokens=False).ids]
         assert alone == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_ids_alone_are_the_same(spark, odd_docs):
+    both, ids = (sorted((r.doc_id or 0, bytes(r.ids)) for r in encode_corpus(odd_docs, decode=d).collect()) for d in (True, False))
+    assert both == ids and "decoded" not in encode_corpus(odd_docs, decode=False).columns

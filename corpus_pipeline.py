@@ -30,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Of rows that repeat an id, one stays; rows without an id stay. The ids to act on are
+    Of rows that repeat an id, the one whose text sorts first stays; rows without an id stay. The ids to act on are
     written first, so that Spark knows their size and moves texts only if it must.
     """
     path = scratch_path(spark, "near-copies")
@@ -39,7 +39,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     groups.where("is_copy or rows > 1").write.partitionBy("is_copy").parquet(path)
     found = spark.read.schema("doc_id long, rows long, is_copy boolean").parquet(path)
     repeated = found.where("not is_copy").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = F.min_by(F.struct(*docs.columns), F.struct("text")).alias("row")
+    once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
     return docs.join(found.select("doc_id"), "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
@@ -57,7 +58,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the texts: doc_id, n_tokens and ids, little-endian unsigned 32-bit integers."""
-    return encode_corpus(docs).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return encode_corpus(docs, decode=False).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -6,8 +6,14 @@
     land        write crawled items as JSON envelope files of bounded size
     quarantine  copy error envelopes and bad items to quarantine tables
     enrich      apply a recorded enrichment run to a store folder
+    enrich-store  enrich the documents of a store folder that have no output yet
+    refresh     clean tags into a store folder and enrich what has no output, in one run
     report      run one report over the landed tables and save it as Parquet
 
+``enrich-store`` and ``refresh`` ask the model behind ``--client module:factory``, where
+``factory()`` builds an object with ``complete(messages, model, temperature)``. Without a
+client they replay the logged runs in the landed tables.
+
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings are those of the submit command.
 """
@@ -15,11 +21,15 @@ settings are those of the submit command.
 from __future__ import annotations
 
 import argparse
+import importlib
 import json
 
 from pyspark.sql import SparkSession
 
-from qacorpus.plans import calls, clean, clean_files, crawl, enrich, profiles, store, versions
+from qacorpus.functions.keys import DEFAULT_SUFFIX
+from qacorpus.plans import calls, clean, clean_files, corpus_table, crawl, enrich, profiles, refresh, store, versions
+from qacorpus.plans.enrich_live import outcome_summary
+from qacorpus.sources import tables
 
 # Reports the ``report`` command can save, by name.
 REPORTS = {
@@ -42,6 +52,7 @@ REPORTS = {
     "classify_document_shapes": store.classify_document_shapes,
     "pending_documents": store.pending_documents,
     "store_progress_by_prefix": store.store_progress_by_prefix,
+    "duplicate_documents_across_users": corpus_table.duplicate_documents_across_users,
     "run_outcome_summary": calls.run_outcome_summary,
     "call_outcomes_by_hour": calls.call_outcomes_by_hour,
     "token_usage_by_run": calls.token_usage_by_run,
@@ -62,6 +73,7 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("--output", required=True, help="store root the documents are written below")
     f.add_argument("--tags", nargs="+", default=["all"])
     f.add_argument("--user", default=clean.DEFAULT_USER)
+    f.add_argument("--topics", help="folder with the topic_tags table that says what `all` means; default: every tag with files")
     i = sub.add_parser("incremental")
     i.add_argument("--input", required=True)
     i.add_argument("--output", required=True)
@@ -79,6 +91,19 @@ def parser() -> argparse.ArgumentParser:
     e.add_argument("--input", required=True, help="folder with store_objects and model_replies")
     e.add_argument("--store", required=True, help="store root the outputs are written below")
     e.add_argument("--run", type=int, default=None)
+    for name in ("enrich-store", "refresh"):
+        e = sub.add_parser(name)
+        e.add_argument("--input", required=name == "refresh", help="folder of the landed tables")
+        e.add_argument("--store", required=True, help="store root the documents and outputs are written below")
+        e.add_argument("--suffix", default=DEFAULT_SUFFIX)
+        e.add_argument("--client", help="module:factory of the chat model's client")
+        e.add_argument("--prompt", default=enrich.DEFAULT_PROMPT)
+        e.add_argument("--model", default=enrich.DEFAULT_MODEL)
+        e.add_argument("--temperature", type=float, default=enrich.DEFAULT_TEMPERATURE)
+        e.add_argument("--run", type=int, help="replay this logged run only")
+        if name == "refresh":
+            e.add_argument("--tags", nargs="+", default=["all"])
+            e.add_argument("--user", default=refresh.STORE_USER)
     r = sub.add_parser("report")
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--input", required=True)
@@ -86,13 +111,21 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
+def _replies(spark: SparkSession, args: argparse.Namespace) -> refresh.Replies:
+    if args.client:
+        module, factory = args.client.split(":")
+        return refresh.LiveReplies(getattr(importlib.import_module(module), factory), args.prompt, args.model, args.temperature)
+    return refresh.RecordedReplies(tables.model_replies(spark, args.input), args.run)
+
+
 def main(argv: list[str] | None = None) -> dict:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"qacorpus-{args.command}").getOrCreate()
     if args.command == "clean":
         result = clean.run_clean_job(spark, args.input, args.output, args.tags, args.user, args.shape)
     elif args.command == "clean-files":
-        result = clean_files.run_clean_files_job(spark, None, args.input, args.output, args.tags, args.user)
+        topics = tables.topic_tags(spark, args.topics) if args.topics else None
+        result = clean_files.run_clean_files_job(spark, topics, args.input, args.output, args.tags, args.user)
     elif args.command == "incremental":
         result = clean.run_incremental_clean(spark, args.input, args.output, args.since, args.tags, args.user)
     elif args.command == "land":
@@ -104,6 +137,12 @@ def main(argv: list[str] | None = None) -> dict:
         result = {"written": args.output}
     elif args.command == "enrich":
         result = enrich.run_enrichment_replay(spark, args.input, args.store, args.run)
+    elif args.command == "enrich-store":
+        outcomes = refresh.run_enrichment(spark, args.store, _replies(spark, args), args.suffix)
+        result = {r.status: r.n for r in outcome_summary(outcomes).collect()}
+    elif args.command == "refresh":
+        corpus = refresh.refresh_store(spark, args.input, args.store, _replies(spark, args), args.tags, args.user, args.suffix)
+        result = {r.origin: r["count"] for r in corpus.groupBy("origin").count().collect()}
     else:
         REPORTS[args.name](spark, args.input).write.parquet(args.output)
         result = {"written": args.output}

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from hashlib import sha256
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -54,7 +55,7 @@ def _kind(v) -> str:
     return "number"
 
 
-def _parse(text):
+def parse_value(text):
     """(ok, value) under Python's json rules."""
     if text is None:
         return False, None
@@ -64,32 +65,60 @@ def _parse(text):
         return False, None
 
 
-def _safe(text: str) -> str:
+def storable(text: str) -> str:
     """Write half characters (lone surrogates) as JSON escapes: no column can hold them as they are."""
     return HALF_CHARACTER.sub(lambda m: f"\\u{ord(m[0]):04x}", text)
 
 
 def _dump(v) -> str:
-    return _safe(json.dumps(v, ensure_ascii=False, separators=(",", ":")))
+    return storable(json.dumps(v, ensure_ascii=False, separators=(",", ":")))
 
 
 def same_value(a, b) -> bool:
     """Whether two parsed JSON values are equal: numbers by value, true apart from 1, NaN equal to itself."""
-    if isinstance(a, dict) and isinstance(b, dict):
-        return a.keys() == b.keys() and all(same_value(v, b[k]) for k, v in a.items())
-    if isinstance(a, list) and isinstance(b, list):
-        return len(a) == len(b) and all(map(same_value, a, b))
-    if isinstance(a, bool) or isinstance(b, bool):
-        return a is b
-    return a == b or (a != a and b != b)
+    left = [(a, b)]
+    while left:
+        a, b = left.pop()
+        if isinstance(a, dict) and isinstance(b, dict) and a.keys() == b.keys():
+            left.extend((v, b[k]) for k, v in a.items())
+        elif isinstance(a, list) and isinstance(b, list) and len(a) == len(b):
+            left.extend(zip(a, b, strict=True))
+        elif isinstance(a, (dict, list, bool)) or isinstance(b, (dict, list, bool)):
+            if a is not b:
+                return False
+        elif a != b and (a == a or b == b):
+            return False
+    return True
+
+
+def _number(text: str) -> int | float:
+    """A JSON number with a fraction or exponent; whole ones become integers, as which they are equal."""
+    x = float(text)
+    return int(x) if x.is_integer() else x
+
+
+def canonical(text) -> str | None:
+    """One spelling for all JSON texts with an equal value: keys sorted, numbers by value; null if not JSON."""
+    if text is None:
+        return None
+    try:
+        return json.dumps(json.loads(text, parse_float=_number), sort_keys=True, separators=(",", ":"))
+    except (ValueError, RecursionError):
+        return None
+
+
+@F.pandas_udf(T.BinaryType())
+def json_digest(texts: pd.Series) -> pd.Series:
+    """A SHA-256 digest that two JSON texts share if and only if their values are equal; null if not JSON."""
+    return pd.Series([None if c is None else sha256(c.encode()).digest() for c in map(canonical, texts)], dtype=object)
 
 
 def describe(text):
     """Validity, kind, falsiness, top-level keys and compact form of one JSON text."""
-    ok, v = _parse(text)
+    ok, v = parse_value(text)
     if not ok:
         return (False, None, None, None, None)
-    keys = [_safe(k) for k in v] if isinstance(v, dict) else None
+    keys = [storable(k) for k in v] if isinstance(v, dict) else None
     return (True, _kind(v), not v, keys, _dump(v))
 
 
@@ -109,7 +138,7 @@ def classify_reply(reply):
     """(result_class, result) of a model reply: no_content, bad_json, falsy or ok."""
     if reply is None:
         return ("no_content", None)
-    ok, v = _parse(strip_fences_py(reply))
+    ok, v = parse_value(strip_fences_py(reply))
     if not ok:
         return ("bad_json", None)
     if not v:
@@ -124,13 +153,13 @@ def reply_info(replies: pd.Series) -> pd.DataFrame:
 
 
 def changed_fields_py(a: str, b: str):
-    ok_a, va = _parse(a)
-    ok_b, vb = _parse(b)
+    ok_a, va = parse_value(a)
+    ok_b, vb = parse_value(b)
     if not (ok_a and ok_b):
         return None
     if isinstance(va, dict) and isinstance(vb, dict):
         keys = set(va) | set(vb)
-        return sorted(_safe(k) for k in keys if k not in va or k not in vb or not same_value(va[k], vb[k]))
+        return sorted(storable(k) for k in keys if k not in va or k not in vb or not same_value(va[k], vb[k]))
     return [] if same_value(va, vb) else ["*"]
 
 
@@ -141,8 +170,8 @@ def changed_fields(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def equal_py(a: str, b: str):
-    ok_a, va = _parse(a)
-    ok_b, vb = _parse(b)
+    ok_a, va = parse_value(a)
+    ok_b, vb = parse_value(b)
     return ok_a and ok_b and same_value(va, vb)
 
 

@@ -186,6 +186,11 @@ DOCUMENT_TABLE_SCHEMA = ("question_id BIGINT, title STRING, question_body STRING
                          "answer_body STRING, tag STRING")
 
 
+def by_size(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out by ``columns`` before a partitioned write, so that a value's number of files follows its size."""
+    return df.hint("rebalance", *columns)
+
+
 def write_tag_partitions(docs: DataFrame, table_root: str, processed_tags: list[str] | None = None) -> None:
     """Write documents as a Parquet table partitioned by tag, replacing only the tags present.
 
@@ -195,7 +200,7 @@ def write_tag_partitions(docs: DataFrame, table_root: str, processed_tags: list[
     nothing. Which tags were written is observed during the write itself.
     """
     seen = Observation("written_tags")
-    observed = docs.observe(seen, F.collect_set("tag").alias("tags"))
+    observed = by_size(docs.observe(seen, F.collect_set("tag").alias("tags")), "tag")
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tag").parquet(table_root))
     written = set(seen.get["tags"] or [])

@@ -254,7 +254,7 @@ def _numbered_items(env: DataFrame, entity: str, max_items: int) -> DataFrame:
     id_field = ID_FIELD[entity]
     counts = ok.select("tag", "page_id", F.coalesce(F.size(F.col(f"items.{id_field}")), F.lit(0)).alias("_n"))
     offsets = prefix_sum(counts, "tag", ["page_id"], "_n", "_offset").select("tag", "page_id", "_offset")
-    items = flatten_items(env, entity, envelope_cols=("page_id", "tag"))
+    items = flatten_items(env, entity)
     return (items.join(offsets, ["tag", "page_id"])
             .withColumn("file_no", F.floor((F.col("_offset") + F.col("position")) / max_items).cast("int"))
             .drop("_offset"))
@@ -269,13 +269,16 @@ def land_raw_envelopes(spark: SparkSession, root: str, max_items: int = 100) ->
 def write_raw_envelopes(spark: SparkSession, root: str, out_root: str, max_items: int = 100) -> None:
     """Write each entity's items as JSON envelope files ``{out_root}/{entity}/tag={tag}/``.
 
-    Every file holds one envelope ``{"file_no": n, "items": [...]}`` of at most
-    ``max_items`` unchanged items, which the clean job's envelope reader accepts.
+    Every file holds one envelope ``{"file_no": n, "items": [...], "origins": [...]}`` of at
+    most ``max_items`` unchanged items. ``origins`` says which page each item came from and
+    when, so that the clean job picks the same copies from the files as from the tables.
     """
     for entity in ENTITIES:
         items = _numbered_items(tables.envelopes(spark, root, entity), entity, max_items)
         env = (items.groupBy("tag", "file_no")
-               .agg(F.collect_list(F.struct(*ITEM_FIELDS[entity])).alias("items")))
+               .agg(F.collect_list(F.struct(F.struct(*ITEM_FIELDS[entity]).alias("item"),
+                                            F.struct("page_id", "fetched_at").alias("origin"))).alias("_rows"))
+               .select("tag", "file_no", F.col("_rows.item").alias("items"), F.col("_rows.origin").alias("origins")))
         (env.repartition("tag", "file_no").write.option("maxRecordsPerFile", 1)
          .option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
          .partitionBy("tag").json(f"{out_root.rstrip('/')}/{entity}"))

@@ -28,3 +28,11 @@ def test_land_quarantine_and_enrich_commands(spark, sf0001):
     result = cli.main(["enrich", "--input", sf0001, "--store", f"{out}/store"])
     written = [os.path.join(d, f) for d, _, fs in os.walk(f"{out}/store") for f in fs]
     assert result["files"] == len(written)
+
+
+def test_refresh_and_enrich_store_commands(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cli-refresh-")
+    first = cli.main(["refresh", "--input", sf0001, "--store", out, "--tags", "all", "--user", "cli"])
+    assert first == {"source": clean.clean_tag_documents(spark, sf0001, user="cli").count()}
+    # A built-in that can't serve as a client: every document fails on its own, and none gets an output.
+    assert cli.main(["enrich-store", "--store", out, "--client", "builtins:object"]) == {"failed": first["source"]}

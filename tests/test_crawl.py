@@ -46,6 +46,36 @@ def test_written_envelopes_round_trip(spark, sf0001):
         items = back.select("tag", F.explode("items").alias("i")).select("tag", "i.*")
         want = flat(spark, sf0001).select(*items.columns)
         assert items.exceptAll(want).count() == 0 and want.exceptAll(items).count() == 0
+        fetched = back.select("page_id", "tag", "fetched_at").distinct()
+        assert fetched.exceptAll(flat(spark, sf0001).select(*fetched.columns).distinct()).count() == 0
+
+
+def test_landed_files_give_the_documents_of_the_tables(spark, root):
+    from qacorpus.plans import clean, clean_files
+    out = tempfile.mkdtemp(prefix="land-clean-")
+    crawl.write_raw_envelopes(spark, root, f"{out}/landed", max_items=7)
+    failed = {r.tag for e in ("questions", "answers") for r in crawl.error_envelopes(spark, root, e).select("tag").collect()}
+    clean_files.run_clean_files_job(spark, None, f"{out}/landed", f"{out}/store", user="u")
+    got = {r.key: tuple(r)[2:] for r in clean_files.read_documents(spark, f"{out}/store").collect() if r.tag not in failed}
+    want = clean.clean_tag_documents(spark, root, None, "u").select("key", *clean.KEYED_FIELDS).collect()
+    assert got == {r.key: tuple(r)[1:] for r in want}
+
+
+def test_tags_keep_their_signs_in_files(spark):
+    from qacorpus.plans.clean_files import read_documents, run_clean_files_job
+    from qacorpus.sources.envelope_files import scan_envelope_files
+    # Made-up envelopes of tags whose names need care in paths.
+    tags = ["c++", "c#", "100%", "a b", "x%20y"]
+    out = tempfile.mkdtemp(prefix="signs-")
+    for tag in tags:
+        os.makedirs(f"{out}/in/{tag}")
+        for entity, item in (("questions", {"question_id": 1, "body": tag}), ("answers", {"question_id": 1, "answer_id": 2, "body": "a"})):
+            with open(f"{out}/in/{tag}/{entity}.json", "w") as f:
+                json.dump({"items": [item]}, f)
+    assert run_clean_files_job(spark, None, f"{out}/in", f"{out}/store", user="u")["files"] == len(tags)
+    assert {(r.tag, r.question_body) for r in read_documents(spark, f"{out}/store").collect()} == {(t, t) for t in tags}
+    spark.createDataFrame([(t, 1) for t in tags], "tag string, has_more int").write.partitionBy("tag").json(f"{out}/landed")
+    assert {r.tag for r in scan_envelope_files(spark, f"{out}/landed", "questions", keep_broken=True).collect()} == set(tags)
 
 
 def test_quarantine_and_flat_item_tables(spark, sf0001):

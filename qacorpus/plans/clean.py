@@ -161,11 +161,13 @@ def incremental_clean_since(spark: SparkSession, root: str, since: datetime | st
                             tags: Tags = DEFAULT_TAGS, user: str = DEFAULT_USER) -> DataFrame:
     """Documents whose question or answers arrived after ``since``, rebuilt from all envelopes.
 
-    The touched set is small for a typical incremental run and is used as a
-    semi-join filter; the documents themselves are computed from old and new input.
+    Only items of touched questions are aggregated; their documents are computed from
+    old and new input.
     """
-    docs = clean_tag_documents(spark, root, tags, user)
-    return docs.join(touched_questions(spark, root, since, tags), ["tag", "question_id"], "left_semi")
+    touched = touched_questions(spark, root, since, tags)
+    items = (i.join(touched, ["tag", "question_id"], "left_semi") for i in clean_inputs(spark, root, tags))
+    return pair_documents(*items).select("tag", "question_id", document_key(user).alias("key"), "title", "question_body",
+                                         "answer_id", "answer_body")
 
 
 def sample_documents_for_review(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7,

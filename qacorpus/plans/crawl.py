@@ -7,6 +7,8 @@ either reshape their items for downstream jobs or report on the crawl itself
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +62,8 @@ def validate_envelopes(spark: SparkSession, root: str) -> DataFrame:
         fields = ["body", *ids]
         zipped = F.arrays_zip(*[F.col(f"items.{f}").alias(f) for f in fields])
         bad = F.size(F.filter(zipped, lambda x: F.greatest(*[x[f].isNull() for f in fields])))
-        n = F.size(F.col("items"))
+        # The length of one small nested field is that of the items, without reading them whole.
+        n = F.size(F.col(f"items.{ids[0]}"))
         status = (F.when(is_error_envelope(entity), "error").when(n == 0, "empty").otherwise("ok"))
         return env.select("page_id", "tag", "fetched_at", status.alias("status"), "error_name",
                           F.when(items_missing(entity), None).otherwise(n).cast("int").alias("n_items"),
@@ -242,8 +245,8 @@ def answer_request_batches(spark: SparkSession, root: str, tags: Tags = DEFAULT_
                     F.col("ids")[0].alias("first_id"), F.element_at("ids", -1).alias("last_id"), "ids"))
 
 
-def _numbered_items(env: DataFrame, entity: str, max_items: int) -> DataFrame:
-    """Items of error-free envelopes with a gap-free per-tag file number.
+def _numbered_items(env: DataFrame, entity: str, max_items: int, fields: Sequence[str] | None = None) -> DataFrame:
+    """Items of error-free envelopes, or only some of their ``fields``, with a gap-free per-tag file number.
 
     Envelope-level prefix sums of item counts (one small row per envelope, split
     into ranges so a hot tag is not one task) give each envelope its
@@ -254,7 +257,7 @@ def _numbered_items(env: DataFrame, entity: str, max_items: int) -> DataFrame:
     id_field = ID_FIELD[entity]
     counts = ok.select("tag", "page_id", F.coalesce(F.size(F.col(f"items.{id_field}")), F.lit(0)).alias("_n"))
     offsets = prefix_sum(counts, "tag", ["page_id"], "_n", "_offset").select("tag", "page_id", "_offset")
-    items = flatten_items(env, entity)
+    items = flatten_items(env, entity, fields)
     return (items.join(offsets, ["tag", "page_id"])
             .withColumn("file_no", F.floor((F.col("_offset") + F.col("position")) / max_items).cast("int"))
             .drop("_offset"))
@@ -262,7 +265,7 @@ def _numbered_items(env: DataFrame, entity: str, max_items: int) -> DataFrame:
 
 def land_raw_envelopes(spark: SparkSession, root: str, max_items: int = 100) -> DataFrame:
     """Per entity and tag, the envelope files of at most ``max_items`` items the landing writes."""
-    return _both(spark, root, lambda env, e: _numbered_items(env, e, max_items)
+    return _both(spark, root, lambda env, e: _numbered_items(env, e, max_items, [ID_FIELD[e]])
                  .groupBy("tag", "file_no").agg(F.count(F.lit(1)).cast("int").alias("n_items")))
 
 

@@ -96,3 +96,10 @@ def test_quarantine_and_flat_item_tables(spark, sf0001):
         assert (spark.read.parquet(bad_dir).count() if has_rows else 0) == expect_bad
         whole = crawl.flatten_questions(spark, sf0001) if entity == "questions" else crawl.flatten_answers(spark, sf0001)
         assert flat.count() == whole.count()
+
+
+def test_counting_items_reads_no_texts(spark, sf0001):
+    plan = crawl.land_raw_envelopes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "items" in plan and "title" not in plan and "body" not in plan
+    plan = crawl.validate_envelopes(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "title" not in plan.split("Relation")[0]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -86,10 +87,9 @@ def test_contamination_with_new_numbers_and_names(spark, odd_docs):
             (3, item.replace("Anna", "Boris", 1).replace("apples", "plums").replace("market", "shop")), (4, "clean text " * 20)]
     benchmark = spark.createDataFrame([(5, item), (6, None), (7, ""), (8, "short but exact sentence")], "item_id long, text string")
     df = spark.createDataFrame(docs, DOC)
-    for size in (1, 100):
-        found = {(r.doc_id, r.item_id): r.is_exact for r in contaminated_documents(df, benchmark, block_items=size).collect()}
-        assert found == {(1, 5): True, (2, 5): False}
-        assert sorted(r.doc_id for r in without_contaminated(df, benchmark, block_items=size).collect()) == [3, 4]
+    found = {(r.doc_id, r.item_id): r.is_exact for r in contaminated_documents(df, benchmark).collect()}
+    assert found == {(1, 5): True, (2, 5): False}
+    assert sorted(r.doc_id for r in without_contaminated(df, benchmark).collect()) == [3, 4]
     kept = without_contaminated(odd_docs, benchmark)
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD)
 
@@ -105,6 +105,42 @@ def test_contamination_with_items_of_few_literal_words(spark):
     assert sorted(r.doc_id for r in without_contaminated(df, benchmark).collect()) == [3, 4, 5]
 
 
+def test_contamination_by_runs_of_words_and_short_items(spark, no_docs):
+    benchmark = spark.createDataFrame([(1, "How many people live in Paris if 60 of them leave the old town every day?"), (2, "Paris")],
+                                      "item_id long, text string")
+    docs = [(1, "Well. How many people live in New York if 1 200 of them leave the old town every day? Yes"), (2, "I like Paris in spring"),
+            (3, "Paris"), (4, "How many people live in Rome if some of them leave the old town every day?"), (4, None)]
+    df = spark.createDataFrame(docs, DOC)
+    assert {(r.doc_id, r.item_id, r.is_exact) for r in contaminated_documents(df, benchmark).collect()} == {(1, 1, False), (3, 2, True)}
+    assert contaminated_documents(no_docs, benchmark).count() == contaminated_documents(df, benchmark.limit(0)).count() == 0
+    assert without_contaminated(df, benchmark.limit(0)).count() == 5
+
+
+def test_contamination_recall_on_items_with_new_values(spark, small):
+    """Items whose numbers and names are replaced are found; documents without an item are left alone."""
+    items = [(r.item_id, r.text) for r in spark.read.parquet(f"{small}/benchmark.parquet").collect() if r.text]
+    rng = random.Random(4)
+
+    def changed(text):
+        values = {}
+        new = lambda m: values.setdefault(m[0], f"{rng.randint(2, 9)} {rng.randint(100, 999)}" if m[0][0].isdigit()
+                                          else " ".join(rng.sample(["Oslo", "Maria", "Lopez", "Karl", "Vega", "Ottawa"], 2)))
+        head, _, rest = text.partition(" ")
+        return f"{head} {re.sub(r'[0-9]+|[A-Z][a-z]+', new, rest)}"
+
+    varied = [(i, changed(text)) for i, text in items if changed(text) != text and len(text.split()) > 8]
+    docs = spark.createDataFrame([(i, f"Some talk before it. {t} And some after.") for i, t in varied], DOC)
+    found = {(r.doc_id, r.item_id) for r in contaminated_documents(docs, spark.read.parquet(f"{small}/benchmark.parquet")).collect()}
+    print(len(varied), "items with new values, found", len(found & {(i, i) for i, _ in varied}))
+    assert varied and len(found & {(i, i) for i, _ in varied}) >= 0.9 * len(varied)
+
+    words = lambda text: " ".join(re.findall(r"\w+", text or ""))
+    real = {r.doc_id: words(r.text) for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    holding = {i for i, text in real.items() if any(words(item) in text for _, item in items)}
+    got = {r.doc_id for r in contaminated_documents(*(spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "benchmark"))).collect()}
+    assert holding and got == holding
+
+
 PAGE = """<html><head><title>t</title></head><body><div class="main-menu">Menu</div><div id="cookie-notice">Cookies</div>
 <div class="page has-sidebar"><h2>Title &amp; more</h2><p>One<br>two&nbsp; three <a href="x>y">link</a><p class="ad">Buy</p><p>Four</p>
 <ul><li>a<li>b</ul><!-- c > d --><script>var x="</p>"</script></div><section id="comments"><p>reader</p></section>

@@ -11,14 +11,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.llm.chunks import CHUNK_BYTES, unpack
 from qacorpus.llm.words import batches, few_rows, mix, split_words
+from qacorpus.session import scratch_path
 from qacorpus.sources.tables import read_table
 
 BITS = 128
+# Fingerprints that differ in at most so many bits belong to near copies.
+RADIUS = 3
 
 
 def simhash(bodies: list[bytes]) -> np.ndarray:
@@ -160,6 +163,28 @@ def _compare(table: pa.Table) -> pa.Table:
         "near_next": pa.array(likeness(prints[:-1], prints[1:]), pa.float64())})
 
 
+def with_near_counts(prints: DataFrame, is_query: Column, radius: int = RADIUS) -> DataFrame:
+    """Add n_near: how many other rows have a fingerprint within ``radius`` bits, for the rows where ``is_query`` holds.
+
+    The other rows get null. All columns are kept. Copies are counted by fingerprint, and
+    never meet each other as rows. ``prints`` is read several times, so it should be a table.
+    """
+    spark, path = prints.sparkSession, scratch_path(prints.sparkSession, "near-fingerprints")
+    queries = F.coalesce(is_query, F.lit(False))
+    holders = prints.groupBy(F.col("fingerprint").alias("near_fingerprint")).agg(F.count(F.lit(1)).alias("n"))
+    near = within_radius(prints.where(queries), prints, radius).join(holders, "near_fingerprint").groupBy("fingerprint").agg(
+        (F.sum("n") - 1).alias("n_near"))
+    near.write.parquet(path)
+    near = spark.read.schema(near.schema).parquet(path)
+    others = prints.where(~queries).withColumn("n_near", F.lit(None).cast("long"))
+    return prints.where(queries).join(near, "fingerprint", "left").select(*prints.columns, "n_near").unionByName(others)
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all ``documents`` and of their edited texts, with how alike they are."""
-    return edited_likeness(read_table(spark, root, "documents"))
+    """Fingerprints of all ``documents`` and of their edited texts, with how alike they are.
+
+    For every fiftieth document, n_near says how many others are near copies by fingerprint.
+    """
+    prints, path = edited_likeness(read_table(spark, root, "documents")), scratch_path(spark, "fingerprints")
+    prints.write.parquet(path)
+    return with_near_counts(spark.read.schema(prints.schema).parquet(path), F.col("doc_id") % 50 == 0)

@@ -1,17 +1,22 @@
 """Scores, languages, fingerprints, contamination and page texts on small tables with known answers."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from qacorpus.llm.contamination import contaminated_documents, without_contaminated
-from qacorpus.llm.fingerprints import edited_likeness, simhash, with_fingerprint, within_radius
+from qacorpus.llm.fingerprints import edited_likeness, simhash, with_fingerprint, with_near_counts, within_radius
 from qacorpus.llm.languages import document_languages, sample_languages, with_language
 from qacorpus.llm.page_text import extract_main_text, main_text
 from qacorpus.llm.quality import BoostedTrees, fit_trees, quality_scores, with_quality
+from qacorpus.llm.words import mix, split_words
 from tests.llm.conftest import DOC, ODD
 
 
@@ -81,6 +86,40 @@ def test_block_tables_find_all_within_the_radius(spark):
     assert found == {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in prints for b in prints if (a ^ b).bit_count() <= 4}
 
 
+def plain_simhash(text):
+    """Votes of the distinct words and word pairs, bit by bit; the hash of a term is the library's."""
+    words = split_words([text.encode()], lower=True).hashes.tolist()
+    if not words:
+        return 0
+    terms = Counter(words + mix(np.array([(3 * a + b) % 2**64 for a, b in zip(words, words[1:], strict=False)], np.uint64)).tolist())
+    votes = [0.0] * 128
+    for term, n in terms.items():
+        bits = b"".join(int(mix(np.array([(term + k) % 2**64], np.uint64))[0]).to_bytes(8, "little") for k in range(2))
+        for i in range(128):
+            votes[i] += (1 + math.log(n)) * (1 if bits[i // 8] >> (7 - i % 8) & 1 else -1)
+    return sum(1 << (127 - i) for i, v in enumerate(votes) if v > 1e-3)
+
+
+def test_all_fingerprint_columns_match_a_plain_version(spark):
+    rng = random.Random(8)
+    base = " ".join(rng.choices([f"w{k}" for k in range(50)], k=80))
+    docs = [(i, base if i % 5 == 0 else " ".join(rng.choices("abcdefgh", k=rng.randint(0, 30))) + " é") for i in range(120)]
+    got = {r.doc_id: r for r in with_near_counts(edited_likeness(spark.createDataFrame(docs, DOC), chunk_bytes=2000).persist(),
+                                                 F.col("doc_id") % 50 == 0).collect()}
+    texts, prints = dict(docs), {i: plain_simhash(t) for i, t in docs}
+    for i, text in docs:
+        other = texts[(i - 1) % 120]
+        cut = len(text) // 3
+        edited = text[: len(text) - cut] + other[:cut]
+        alike = lambda a, b: 1 - (a ^ b).bit_count() / 128
+        r, changed = got[i], plain_simhash(edited)
+        assert (r.n_chars, r.edited_sha256) == (len(text), sha256(edited.encode()).hexdigest())
+        assert (r.fingerprint, r.edited_fingerprint) == (f"{prints[i]:032x}", f"{changed:032x}")
+        assert (r.near_edited, r.near_next) == (alike(prints[i], changed), alike(prints[i], prints[(i - 1) % 120]))
+        assert r.n_near == (None if i % 50 else sum((prints[i] ^ p).bit_count() <= 3 for p in prints.values()) - 1)
+    assert got[50].n_near >= 23
+
+
 def test_contamination_with_new_numbers_and_names(spark, odd_docs):
     item = "Anna buys 12 apples and 7 pears at the market while Anna sells her old bicycle for 12 coins today"
     docs = [(1, f"Before. {item}! After."), (2, item.replace("Anna", "Boris").replace("12", "31").replace("7", "5")),

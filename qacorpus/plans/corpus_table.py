@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from qacorpus.functions.json_values import parse_value, storable, json_digest
 from qacorpus.functions.keys import DEFAULT_SUFFIX, is_source_key, key_segment, key_segments, output_key
+from qacorpus.operators.components import connected_components
 from qacorpus.plans.clean import by_size
 from qacorpus.plans.refresh import saved
 from qacorpus.session import scratch_path
@@ -112,3 +113,38 @@ def duplicate_documents_across_users(spark: SparkSession, root: str, suffix: str
         "tag", "value").agg(F.min("first_key").alias("first_key"), F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_documents"))
     return docs.join(groups.filter("n_users > 1"), ["tag", "value"]).select(
         "key", "user", "tag", "first_key", "n_users", "n_documents")
+
+
+def same_questions(rows: DataFrame) -> DataFrame:
+    """Add ``group`` to corpus rows: equal for documents of a tag that share a question id or question text, also through others.
+
+    Documents are linked to their ids and texts rather than to each other, so a question
+    that very many documents hold costs one link for each.
+    """
+    node = F.xxhash64(F.lit("document"), "key")
+    shared = F.array(F.when(F.col("question_id").isNotNull(), F.xxhash64(F.lit("id"), F.coalesce("tag", F.lit("/")), "question_id")),
+                     F.when(F.col("question") != "", F.xxhash64(F.lit("text"), F.coalesce("tag", F.lit("/")), "question")))
+    links = rows.select(node.alias("a"), F.explode(shared).alias("b")).filter(F.col("b").isNotNull())
+    groups = connected_components(links).select(F.col("node").alias("_node"), F.col("component").alias("group"))
+    return rows.join(groups, node == groups["_node"], "left").withColumn("group", F.coalesce("group", node)).drop("_node")
+
+
+def merge_team_corpus(spark: SparkSession, root: str, suffix: str = DEFAULT_SUFFIX, table_root: str | None = None) -> DataFrame:
+    """What a team's users cleaned separately as one corpus: each question once per tag, in its newest version.
+
+    Takes the documents of ``team_objects`` in the columns of ``store_corpus_table`` and
+    adds n_documents and n_users of each question. Of its documents the one modified last
+    counts, then the one whose key sorts first. The corpus is written to ``table_root``, by
+    default a new folder in the work folder.
+    """
+    store = tables.read_table(spark, root, "team_objects")
+    rows = saved(corpus_rows(store, suffix).filter("reason is null").drop("reason").join(
+        store.select("key", "last_modified"), "key"), "team-documents")
+    columns = [c for c in rows.columns if c not in ("key", "last_modified")]
+    newest = F.min(F.struct((-F.unix_micros("last_modified")).alias("age"), "key", *columns)).alias("newest")
+    merged = same_questions(rows).groupBy("group").agg(newest, F.count(F.lit(1)).alias("n_documents"),
+                                                       F.count_distinct(key_segment("key", 2)).alias("n_users"))
+    merged = merged.select("newest.key", *[f"newest.{c}" for c in columns], "n_documents", "n_users")
+    path = table_root or scratch_path(spark, "team-corpus")
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 import shutil
 import tempfile
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from qacorpus.plans import clean, corpus_table, refresh
+from qacorpus.plans import bundles, clean, corpus_table, refresh
 from qacorpus.plans.enrich_live import RetryPolicy
 from qacorpus.streaming import enriched_outputs
 from tests import brute
@@ -115,8 +116,10 @@ def corpus_row(key, store):
             for n in names:
                 if d is not None and n in d:
                     v = d[n]
-                    good = type(v) is kind and (kind is str or abs(v) < 2**63)
-                    return v if good else None
+                    if type(v) is not kind or (kind is int and abs(v) >= 2**63):
+                        return None
+                    # No column can hold half a character; it stays as the escape it is in the file.
+                    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", v) if kind is str else v
         return None
     parts = key.split("/")
     at = {"cleaned": 2, "local": 3}.get(parts[0], 99)
@@ -179,6 +182,41 @@ def test_copies_across_users_match_pairwise_comparison(spark, root):
     assert set(got) == want and len(got) == len(want)
 
 
+def test_team_corpus_holds_each_question_once(spark, root):
+    store = {o["key"]: o for o in brute.load(root, "team_objects")}
+    bodies = {k: o["body"] for k, o in store.items()}
+    rows = [r for k in store if brute.is_source(k) and (r := corpus_row(k, bodies)) is not None]
+    group = {r[0]: {r[0]} for r in rows}
+    for a in rows:
+        for b in rows:
+            if a[1] == b[1] and ((a[3] is not None and a[3] == b[3]) or (a[5] and a[5] == b[5])) and group[a[0]] is not group[b[0]]:
+                joined = group[a[0]] | group[b[0]]
+                group.update(dict.fromkeys(joined, joined))
+    by_key, want = {r[0]: r for r in rows}, set()
+    for members in {id(g): g for g in group.values()}.values():
+        last = max(store[k]["last_modified"] for k in members)
+        newest = min(k for k in members if store[k]["last_modified"] == last)
+        want.add((*by_key[newest], len(members), len({k.split("/")[1] for k in members})))
+    got = [tuple(r) for r in corpus_table.merge_team_corpus(spark, root).collect()]
+    assert set(got) == want and len(got) == len(want) and max(r[-1] for r in got) > 1
+
+
+def test_bundles_hold_every_document(spark, root):
+    out = tempfile.mkdtemp(prefix="bundles-")
+    docs = {o["key"].encode(): o["body"].encode() for o in brute.load(root, "store_objects")
+            if o["key"].endswith(".json") and o["body"] is not None}
+    position, first, want = 0, {}, {}
+    for key in sorted(docs):
+        bundle = position // 5000
+        want[key.decode()] = (bundle, position - first.setdefault(bundle, position), len(docs[key]))
+        position += len(docs[key])
+    got = bundles.compact_document_store(spark, root, 5000, f"{out}/b").collect()
+    assert {r.key: tuple(r)[1:] for r in got} == want and len(got) == len(want) > 1
+    for r in got:
+        with open(f"{out}/b/bundles/bundle-{r.bundle:012d}", "rb") as f:
+            assert f.read()[r.start: r.start + r.n_bytes] == docs[r.key.encode()]
+
+
 def test_streamed_outputs_hold_the_newest_usable_reply(spark, root):
     out = tempfile.mkdtemp(prefix="stream-")
     got = {r.key: r for r in enriched_outputs.stream_enriched_outputs(spark, root, f"{out}/store", out).collect()}

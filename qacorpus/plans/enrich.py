@@ -114,13 +114,20 @@ def enrich_request_batch(spark: SparkSession, root: str, prompt: str = DEFAULT_P
         F.lit(float(temperature)).cast(T.DoubleType()).alias("temperature"))
 
 
-def enriched_document_pairs(spark: SparkSession, root: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
-    """Each source beside its existing enriched output, with the top-level fields the model changed."""
-    store = tables.store_objects(spark, root).select("key", "body")
+def with_outputs(store: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
+    """Each source of ``store`` (key, body and other columns) that has an output, beside it.
+
+    Columns: key, output_key, source_json, output_json and the output's other columns.
+    """
     sources = store.filter(is_source_key("key", suffix)).select(
         "key", output_key("key", suffix).alias("output_key"), F.col("body").alias("source_json"))
-    outputs = store.select(F.col("key").alias("output_key"), F.col("body").alias("output_json"))
-    pairs = sources.join(outputs, "output_key", "inner")
+    outputs = store.withColumnsRenamed({"key": "output_key", "body": "output_json"})
+    return sources.join(outputs, "output_key", "inner")
+
+
+def enriched_document_pairs(spark: SparkSession, root: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
+    """Each source beside its existing enriched output, with the top-level fields the model changed."""
+    pairs = with_outputs(tables.store_objects(spark, root).select("key", "body"), suffix)
     changed = changed_fields(F.col("source_json"), F.col("output_json"))
     return (pairs.select("key", "output_key", changed.alias("changed_fields"), "source_json", "output_json")
             .filter(F.col("changed_fields").isNotNull()))

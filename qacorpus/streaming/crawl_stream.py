@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from qacorpus.functions.keys import document_key
 from qacorpus.operators.items import flatten_items, is_error_envelope
+from qacorpus.operators.pairs import document_parts
 from qacorpus.plans.clean import DEFAULT_USER, KEYED_FIELDS
 from qacorpus.plans.sql_common import ANSWER_ITEMS, QUESTION_ITEMS
 from qacorpus.session import scratch_path
@@ -85,20 +86,6 @@ def read_landed_items(spark: SparkSession, out_root: str, entity: str) -> DataFr
     return spark.read.schema(schema).parquet(f"{out_root}/{entity}_items")
 
 
-def _clean_state_rows(streams: dict) -> DataFrame:
-    """Question copies and answers of ok envelopes as rows keyed by (tag, question_id)."""
-    q = flatten_items(streams["questions"], "questions", ["question_id", "title", "body"])
-    q = q.filter(F.col("question_id").isNotNull()).select(
-        "tag", "question_id", F.struct("fetched_at", "page_id", "title", "body").alias("q"),
-        F.lit(None).cast("struct<answer_id:bigint,fetched_at:timestamp,page_id:bigint,body:string>").alias("a"))
-    a = flatten_items(streams["answers"], "answers", ["answer_id", "question_id", "body"])
-    a = a.filter(F.col("answer_id").isNotNull() & F.col("question_id").isNotNull()).select(
-        "tag", "question_id",
-        F.lit(None).cast("struct<fetched_at:timestamp,page_id:bigint,title:string,body:string>").alias("q"),
-        F.struct("answer_id", "fetched_at", "page_id", "body").alias("a"))
-    return q.unionByName(a)
-
-
 DOC_SCHEMA = ("tag STRING, question_id BIGINT, key STRING, title STRING, question_body STRING, "
               "answer_id BIGINT, answer_body STRING")
 
@@ -113,7 +100,7 @@ def start_clean_upsert(streams: dict, out_root: str, docs_root: str, checkpoint:
     their documents are rewritten as files under ``docs_root`` and recorded in
     ``{out_root}/documents``. Error envelopes are quarantined and otherwise ignored.
     """
-    agg = (_clean_state_rows(streams).groupBy("tag", "question_id")
+    agg = (document_parts(streams["questions"], streams["answers"]).groupBy("tag", "question_id")
            .agg(F.max("q").alias("q"), F.max("a").alias("a")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

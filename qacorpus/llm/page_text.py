@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qacorpus.llm.words import few_rows
+from qacorpus.session import scratch_path
 from qacorpus.sources.tables import read_table
 
 MIN_IMPORTANCE = 0.3
@@ -26,7 +27,7 @@ CONTENT_WEIGHT = 0.9
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|button|object|title|math|canvas|audio|video)\b"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|button|object|title|annotation|annotation-xml|canvas|audio|video)\b"
     r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>", re.I | re.S)
@@ -48,10 +49,15 @@ SITE_NAMES = frozenset(
     "cookie cookies consent gdpr notice notices notification popup modal overlay alert "
     "share sharing social follow newsletter subscribe subscription signup login search searchbox "
     "contentinfo complementary".split())
+# Names that, inside an article, may say what a part is about, such as the discussion in a report.
+TOPIC_NAMES = frozenset("discussion promotion search login alert follow side reply replies respond".split())
 # Parts of compound names such as page-has-sidebar, which describe something else.
 OTHER_NAMES = frozenset("has no with without".split())
 
 
+NODES = "host string, page long, node long, style long, blocks array<long>"
+
+
 @dataclass(frozen=True)
 class Place:
     """An open element: its path in the style tree, and whether it is site furniture or in the main part."""
@@ -124,8 +130,9 @@ def _is_site(tag: str, names: list[str], in_main: bool) -> bool:
         return not in_main
     if tag in ("html", "body", "main"):
         return False
+    site_names = SITE_NAMES - TOPIC_NAMES if in_main else SITE_NAMES
     parts = [set(re.split(r"[^a-z]+", n)) for n in names]
-    return tag in SITE_TAGS or any(p & SITE_NAMES and not p & OTHER_NAMES for p in parts)
+    return tag in SITE_TAGS or any(p & site_names and not p & OTHER_NAMES for p in parts)
 
 
 def _key(text: str) -> int:
@@ -133,23 +140,25 @@ def _key(text: str) -> int:
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """One row per page and node of its tree that holds text: host, node, style and blocks, as hashes."""
+    """One row per page and node of its tree that holds text: host, page, node, style and blocks, as hashes.
+
+    Takes host, page and html.
+    """
     def nodes(rows):
         for b in few_rows(rows):
             out = []
-            for host, html in zip(b["host"].to_pylist(), b["html"].to_pylist(), strict=True):
+            for host, page, html in zip(*(b[c].to_pylist() for c in ("host", "page", "html")), strict=True):
                 own: dict[str, list[Block]] = {}
                 for block in page_blocks(html or ""):
                     own.setdefault(block.place.path, []).append(block)
-                out += [(host, _key(path), _key(" ".join(x.kind for x in found)), sorted({_key(x.text) for x in found}))
+                out += [(host, page, _key(path), _key(" ".join(x.kind for x in found)), sorted({_key(x.text) for x in found}))
                         for path, found in own.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([o[k] for o in out], kind)
-                 for k, kind in enumerate((pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
-                names=["host", "node", "style", "blocks"])
+                 for k, kind in enumerate((pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
+                names=["host", "page", "node", "style", "blocks"])
 
-    return pages.where("host <> ''").select("host", "html").mapInArrow(
-        nodes, "host string, node long, style long, blocks array<long>")
+    return pages.where("host <> ''").select("host", "page", "html").mapInArrow(nodes, NODES)
 
 
 def node_importance(nodes: DataFrame) -> DataFrame:
@@ -174,14 +183,17 @@ def node_importance(nodes: DataFrame) -> DataFrame:
 def main_text(html: str | None, unimportant: frozenset[int]) -> str:
     """Join the content blocks of a page by blank lines.
 
-    Site furniture goes, by its tag or name and by the importance of its branch. If the
-    page marks a main part, only that is read, and text directly in it always stays.
+    Unimportant branches of the style tree go first, inside the main part too, but for text
+    directly in it: pages may be copies. Tags and names then settle what the tree leaves
+    open, as menus and adverts that differ from page to page. If the page marks a main
+    part, only that is read.
     """
-    blocks = [b for b in page_blocks(html or "") if not b.place.is_site]
-    if any(b.place.is_main for b in blocks):
-        blocks = [b for b in blocks if b.place.is_main]
+    blocks = page_blocks(html or "")
     if unimportant:
         blocks = [b for b in blocks if b.place.tag in MAIN_TAGS or _key(b.place.path) not in unimportant]
+    blocks = [b for b in blocks if not b.place.is_site]
+    if any(b.place.is_main for b in blocks):
+        blocks = [b for b in blocks if b.place.is_main]
     return "\n\n".join(b.text for b in blocks)
 
 
@@ -191,13 +203,20 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE,
     Takes page_id, url and html; other columns are ignored. A node of the style tree is
     removed when at least ``min_pages`` pages of the host have it and its importance is
     below ``min_importance``. A page without html has an empty text; one without a host
-    in its url is read by its own marks alone; repeated rows are pages of their own.
+    in its url is read by its own marks alone; repeated rows are pages of their own. An
+    empty table gives an empty one, and long pages are read whole.
+
+    The trees are written once to the work folder. A page gets back only its own
+    unimportant nodes, by a hash of its html, so no row or task holds those of a whole host.
     """
     host = F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]+)", 1)
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    low = node_importance(style_nodes(pages)).where(
-        (F.col("pages") >= min_pages) & (F.col("importance") < min_importance)).groupBy("host").agg(
-        F.collect_list("node").alias("unimportant"))
+    pages = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("page"))
+    path = scratch_path(pages.sparkSession, "style-nodes")
+    style_nodes(pages).write.parquet(path)
+    nodes = pages.sparkSession.read.schema(NODES).parquet(path)
+    low = node_importance(nodes).where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
+    own = nodes.select("host", "page", "node").join(low, ["host", "node"], "left_semi").groupBy("host", "page").agg(
+        F.collect_set("node").alias("unimportant"))
 
     def extract(rows):
         for b in few_rows(rows):
@@ -208,7 +227,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE,
                 names=["page_id", "url", "text", "n_chars"])
 
     kinds = dict(pages.dtypes)
-    return pages.join(low, "host", "left").select("page_id", "url", "html", "unimportant").mapInArrow(
+    return pages.join(own, ["host", "page"], "left").select("page_id", "url", "html", "unimportant").mapInArrow(
         extract, f"page_id {kinds['page_id']}, url string, text string, n_chars long")
 
 

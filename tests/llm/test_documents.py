@@ -192,6 +192,26 @@ def test_page_text_without_site_parts():
     assert main_text(None, frozenset()) == main_text("<<>", frozenset())[:0] == ""
 
 
+def test_visible_parts_of_an_article_stay():
+    page = """<article><p>Area <math><mi>x</mi><annotation encoding="tex">\\x</annotation></math> is here</p>
+    <section class="discussion"><p>We discuss</p></section><div class="comments"><p>First!</p></div></article>
+    <div class="discussion">Me too</div>"""
+    assert main_text(page, frozenset()) == "Area x is here\n\nWe discuss"
+
+
+def test_style_tree_alone_drops_a_menu_inside_articles(spark):
+    page = "<article><div class=box><ul><li>Home<li>Prices</ul></div><p>Text {0}</p><div class=box><p>More {0}</p></div></article>"
+    rows = [(k % 40, f"https://a.example/{k}", page.format(k % 40), 1, "x") for k in range(50)]
+    rows += [(99, "https://b.example", page.format(99), 1, "x"), (None, "https://a.example", None, None, None)]
+    schema = "page_id long, url string, html string, page int, host string"
+    found = extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert len(found) == 52
+    for r in found:
+        n = r.page_id
+        assert r.text == ("" if n is None else f"Text {n}\n\nMore {n}" if n < 99 else f"Home\n\nPrices\n\nText {n}\n\nMore {n}")
+    assert extract_main_text(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_style_tree_drops_what_every_page_of_a_host_says(spark):
     page = "<div class=top><p>Welcome to our site</p></div><div class=text><p>{0} is number {0}</p></div>"
     rows = [(k, f"https://a.example/{k}", page.format(k)) for k in range(9)] + [(10, None, page.format(10)), (11, "bad", None)]

@@ -3,7 +3,8 @@
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed
 and carriage return. Hashes are polynomials over 64-bit integers: the hash of any
 word or word window is a difference of two prefix sums, so all windows of a text
-cost one pass whatever their length.
+cost one pass whatever their length. Sequences of 1,024 items and more can be built to
+collide, so long words get another hash; windows are shorter than that.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
+LONG_WORD = 512
 BATCH_BYTES = 1 << 18
 ROWS = 500
 
@@ -79,6 +82,8 @@ def split_words(bodies: Sequence[bytes], lower: bool = False) -> Words:
     starts, ends = edges[0::2], edges[1::2]
     begins = np.cumsum([1, *(len(b) + 1 for b in bodies)])
     hashes = range_hashes(prefix_sums(BYTE_CODES[data]), starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_WORD):
+        hashes[i] = int.from_bytes(blake2b(data[starts[i]: ends[i]].tobytes(), digest_size=8).digest(), "little")
     return Words(data, starts, ends, np.searchsorted(starts, begins), hashes)
 
 

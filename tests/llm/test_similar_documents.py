@@ -84,3 +84,11 @@ def test_components_of_chains_and_loops(spark):
     links = [(k + 1, k) for k in range(30, 60)] + [(5, 5), (100, 7), (7, 200), (200, 100), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(30, 61), 30), 5: 5, 7: 7, 100: 7, 200: 7}
+
+
+def test_long_words_built_to_collide_stay_apart(spark):
+    # Made-up Thue-Morse words: polynomials modulo a power of two can't tell them apart.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rows = spark.createDataFrame([(1, one), (2, other), (3, one)], DOC)
+    assert {r.doc_id: r.component_id for r in group_similar_documents(rows).collect()} == {1: 1, 2: 2, 3: 1}

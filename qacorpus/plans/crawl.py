@@ -232,17 +232,22 @@ def ingest_answers_for_tags(spark: SparkSession, root: str, tags: Tags = DEFAULT
     return latest_copies(a, ["answer_id"], fields)
 
 
+def request_batches(ids: DataFrame, batch_size: int = 100) -> DataFrame:
+    """Cut each tag's distinct question ids (tag, question_id) into sorted lists of ``batch_size``: tag, batch_no, ids."""
+    numbered = dense_index(ids, "tag", ["question_id"])
+    batches = numbered.withColumn("batch_no", F.floor(F.col("idx") / batch_size).cast("int"))
+    return batches.groupBy("tag", "batch_no").agg(F.array_sort(F.collect_list("question_id")).alias("ids"))
+
+
 def answer_request_batches(spark: SparkSession, root: str, tags: Tags = DEFAULT_TAGS,
                            batch_size: int = 100) -> DataFrame:
     """Per tag, its distinct question ids in ascending order, cut into requests of ``batch_size`` ids."""
     chosen = resolve_tags(tables.topic_tags(spark, root), tags)
     q = flatten_items(only_tags(tables.question_pages(spark, root), chosen), "questions", ["question_id"])
     ids = q.filter(F.col("question_id").isNotNull()).select("tag", "question_id").distinct()
-    numbered = dense_index(ids, "tag", ["question_id"])
-    batches = numbered.withColumn("batch_no", F.floor(F.col("idx") / batch_size).cast("int"))
-    return (batches.groupBy("tag", "batch_no").agg(F.array_sort(F.collect_list("question_id")).alias("ids"))
-            .select("tag", "batch_no", F.size("ids").cast("int").alias("n_ids"),
-                    F.col("ids")[0].alias("first_id"), F.element_at("ids", -1).alias("last_id"), "ids"))
+    batches = request_batches(ids, batch_size)
+    return batches.select("tag", "batch_no", F.size("ids").cast("int").alias("n_ids"), F.col("ids")[0].alias("first_id"),
+                          F.element_at("ids", -1).alias("last_id"), "ids")
 
 
 def _numbered_items(env: DataFrame, entity: str, max_items: int, fields: Sequence[str] | None = None) -> DataFrame:

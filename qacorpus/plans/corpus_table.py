@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qacorpus.functions.batches import small_batches
 from qacorpus.functions.json_values import parse_value, storable, json_digest
 from qacorpus.functions.keys import DEFAULT_SUFFIX, is_source_key, key_segment, key_segments, output_key
 from qacorpus.operators.components import connected_components
@@ -50,11 +51,13 @@ def common_fields(source: str | None, output: str | None) -> tuple:
     return (len(order) == 2, *row, "no question or answer" if empty else None)
 
 
-@F.pandas_udf(FIELDS)
-def _common_fields(sources: pd.Series, outputs: pd.Series) -> pd.DataFrame:
-    rows = [common_fields(s, o) for s, o in zip(sources, outputs, strict=True)]
-    # Kept as objects: ids beyond 2**53 and nulls would not survive as floats.
-    return pd.DataFrame(rows, columns=FIELDS.names, dtype=object)
+def _common_rows(batches):
+    """Rows of key, source and output as rows of key and ``FIELDS``."""
+    types = [{"boolean": pa.bool_(), "bigint": pa.int64(), "string": pa.string()}[f.dataType.simpleString()] for f in FIELDS]
+    for batch in small_batches(batches):
+        rows = [common_fields(*texts) for texts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", *FIELDS.names])
 
 
 def tag_of(key: Column | str = "key") -> Column:
@@ -67,8 +70,9 @@ def corpus_rows(store: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     """Every source document of ``store`` (key, body) in the common columns, with ``reason`` where it has no row to give."""
     sources = store.filter(is_source_key("key", suffix)).select("key", "body", output_key("key", suffix).alias("output_key"))
     outputs = store.select(F.col("key").alias("output_key"), F.col("body").alias("output"))
-    found = sources.join(outputs, "output_key", "left").select("key", _common_fields("body", "output").alias("f"))
-    return found.select("key", tag_of("key").alias("tag"), "f.*")
+    found = sources.join(outputs, "output_key", "left").select("key", "body", "output").mapInArrow(
+        _common_rows, T.StructType([T.StructField("key", T.StringType()), *FIELDS]))
+    return found.select("key", tag_of("key").alias("tag"), *FIELDS.names)
 
 
 def write_corpus_table(store: DataFrame, table_root: str, suffix: str = DEFAULT_SUFFIX) -> None:

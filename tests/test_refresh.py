@@ -201,6 +201,24 @@ def test_team_corpus_holds_each_question_once(spark, root):
     assert set(got) == want and len(got) == len(want) and max(r[-1] for r in got) > 1
 
 
+def python_steps_of_saved_tables(monkeypatch):
+    """Collects the number of Python steps in the plan of every table that ``corpus_table`` saves."""
+    counts, save = [], corpus_table.saved
+
+    def saved(df, name):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        counts.append(len(re.findall(r"MapInArrow|ArrowEvalPython", plan)))
+        return save(df, name)
+    monkeypatch.setattr(corpus_table, "saved", saved)
+    return counts
+
+
+def test_team_documents_are_parsed_once(spark, sf0001, monkeypatch):
+    counts = python_steps_of_saved_tables(monkeypatch)
+    corpus_table.merge_team_corpus(spark, sf0001)
+    assert counts == [1]
+
+
 def test_bundles_hold_every_document(spark, root):
     out = tempfile.mkdtemp(prefix="bundles-")
     docs = {o["key"].encode(): o["body"].encode() for o in brute.load(root, "store_objects")

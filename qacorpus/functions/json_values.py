@@ -15,11 +15,14 @@ import sys
 from hashlib import sha256
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qacorpus.functions.batches import small_batches
+
 # Functions of this module run in executor-side Python workers; ship them by value so
 # that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,10 +110,20 @@ def canonical(text) -> str | None:
         return None
 
 
-@F.pandas_udf(T.BinaryType())
-def json_digest(texts: pd.Series) -> pd.Series:
-    """A SHA-256 digest that two JSON texts share if and only if their values are equal; null if not JSON."""
-    return pd.Series([None if c is None else sha256(c.encode()).digest() for c in map(canonical, texts)], dtype=object)
+def _digests(batches):
+    for batch in small_batches(batches):
+        spelled = map(canonical, batch.column(1).to_pylist())
+        digests = pa.array([None if c is None else sha256(c.encode()).digest() for c in spelled], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), digests], names=["key", "digest"])
+
+
+def with_json_digest(texts: DataFrame, name: str) -> DataFrame:
+    """Replace the JSON text of rows (key, text) by ``name``, a SHA-256 digest; null if not JSON.
+
+    Two texts share a digest if and only if their values are equal. Each text is parsed
+    once, also where a filter on the digest follows.
+    """
+    return texts.mapInArrow(_digests, "key string, digest binary").withColumnRenamed("digest", name)
 
 
 def describe(text):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qacorpus.functions.batches import small_batches
-from qacorpus.functions.json_values import parse_value, storable, json_digest
+from qacorpus.functions.json_values import parse_value, storable, with_json_digest
 from qacorpus.functions.keys import DEFAULT_SUFFIX, is_source_key, key_segment, key_segments, output_key
 from qacorpus.operators.components import connected_components
 from qacorpus.plans.clean import by_size
@@ -111,8 +111,10 @@ def duplicate_documents_across_users(spark: SparkSession, root: str, suffix: str
     """
     clean = F.col("key").startswith("cleaned/") & (key_segments("key") >= 4) & is_source_key("key", suffix)
     docs = tables.read_table(spark, root, "team_objects").filter(clean & F.col("body").isNotNull()).select(
-        "key", key_segment("key", 2).alias("user"), key_segment("key", 3).alias("tag"), json_digest("body").alias("value"))
-    docs = saved(docs.filter(F.col("value").isNotNull()), "document-digests")
+        "key", "body")
+    docs = with_json_digest(docs, "value").filter(F.col("value").isNotNull()).select(
+        "key", key_segment("key", 2).alias("user"), key_segment("key", 3).alias("tag"), "value")
+    docs = saved(docs, "document-digests")
     groups = docs.groupBy("tag", "value", "user").agg(F.min("key").alias("first_key"), F.count(F.lit(1)).alias("n")).groupBy(
         "tag", "value").agg(F.min("first_key").alias("first_key"), F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_documents"))
     return docs.join(groups.filter("n_users > 1"), ["tag", "value"]).select(

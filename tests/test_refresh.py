@@ -219,6 +219,12 @@ def test_team_documents_are_parsed_once(spark, sf0001, monkeypatch):
     assert counts == [1]
 
 
+def test_documents_are_digested_once(spark, sf0001, monkeypatch):
+    counts = python_steps_of_saved_tables(monkeypatch)
+    corpus_table.duplicate_documents_across_users(spark, sf0001)
+    assert counts == [1]
+
+
 def test_bundles_hold_every_document(spark, root):
     out = tempfile.mkdtemp(prefix="bundles-")
     docs = {o["key"].encode(): o["body"].encode() for o in brute.load(root, "store_objects")

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from qacorpus.functions.keys import document_key
 from qacorpus.operators.items import flatten_items, is_error_envelope
@@ -30,7 +30,7 @@ from qacorpus.sinks.files import write_json_documents, write_summary
 from qacorpus.sources.schemas import envelope_schema
 from qacorpus.streaming.common import AVAILABLE_NOW, latest_per_key, run_to_completion, table_stream, write_batch
 
-# The first-arrival function runs in executor-side Python workers; ship it by value.
+# The functions for first arrivals run in executor-side Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TABLES = {"questions": "question_pages", "answers": "answer_pages"}
@@ -135,31 +135,40 @@ FIRST_ARRIVAL_OUT = T.StructType([
     T.StructField("tag", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("title", T.StringType()), T.StructField("creation_date", T.TimestampType()),
 ])
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+ARRIVALS = T.StructType([*FIRST_ARRIVAL_OUT, T.StructField("position", T.IntegerType())])
+ROWS_BETWEEN_REDUCTIONS = 50_000
 
 
-def _first_arrival(key, frames, state):
-    """Per question id and micro-batch: emit its first copy unless an earlier batch already did."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    first = pdf.sort_values(["page_id", "position"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[[f.name for f in FIRST_ARRIVAL_OUT.fields]]
+def first_copies(items: pa.Table) -> pa.Table:
+    """The copy of each question id with the lowest page_id, then the lowest position."""
+    items = items.sort_by([(c, "ascending") for c in ("question_id", "page_id", "position")])
+    ids = items["question_id"].to_numpy()
+    return items.filter(pa.array(np.diff(ids, prepend=ids[:1] - 1) != 0))
+
+
+def _first_copies(batches):
+    """Reduce a partition's items as they come, so that repeated copies don't fill the memory."""
+    kept, more = [], 0
+    for batch in batches:
+        kept.append(first_copies(pa.Table.from_batches([batch])))
+        more += kept[-1].num_rows
+        if more > max(ROWS_BETWEEN_REDUCTIONS, kept[0].num_rows):
+            kept, more = [first_copies(pa.concat_tables(kept))], 0
+    if kept:
+        yield from first_copies(pa.concat_tables(kept)).combine_chunks().to_batches(max_chunksize=10_000)
 
 
 def start_first_arrivals(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
     """Emit each question id once, at its first arrival (lowest page_id, then position).
 
-    The ids already emitted live in the streaming state store (one flag per id),
-    so a micro-batch touches only its own ids; the Parquet file sink commits each
-    batch with the state, so a restart emits no id twice.
+    Each micro-batch is first reduced to one copy per id. The ids already emitted live in
+    the streaming state store, so a micro-batch touches only its own ids; the Parquet file
+    sink commits each batch with the state, so a restart emits no id twice.
     """
     items = flatten_items(stream, "questions", ["question_id", "title", "creation_date"])
-    items = items.filter(F.col("question_id").isNotNull()).select(
-        "question_id", "page_id", "position", "tag", "fetched_at", "title", "creation_date")
-    firsts = items.groupBy("question_id").applyInPandasWithState(
-        _first_arrival, FIRST_ARRIVAL_OUT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    items = items.filter(F.col("question_id").isNotNull()).select(*ARRIVALS.names)
+    firsts = items.repartition("question_id").mapInArrow(_first_copies, ARRIVALS).dropDuplicates(
+        ["question_id"]).select(*FIRST_ARRIVAL_OUT.names)
     return (firsts.writeStream.format("parquet").outputMode("append")
             .option("path", f"{out_root}/first_arrivals")
             .option("checkpointLocation", f"{checkpoint}/first_arrivals")

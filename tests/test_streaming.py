@@ -3,13 +3,14 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from qacorpus.sources.schemas import envelope_schema
 from qacorpus.streaming import call_log, crawl_stream
-from qacorpus.streaming.common import file_stream, latest_per_key, run_to_completion
+from qacorpus.streaming.common import file_stream, latest_per_key, run_to_completion, table_stream
 from tests.oracle import assert_same
 
 CASES = [
@@ -130,6 +131,24 @@ def test_first_arrivals_resume_without_repeats(spark, root):
     assert_same(got, root, crawl_stream.STREAM_DEDUP_NEW_QUESTIONS_SQL)
 
 
+def test_first_arrivals_run_no_function_for_each_question(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="first-")
+    stream = table_stream(spark, sf0001, "question_pages", envelope_schema("questions"))
+    query = crawl_stream.start_first_arrivals(stream, out, f"{out}/checkpoint")
+    run_to_completion(query)
+    plan = query._jsq.explainInternal(False)
+    assert "Deduplicate" in plan and "FlatMapGroups" not in plan
+
+
+def test_first_copies_across_batches(monkeypatch):
+    monkeypatch.setattr(crawl_stream, "ROWS_BETWEEN_REDUCTIONS", 2)
+    rows = [{"question_id": i % 7, "page_id": (i * 5) % 11, "position": i % 3, "title": str(i)} for i in range(60)]
+    batches = [pa.RecordBatch.from_pylist(rows[at:at + 4]) for at in range(0, 60, 4)]
+    got = [r for b in crawl_stream._first_copies(batches) for r in b.to_pylist()]
+    order = [(r["question_id"], r["page_id"], r["position"]) for r in got]
+    assert order == [min((r["question_id"], r["page_id"], r["position"]) for r in rows if r["question_id"] == q) for q in range(7)]
+
+
 def test_late_calls_side_output(spark, root):
     out = tempfile.mkdtemp(prefix="windows-")
     call_log.stream_call_outcomes_windowed(spark, root, out_root=out)

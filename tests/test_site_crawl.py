@@ -4,9 +4,12 @@ import json
 import tempfile
 from pathlib import Path
 
+import pyarrow as pa
+
 from qacorpus.plans.clean_files import read_documents, run_clean_files_job
 from qacorpus.plans.enrich_live import RetryPolicy
 from qacorpus.plans.site_crawl import crawl_site, fetch_pages
+from qacorpus.sinks import files
 
 
 def made_up_site():
@@ -53,3 +56,12 @@ def test_refused_pages_are_asked_for_again_after_the_wait_the_site_wants():
     retry = RetryPolicy(attempts=2, min_wait=1.0, max_wait=1.0, sleep=waits.append)
     assert list(fetch_pages(lambda page: next(answers), retry)) == ['{"items": [], "has_more": true}', '{"error_id": 3}']
     assert waits == [7, 1.0, 1.0]
+
+
+def test_large_responses_are_written_a_few_at_a_time():
+    out = tempfile.mkdtemp(prefix="responses-")
+    texts = {f"{i}.json": str(i) * 500_000 for i in range(8)}
+    write = files._writer(f"file:{out}", "key", ["response"], 0, True, "text")
+    written = list(write([pa.RecordBatch.from_pydict({"key": list(texts), "response": list(texts.values())})]))
+    assert max(b.num_rows for b in written) <= 2
+    assert {f.name: f.read_text() for f in Path(out).iterdir()} == texts

@@ -4,10 +4,11 @@ import math
 import unicodedata
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from qacorpus.plans.clean import clean_tag_documents
-from qacorpus.plans.context_documents import match_documents, retrieve_context_documents, words
+from qacorpus.plans.context_documents import match_documents, retrieve_context_documents, word_postings, words
 from qacorpus.plans.crawl import unanswered_questions
 
 
@@ -60,3 +61,13 @@ def test_blocks_change_no_match(spark):
     assert [r.document_id for r in sorted(whole) if r.question_id == 1] == [0, 6, 7, 13]
     assert [r.document_id for r in sorted(whole) if r.question_id == 2] == [2, 9, 16]
     assert len(whole) == 7
+
+
+def test_a_block_is_indexed_with_one_row_per_word():
+    texts = ["join two join", "join", "two streams"] * 100
+    block = pa.table({"tag": ["a"] * 300, "document_block": [0] * 300, "document_id": range(1, 301), "text": texts, "norm": [1.2] * 300})
+    rows = {r["word"]: r for r in word_postings(block).to_pylist()}
+    assert word_postings(block).num_rows == len(rows) == 3
+    assert rows["join"]["documents"] == [i for i in range(1, 301) if i % 3]
+    assert [round(g, 6) for g in rows["join"]["gains"][:2]] == [1.375, 1.0]
+    assert rows["streams"]["documents"] == list(range(3, 301, 3))

@@ -189,7 +189,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFr
                                              names=["row", "item_id", "is_template", "is_same"]).filter(
                 pa.array([len(x) == len(y) and _same_slots(x, y) for x, y in pairs], pa.bool_()))
 
-    return met.mapInArrow(compare, "row long, item_id long, is_template boolean, is_same boolean")
+    # The shuffle ends the tasks that search texts. Otherwise each would hold a second Python worker, whose memory
+    # the executor keeps for later jobs.
+    return met.hint("rebalance").mapInArrow(compare, "row long, item_id long, is_template boolean, is_same boolean")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qacorpus.llm.contamination import contaminated_documents, without_contaminated
+from qacorpus.llm.contamination import _matches, contaminated_documents, without_contaminated
 from qacorpus.llm.fingerprints import edited_likeness, simhash, with_fingerprint, with_near_counts, within_radius
 from qacorpus.llm.languages import document_languages, sample_languages, with_language
 from qacorpus.llm.page_text import extract_main_text, main_text
@@ -133,6 +133,12 @@ def test_contamination_with_new_numbers_and_names(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD)
 
 
+def test_contamination_holds_one_python_worker_a_task(spark):
+    df = spark.createDataFrame([(1, "some words that an item has too")], DOC)
+    plan = _matches(df, df.withColumnRenamed("doc_id", "item_id"), 13)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\b(?:MapInArrow|Exchange)\b", plan)[:3] == ["MapInArrow", "Exchange", "MapInArrow"]
+
+
 def test_contamination_with_items_of_few_literal_words(spark):
     items = ["Anna has 12 kg, Boris 7 kg, Carla 9 kg", "WHICH OF THESE RIVERS FLOWS INTO THE BLACK SEA NEAR THE TOWN OF SULINA",
              "Ada Lovelace 1815, Alan Turing 1912, Grace Hopper 1906, Edsger Dijkstra 1930, Barbara Liskov 1939"]
